@@ -27,10 +27,11 @@ def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD) -> Column:
     """Struct of ``ends`` (exclusive end offsets, in code points) and ``tokens``."""
     pieces = F.split(text, _AFTER_STOP, -1)
     marks = F.split(token_marks(text), _AFTER_STOP, -1)
-    steps = F.transform(pieces, lambda p, i: F.struct(
+    # Both arrays are arguments of zip_with, so each is computed once per text.
+    steps = F.zip_with(pieces, marks, lambda p, m: F.struct(
         F.length(p).alias("c"),
-        F.length(F.get(marks, i)).alias("t"),
-        (i < F.size(pieces) - 1).alias("stop"),
+        F.length(m).alias("t"),
+        F.endswith(p, F.lit(".")).alias("stop"),
     ))
     special = F.lit(SPECIAL_TOKENS)
     empty = F.array().cast("array<int>")

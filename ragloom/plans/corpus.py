@@ -10,6 +10,7 @@ from ragloom.operators.chunking import chunk_text as chunk_articles
 from ragloom.operators.chunking import flatten_chunks as flatten_articles
 from ragloom.operators.chunking import chunk_spans, longer_than
 from ragloom.operators import split
+from ragloom.operators.html import extract_articles as extract_pages
 from ragloom.session import scratch_path
 from ragloom.sources.articles import distinct_articles, scan_article_shards as scan_shards
 from ragloom.sources.articles import write_article_shards as write_shards
@@ -123,3 +124,8 @@ def scan_article_shards(spark: SparkSession, folder: str, quarantine_path: str |
 def write_article_shards(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the articles one sub-folder per shard and read them back."""
     return write_shards(articles(spark, folder), out_path or scratch_path(spark, "article-shards"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored web pages turned into title, URL and plain text."""
+    return extract_pages(read_table(spark, folder, "pages"))

@@ -50,14 +50,16 @@ class StoreWrite:
 
 
 def write_embedding_store(store: DataFrame, path: str, model: str, width: int,
-                          quarantine_path: str | None = None) -> StoreWrite:
+                          quarantine_path: str | None = None, deduplicate: bool = True) -> StoreWrite:
     """Write distinct chunks with a usable vector to ``path`` and record the embedder.
 
     Rows whose vector is null or of another width go to ``quarantine_path``
-    with a reason instead.
+    with a reason instead. ``deduplicate=False`` skips merging copies when
+    the caller knows every ``chunk_id`` is unique.
     """
     spark = store.sparkSession
-    tagged = distinct_chunks(store).withColumn("reason", vector_problem(F.col("embedding"), width))
+    rows = distinct_chunks(store) if deduplicate else store
+    tagged = rows.withColumn("reason", vector_problem(F.col("embedding"), width))
     counts = Observation("store_write")
     good = tagged.where(F.col("reason").isNull()).select(*STORE_COLUMNS).observe(counts, F.count("*").alias("written"))
     good.write.mode("overwrite").parquet(path)
