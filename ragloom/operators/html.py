@@ -60,14 +60,13 @@ def page_text(page_html: Column) -> Column:
     return F.trim(_strip(text, r"^\n+|\n+$"))
 
 
-@pandas_udf("string")
 def _unescape(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else html.unescape(t))
 
 
 def decode_references(text: Column) -> Column:
     """Decode character references (``&amp;``, ``&#233;`` ...) in Arrow batches."""
-    return _unescape(text)
+    return pandas_udf(_unescape, "string")(text)
 
 
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from ragloom.plans import classify, corpus, graph, search, store
 from ragloom.plans import sql
+from ragloom.streaming import jobs as streaming
 from tests.conftest import duck, duck_rows, folder, spark_rows
 
 JOBS = {
@@ -54,6 +55,10 @@ JOBS = {
     "stratified_split": classify.stratified_split,
     "evaluate_test_split": classify.evaluate_test_split,
     "run_agreement": classify.run_agreement,
+    "streaming_article_ingest": streaming.streaming_article_ingest,
+    "streaming_hourly_searches": streaming.streaming_hourly_searches,
+    "streaming_label_scoring": streaming.streaming_label_scoring,
+    "streaming_search_hits": streaming.streaming_search_hits,
 }
 
 FOLDERS = ["sf0.01", "odd"]
