@@ -20,7 +20,7 @@ from ragloom.session import ship_package
 
 # Elements removed together with everything inside them.
 DROPPED_ELEMENTS = ["script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "iframe"]
-# Elements whose end starts a new line.
+# Elements whose start and end begin a new line (unclosed ones included).
 BLOCK_ELEMENTS = ["p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "tr", "table", "section",
                   "article", "blockquote", "pre", "dd", "dt", "figcaption"]
 
@@ -52,7 +52,7 @@ def page_text(page_html: Column) -> Column:
         text = _strip(text, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>")
     text = _strip(text, r"""(?is)<(\w+)\b[^>]*\bclass\s*=\s*["'][^"']*\bad\b[^"']*["'][^>]*>.*?</\1\s*>""")
     blocks = "|".join(BLOCK_ELEMENTS)
-    text = _strip(text, rf"(?i)</(?:{blocks})\s*>|<br\s*/?>", "\n")
+    text = _strip(text, rf"(?i)</?(?:{blocks})\b[^>]*>|<br\s*/?>", "\n")
     text = _strip(text, r"<[^>]*>")
     text = _strip(text, r"[ \t\r\f]+", " ")
     text = _strip(text, r" ?\n ?", "\n")
