@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ragloom.plans import classify, corpus, graph, search, store
+from ragloom.plans import classify, corpus, graph, refresh, search, store
 from ragloom.plans import sql
 from ragloom.streaming import jobs as streaming
 from tests.conftest import duck, duck_rows, folder, spark_rows
@@ -55,6 +55,7 @@ JOBS = {
     "stratified_split": classify.stratified_split,
     "evaluate_test_split": classify.evaluate_test_split,
     "run_agreement": classify.run_agreement,
+    "refresh_store_upsert": refresh.refresh_store_upsert,
     "streaming_article_ingest": streaming.streaming_article_ingest,
     "streaming_hourly_searches": streaming.streaming_hourly_searches,
     "streaming_label_scoring": streaming.streaming_label_scoring,
