@@ -18,11 +18,14 @@ from ragloom.functions.labels import SCORED_LABELS, parse_label, truth_label
 def labelled_completions(completions: DataFrame, examples: DataFrame) -> DataFrame:
     """Completions (copies once) with ``truth`` from their example and parsed ``prediction``."""
     truth = examples.select("example_id", truth_label(F.col("class")).alias("truth"))
-    return (completions.dropDuplicates(["completion_id"])
+    # Copies label identically, so only the narrow labelled rows are deduplicated.
+    labelled = completions.select(
+        "completion_id", "example_id", "run_id",
+        parse_label(F.col("completion"), F.col("max_new_tokens")).alias("prediction"))
+    return (labelled.dropDuplicates(["completion_id"])
             .join(truth, "example_id", "left")
             .select("completion_id", "example_id", "run_id",
-                    F.coalesce(F.col("truth"), F.lit("unknown")).alias("truth"),
-                    parse_label(F.col("completion"), F.col("max_new_tokens")).alias("prediction")))
+                    F.coalesce(F.col("truth"), F.lit("unknown")).alias("truth"), "prediction"))
 
 
 def pair_counts(labelled: DataFrame, group: str = "run_id") -> DataFrame:

@@ -45,8 +45,9 @@ def format_training_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_label(spark: SparkSession, folder: str) -> DataFrame:
     """The label read from each generated text by the keyword rules."""
-    rows = completions(spark, folder).dropDuplicates(["completion_id"])
-    return rows.select("completion_id", parse_expr(F.col("completion"), F.col("max_new_tokens")).alias("label"))
+    rows = completions(spark, folder)
+    labels = rows.select("completion_id", parse_expr(F.col("completion"), F.col("max_new_tokens")).alias("label"))
+    return labels.dropDuplicates(["completion_id"])
 
 
 def scan_labeled_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,10 +118,11 @@ def run_agreement(spark: SparkSession, folder: str) -> DataFrame:
     Labels are pivoted to one row per example with a column per run, so
     pairs are compared by sums over that row instead of a self-join.
     """
-    rows = completions(spark, folder).dropDuplicates(["completion_id"])
-    first = (rows.groupBy("run_id", "example_id")
-             .agg(F.min_by(parse_expr(F.col("completion"), F.col("max_new_tokens")), F.col("completion_id"))
-                  .alias("label")))
+    rows = completions(spark, folder).select(
+        "run_id", "example_id", "completion_id",
+        parse_expr(F.col("completion"), F.col("max_new_tokens")).alias("label"))
+    # Copies share completion_id and label, so the minimum by completion_id needs no deduplication.
+    first = rows.groupBy("run_id", "example_id").agg(F.min_by("label", "completion_id").alias("label"))
     runs = sorted(r[0] for r in first.select("run_id").distinct().collect())
     if len(runs) < 2:
         return spark.createDataFrame([], "run_a string, run_b string, n_shared long, agree long, rate double")

@@ -28,9 +28,9 @@ def articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_min_length(spark: SparkSession, folder: str) -> DataFrame:
     """Articles whose text has more than 100 code points, with that count."""
-    rows = distinct_articles(articles(spark, folder).select("doc_id", "title", "text"))
-    return (rows.where(longer_than(F.col("text"), MIN_CHARS))
-            .select("doc_id", "title", F.length("text").cast("int").alias("n_chars")))
+    rows = articles(spark, folder).where(longer_than(F.col("text"), MIN_CHARS))
+    # Filter and measure per row; only the narrow result is deduplicated.
+    return rows.select("doc_id", "title", F.length("text").cast("int").alias("n_chars")).dropDuplicates(["doc_id"])
 
 
 def chunk_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,10 +55,12 @@ def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
     One pass: each distinct article is chunked once and all counts are
     aggregated together.
     """
-    rows = distinct_articles(articles(spark, folder).select("doc_id", "text"))
+    rows = articles(spark, folder).select("doc_id", "text")
     keep = longer_than(F.col("text"), MIN_CHARS)
     tokens = F.when(keep, chunk_spans(F.col("text"))["tokens"])
-    stats = rows.select(keep.alias("keep"), tokens.alias("tokens")).agg(
+    # Chunk every row, then merge copies on the narrow per-article result.
+    per_article = rows.select("doc_id", keep.alias("keep"), tokens.alias("tokens")).dropDuplicates(["doc_id"])
+    stats = per_article.agg(
         F.count("*").alias("articles"),
         F.count_if(F.col("keep")).alias("filtered"),
         F.sum(F.size("tokens")).alias("chunks"),

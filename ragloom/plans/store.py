@@ -50,7 +50,9 @@ def assign_chunk_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Full token count, and ids and mask truncated to 512 and padded to the article's longest chunk."""
-    rows = distinct_chunks(store(spark, folder).select("chunk_id", "doc_id", "text"))
+    # One shuffle by doc_id serves both merging copies and the per-article window.
+    rows = (store(spark, folder).select("chunk_id", "doc_id", "text")
+            .repartition("doc_id").dropDuplicates(["doc_id", "chunk_id"]))
     full = token_count(F.col("text"))
     kept = F.least(full, F.lit(MAX_POSITIONS))
     tok = rows.select("chunk_id", "doc_id", "text", full.alias("tokens_len"), kept.alias("kept"))
@@ -66,11 +68,13 @@ def store_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedder: rows, distinct chunks, repeats, null and wrong-width vectors, empty texts."""
     rows = store(spark, folder)
     totals = rows.groupBy("model").agg(F.count("*").alias("n_rows"))
-    per_chunk = distinct_chunks(rows.select("chunk_id", "model", "embedding", "text")).select(
+    flags = rows.select(
         "model", "chunk_id",
         F.col("embedding").isNull().alias("null_vec"),
         (F.col("embedding").isNotNull() & ~valid_vector(F.col("embedding"), STORE_WIDTH)).alias("bad"),
         (F.col("text") == F.lit("")).alias("empty"))
+    # Flags are computed per row, so only narrow rows are shuffled to merge copies.
+    per_chunk = distinct_chunks(flags)
     chunks = per_chunk.groupBy("model").agg(
         F.count("*").alias("n_chunks"), F.count_if("null_vec").alias("null_vectors"),
         F.count_if("bad").alias("bad_width"), F.count_if("empty").alias("empty_text"))
