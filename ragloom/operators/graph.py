@@ -31,6 +31,12 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.dropDuplicates(["category", "pos"])
 
 
+def prepare_edges(edges: DataFrame) -> DataFrame:
+    """Deduplicate the edge table once and materialise it for repeated traversal joins."""
+    checkpoint_root(edges.sparkSession)
+    return distinct_edges(edges.select("category", "pos", "member", "ns")).checkpoint(eager=True)
+
+
 def member_kinds(edges: DataFrame) -> DataFrame:
     """Each listed member as ``category`` or ``page`` by its namespace."""
     return distinct_edges(edges).select(
@@ -49,10 +55,12 @@ def reachable_categories(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFra
     path of positions, which orders categories as a first-in first-out
     crawl expands them when sorted by ``(depth, path)``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = (distinct_edges(edges).where(F.col("ns") == CATEGORY_NS)
-             .select("category", "pos", "member").checkpoint(eager=True))
+    return _reachable(prepare_edges(edges), root)
+
+
+def _reachable(prepared: DataFrame, root: str) -> DataFrame:
+    spark = prepared.sparkSession
+    links = prepared.where(F.col("ns") == CATEGORY_NS).select("category", "pos", "member")
     frontier = spark.createDataFrame([(root, 0, [])], "category string, depth int, path array<int>")
     levels = [frontier]
     frontier_rows, seen_rows, depth = 1, 1, 0
@@ -79,13 +87,13 @@ def reachable_categories(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFra
     return result
 
 
-def page_occurrences(edges: DataFrame, categories: DataFrame) -> DataFrame:
-    """Pages listed by the given categories: one row per listing.
+def page_occurrences(prepared: DataFrame, categories: DataFrame) -> DataFrame:
+    """Pages listed by the given categories (``prepared`` edges): one row per listing.
 
     Returns ``category, pos, title, depth, path`` where ``depth`` is the
     page's crawl depth (its category's depth plus one).
     """
-    pages = distinct_edges(edges).where(F.col("ns") != CATEGORY_NS).select(
+    pages = prepared.where(F.col("ns") != CATEGORY_NS).select(
         "category", "pos", F.col("member").alias("title"))
     return pages.join(categories, "category").select(
         "category", "pos", "title", (F.col("depth") + 1).alias("depth"), "path")
@@ -97,7 +105,8 @@ def crawl(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
     ``ord`` numbers occurrences from 0: categories in expansion order, a
     category's members by ``pos``. A page listed twice occurs twice.
     """
-    occurrences = page_occurrences(edges, reachable_categories(edges, root))
+    prepared = prepare_edges(edges)
+    occurrences = page_occurrences(prepared, _reachable(prepared, root))
     numbered, _ = dense_ordinal(occurrences, ["depth", "path", "pos"], "ord")
     return numbered.select("ord", "title", "category", F.col("depth").cast("int").alias("depth"))
 
@@ -116,8 +125,9 @@ def first_occurrences(occurrences: DataFrame) -> DataFrame:
 
 def category_depths(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
     """Reachable categories with depth and their direct page and sub-category counts."""
-    cats = reachable_categories(edges, root).select("category", "depth")
-    counts = distinct_edges(edges).groupBy("category").agg(
+    prepared = prepare_edges(edges)
+    cats = _reachable(prepared, root).select("category", "depth")
+    counts = prepared.groupBy("category").agg(
         F.count_if(F.col("ns") != CATEGORY_NS).alias("n_pages"),
         F.count_if(F.col("ns") == CATEGORY_NS).alias("n_subcats"))
     return (cats.join(counts, "category", "left")
@@ -128,8 +138,9 @@ def category_depths(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
 
 def back_edges(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
     """Sub-category links from a reachable category to one no deeper than it."""
-    cats = reachable_categories(edges, root).select("category", "depth")
-    links = distinct_edges(edges).where(F.col("ns") == CATEGORY_NS).select("category", "member").distinct()
+    prepared = prepare_edges(edges)
+    cats = _reachable(prepared, root).select("category", "depth")
+    links = prepared.where(F.col("ns") == CATEGORY_NS).select("category", "member").distinct()
     src = cats.select("category", F.col("depth").alias("category_depth"))
     dst = cats.select(F.col("category").alias("member"), F.col("depth").alias("member_depth"))
     return (links.join(src, "category").join(dst, "member")
@@ -139,13 +150,23 @@ def back_edges(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
 
 def unreached_categories(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
     """Listing categories no link from the root reaches, with their member counts."""
-    cats = reachable_categories(edges, root).select("category")
-    return (distinct_edges(edges).groupBy("category").agg(F.count("*").alias("n_members"))
+    prepared = prepare_edges(edges)
+    cats = _reachable(prepared, root).select("category")
+    return (prepared.groupBy("category").agg(F.count("*").alias("n_members"))
             .join(cats, "category", "left_anti"))
 
 
 def crawled_titles(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
     """Distinct page titles listed by reachable categories."""
-    cats = reachable_categories(edges, root).select("category")
-    return (distinct_edges(edges).where(F.col("ns") != CATEGORY_NS)
+    prepared = prepare_edges(edges)
+    cats = _reachable(prepared, root).select("category")
+    return (prepared.where(F.col("ns") != CATEGORY_NS)
             .join(cats, "category").select(F.col("member").alias("title")).distinct())
+
+
+def reachable_page_counts(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
+    """Page occurrences under reachable categories and the distinct titles among them."""
+    prepared = prepare_edges(edges)
+    cats = _reachable(prepared, root).select("category")
+    pages = prepared.where(F.col("ns") != CATEGORY_NS).join(cats, "category")
+    return pages.agg(F.count("*").alias("occurrences"), F.count_distinct("member").alias("distinct_titles"))

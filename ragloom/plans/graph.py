@@ -40,10 +40,7 @@ def crawl_budget(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_
 
 def count_distinct_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Page occurrences reached from the root and the distinct titles among them."""
-    e = edges(spark, folder)
-    cats = graph.reachable_categories(e).select("category")
-    pages = graph.distinct_edges(e).where(F.col("ns") != graph.CATEGORY_NS).join(cats, "category")
-    return pages.agg(F.count("*").alias("occurrences"), F.count_distinct("member").alias("distinct_titles"))
+    return graph.reachable_page_counts(edges(spark, folder))
 
 
 def category_depths(spark: SparkSession, folder: str) -> DataFrame:
