@@ -58,23 +58,43 @@ def reachable_categories(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFra
     return _reachable(prepare_edges(edges), root)
 
 
-def _reachable(prepared: DataFrame, root: str) -> DataFrame:
+def _reachable(prepared: DataFrame, root: str, revisit: bool = False, max_depth: int | None = None,
+               max_pages: int | None = None) -> DataFrame:
+    """Expanded categories level by level; with ``revisit`` every arrival is expanded again.
+
+    Re-expanding follows cycles, so it stops at ``max_depth`` or once the
+    levels so far list ``max_pages`` pages.
+    """
+    if revisit and max_depth is None and max_pages is None:
+        raise ValueError("revisiting categories needs max_depth or max_pages to end on cycles")
     spark = prepared.sparkSession
     links = prepared.where(F.col("ns") == CATEGORY_NS).select("category", "pos", "member")
+    page_counts = (prepared.where(F.col("ns") != CATEGORY_NS).groupBy("category").agg(F.count("*").alias("n"))
+                   if revisit and max_pages is not None else None)
+    pages_so_far = 0
     frontier = spark.createDataFrame([(root, 0, [])], "category string, depth int, path array<int>")
     levels = [frontier]
     frontier_rows, seen_rows, depth = 1, 1, 0
     while frontier_rows:
-        seen = levels[0].select("category")
-        for level in levels[1:]:
-            seen = seen.unionByName(level.select("category"))
+        if max_depth is not None and depth >= max_depth:
+            break
+        if page_counts is not None:
+            pages_so_far += frontier.join(page_counts, "category").agg(F.sum("n")).first()[0] or 0
+            if pages_so_far >= max_pages:
+                break
         found = (_maybe_broadcast(frontier, frontier_rows).join(links, "category")
                  .select(F.col("member").alias("category"),
                          F.concat(F.col("path"), F.array(F.col("pos"))).alias("path")))
-        fresh = (found.join(_maybe_broadcast(seen, seen_rows), "category", "left_anti")
-                 .groupBy("category").agg(F.min("path").alias("path"))
-                 .select("category", F.lit(depth + 1).alias("depth"), "path")
-                 .checkpoint(eager=True))
+        if revisit:
+            fresh = found.select("category", F.lit(depth + 1).alias("depth"), "path").checkpoint(eager=True)
+        else:
+            seen = levels[0].select("category")
+            for level in levels[1:]:
+                seen = seen.unionByName(level.select("category"))
+            fresh = (found.join(_maybe_broadcast(seen, seen_rows), "category", "left_anti")
+                     .groupBy("category").agg(F.min("path").alias("path"))
+                     .select("category", F.lit(depth + 1).alias("depth"), "path")
+                     .checkpoint(eager=True))
         frontier_rows = fresh.count()
         depth += 1
         if frontier_rows:
@@ -99,23 +119,51 @@ def page_occurrences(prepared: DataFrame, categories: DataFrame) -> DataFrame:
         "category", "pos", "title", (F.col("depth") + 1).alias("depth"), "path")
 
 
-def crawl(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
+def _numbered_occurrences(edges: DataFrame, root: str, revisit: bool, max_depth: int | None,
+                          max_pages: int | None) -> DataFrame:
+    prepared = prepare_edges(edges)
+    cats = _reachable(prepared, root, revisit, max_depth, max_pages)
+    occurrences = page_occurrences(prepared, cats)
+    numbered, _ = dense_ordinal(occurrences, ["depth", "path", "pos"], "ord")
+    return numbered
+
+
+def crawl(edges: DataFrame, root: str = ROOT_CATEGORY, revisit: bool = False,
+          max_depth: int | None = None) -> DataFrame:
     """Page occurrences in crawl order: ``ord, title, category, depth``.
 
     ``ord`` numbers occurrences from 0: categories in expansion order, a
-    category's members by ``pos``. A page listed twice occurs twice.
+    category's members by ``pos``. A page listed twice occurs twice. By
+    default each category is expanded once, so cycles end; ``revisit``
+    expands a category every time it is reached, down to ``max_depth``.
     """
-    prepared = prepare_edges(edges)
-    occurrences = page_occurrences(prepared, _reachable(prepared, root))
-    numbered, _ = dense_ordinal(occurrences, ["depth", "path", "pos"], "ord")
+    numbered = _numbered_occurrences(edges, root, revisit, max_depth, None)
     return numbered.select("ord", "title", "category", F.col("depth").cast("int").alias("depth"))
 
 
-def crawl_budget(edges: DataFrame, max_pages: int, root: str = ROOT_CATEGORY) -> DataFrame:
-    """The first ``max_pages`` occurrences of the crawl (all when fewer)."""
+def crawl_budget(edges: DataFrame, max_pages: int, root: str = ROOT_CATEGORY, keep: str = "first",
+                 revisit: bool = False, max_depth: int | None = None) -> DataFrame:
+    """The crawl stopped at ``max_pages`` page occurrences (all when fewer).
+
+    ``keep="first"`` returns the first ``max_pages`` occurrences. ``keep="last"``
+    follows a crawl that checks its budget only between categories: it ends
+    with the category that reaches the budget and keeps the last
+    ``max_pages`` occurrences collected by then.
+    """
     if max_pages <= 0:
         raise ValueError("max_pages must be positive")
-    return crawl(edges, root).where(F.col("ord") < F.lit(max_pages)).select("ord", "title", "depth")
+    if keep not in ("first", "last"):
+        raise ValueError("keep is 'first' or 'last'")
+    numbered = _numbered_occurrences(edges, root, revisit, max_depth, max_pages)
+    if keep == "first":
+        kept = numbered.where(F.col("ord") < F.lit(max_pages))
+    else:
+        ends = (numbered.groupBy("depth", "path").agg((F.max("ord") + 1).alias("end"))
+                .where(F.col("end") >= F.lit(max_pages)).agg(F.min("end")).first()[0])
+        end = ends if ends is not None else numbered.count()
+        kept = numbered.where((F.col("ord") < F.lit(end)) & (F.col("ord") >= F.lit(end - max_pages)))
+        kept = kept.withColumn("ord", F.col("ord") - F.lit(max(end - max_pages, 0)))
+    return kept.select("ord", "title", F.col("depth").cast("int").alias("depth"))
 
 
 def first_occurrences(occurrences: DataFrame) -> DataFrame:

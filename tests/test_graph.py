@@ -79,3 +79,13 @@ def test_members_kind(spark):
     kinds = {r.member: r.kind for r in graph.member_kinds(edges).collect()}
     assert kinds == {"Category:x": "category", "File:y": "page"}
     assert graph.member_kinds(edges).where(F.col("member") == "File:y").count() == 1
+
+
+def test_revisiting_crawl_keeps_last_pages(spark):
+    edges = spark.createDataFrame(SMALL, EDGE_SCHEMA)
+    five = graph.crawl_budget(edges, 5, "root", keep="last", revisit=True, max_depth=10).orderBy("ord").collect()
+    assert [r.title for r in five] == ["B", "C", "A", "D", "E"]
+    eight = graph.crawl_budget(edges, 8, "root", keep="last", revisit=True, max_depth=10).orderBy("ord").collect()
+    assert [r.title for r in eight] == ["A", "B", "C", "A", "D", "E", "A", "B"]
+    with pytest.raises(ValueError):
+        graph.crawl(edges, "root", revisit=True)
