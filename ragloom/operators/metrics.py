@@ -81,7 +81,22 @@ def confusion_matrix(pairs: DataFrame, group: str = "run_id", labels: list[str]
             .select(group, "truth", "prediction", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def evaluation(pairs: DataFrame, group: str = "run_id") -> DataFrame:
-    """``n``, ``accuracy`` and ``weighted_f1`` per group from pair counts."""
-    return (accuracy(pairs, group).select(group, "n", "accuracy")
-            .join(weighted_f1(per_label_f1(pairs, group), group), group))
+def evaluation(pairs: DataFrame, group: str = "run_id", labels: list[str] | None = None) -> DataFrame:
+    """``n``, ``accuracy`` and ``weighted_f1`` per group, in one aggregation over pair counts."""
+    labels = labels or SCORED_LABELS
+    n = F.sum("n")
+    correct = F.sum(F.when(F.col("truth") == F.col("prediction"), F.col("n")).otherwise(0))
+    weighted, support_total = F.lit(0.0), F.lit(0)
+    for label in labels:
+        is_truth = F.col("truth") == F.lit(label)
+        is_pred = F.col("prediction") == F.lit(label)
+        support = F.sum(F.when(is_truth, F.col("n")).otherwise(0))
+        predicted = F.sum(F.when(is_pred, F.col("n")).otherwise(0))
+        tp = F.sum(F.when(is_truth & is_pred, F.col("n")).otherwise(0))
+        f1 = F.when(support + predicted == 0, F.lit(0.0)).otherwise(2.0 * tp / (support + predicted))
+        weighted = weighted + f1 * support
+        support_total = support_total + support
+    return pairs.groupBy(group).agg(
+        n.cast("long").alias("n"),
+        (correct / n).alias("accuracy"),
+        F.when(support_total == 0, F.lit(0.0)).otherwise(weighted / support_total).alias("weighted_f1"))
