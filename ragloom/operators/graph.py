@@ -119,13 +119,24 @@ def page_occurrences(prepared: DataFrame, categories: DataFrame) -> DataFrame:
         "category", "pos", "title", (F.col("depth") + 1).alias("depth"), "path")
 
 
-def _numbered_occurrences(edges: DataFrame, root: str, revisit: bool, max_depth: int | None,
-                          max_pages: int | None) -> DataFrame:
+def _numbered_occurrences_counted(edges: DataFrame, root: str, revisit: bool, max_depth: int | None,
+                                  max_pages: int | None) -> tuple[DataFrame, int]:
     prepared = prepare_edges(edges)
     cats = _reachable(prepared, root, revisit, max_depth, max_pages)
     occurrences = page_occurrences(prepared, cats)
-    numbered, _ = dense_ordinal(occurrences, ["depth", "path", "pos"], "ord")
-    return numbered
+    return dense_ordinal(occurrences, ["depth", "path", "pos"], "ord")
+
+
+def _numbered_occurrences(edges: DataFrame, root: str, revisit: bool, max_depth: int | None,
+                          max_pages: int | None) -> DataFrame:
+    return _numbered_occurrences_counted(edges, root, revisit, max_depth, max_pages)[0]
+
+
+def crawl_with_count(edges: DataFrame, root: str = ROOT_CATEGORY, revisit: bool = False,
+                     max_depth: int | None = None) -> tuple[DataFrame, int]:
+    """``crawl`` and its number of page occurrences."""
+    numbered, n = _numbered_occurrences_counted(edges, root, revisit, max_depth, None)
+    return numbered.select("ord", "title", "category", F.col("depth").cast("int").alias("depth")), n
 
 
 def crawl(edges: DataFrame, root: str = ROOT_CATEGORY, revisit: bool = False,

@@ -79,10 +79,9 @@ def crawl_and_shard_pages(spark: SparkSession, folder: str, out_path: str | None
 
     Returns the rows read back from the written folder.
     """
-    occurrences = graph.crawl(edges(spark, folder))
-    report = occurrences.agg(F.count("*").alias("occurrences"), F.count_distinct("title").alias("titles")).first()
-    log.info("crawl: %d page occurrences, %d distinct titles", report["occurrences"], report["titles"])
+    occurrences, n_occurrences = graph.crawl_with_count(edges(spark, folder))
     kept, n = dense_ordinal(graph.first_occurrences(occurrences), ["ord"], "_rank")
+    log.info("crawl: %d page occurrences, %d distinct titles", n_occurrences, n)
     size = n // N_SHARDS
     if n < N_SHARDS or size == 0:
         shard = F.lit(0)

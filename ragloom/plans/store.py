@@ -50,13 +50,14 @@ def assign_chunk_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Full token count, and ids and mask truncated to 512 and padded to the article's longest chunk."""
-    # One shuffle by doc_id serves both merging copies and the per-article window.
-    rows = (store(spark, folder).select("chunk_id", "doc_id", "text")
-            .repartition("doc_id").dropDuplicates(["doc_id", "chunk_id"]))
+    rows = distinct_chunks(store(spark, folder).select("chunk_id", "doc_id", "text"))
     full = token_count(F.col("text"))
     kept = F.least(full, F.lit(MAX_POSITIONS))
     tok = rows.select("chunk_id", "doc_id", "text", full.alias("tokens_len"), kept.alias("kept"))
-    tok = tok.withColumn("L", F.max("kept").over(Window.partitionBy("doc_id")))
+    # Longest kept length per article by partial aggregation, joined back: a very
+    # long article is reduced map-side instead of landing in one window task.
+    longest = tok.groupBy("doc_id").agg(F.max("kept").alias("L"))
+    tok = tok.join(longest, "doc_id")
     pad = F.col("L") - F.col("kept")
     ids = F.concat(encode_tokens(F.col("text"), MAX_POSITIONS), F.array_repeat(F.lit(PAD_ID), pad))
     mask = F.concat(F.array_repeat(F.lit(1), F.col("kept")), F.array_repeat(F.lit(0), pad))
