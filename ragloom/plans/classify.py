@@ -156,3 +156,21 @@ def encode_prompt_batches(spark: SparkSession, folder: str) -> DataFrame:
     return enc.select("example_id", F.col("batch_id").cast("long").alias("batch_id"), "n_tokens",
                       F.col("padded_len").cast("int").alias("padded_len"), mask.alias("attention_mask"),
                       ids.alias("input_ids"))
+
+
+def completion_echo_leak(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: completions whose label changes when the prompt is echoed in front of them.
+
+    A decoder that returns prompt and answer together lets the instruction's
+    own words reach the inspected tail; this measures how often that would
+    change the label.
+    """
+    prompts = examples(spark, folder).select("example_id", render_expr(F.col("item")).alias("prompt"))
+    rows = completions(spark, folder).select("completion_id", "example_id", "run_id", "completion", "max_new_tokens")
+    echoed = F.concat(F.col("prompt"), F.coalesce(F.col("completion"), F.lit("")))
+    labelled = rows.join(prompts, "example_id", "left").select(
+        "completion_id", "run_id",
+        parse_expr(F.col("completion"), F.col("max_new_tokens")).alias("alone"),
+        parse_expr(echoed, F.col("max_new_tokens")).alias("echoed")).dropDuplicates(["completion_id"])
+    return labelled.groupBy("run_id").agg(
+        F.count("*").alias("n"), F.count_if(F.col("alone") != F.col("echoed")).alias("changed"))

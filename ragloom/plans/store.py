@@ -177,3 +177,15 @@ def build_vector_index(spark: SparkSession, folder: str, out_path: str | None =
     path = out_path or scratch_path(spark, "vector-index")
     index.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def chunk_overflow(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored chunks longer than the encoder's 512 positions, and how many tokens it never sees.
+
+    Chunking sets a floor of 300 tokens but no ceiling, so long sentences
+    make chunks whose tail is cut before embedding; this lists them.
+    """
+    rows = store(spark, folder).select("chunk_id", "doc_id", "title", token_count(F.col("text")).alias("n"))
+    return (rows.where(F.col("n") > F.lit(MAX_POSITIONS)).dropDuplicates(["chunk_id"])
+            .select("chunk_id", "doc_id", "title", F.col("n").cast("int").alias("tokens_len"),
+                    (F.col("n") - F.lit(MAX_POSITIONS)).cast("int").alias("unseen_tokens")))

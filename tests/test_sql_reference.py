@@ -56,6 +56,8 @@ JOBS = {
     "evaluate_test_split": classify.evaluate_test_split,
     "run_agreement": classify.run_agreement,
     "refresh_store_upsert": refresh.refresh_store_upsert,
+    "chunk_overflow": store.chunk_overflow,
+    "completion_echo_leak": classify.completion_echo_leak,
     "streaming_article_ingest": streaming.streaming_article_ingest,
     "streaming_hourly_searches": streaming.streaming_hourly_searches,
     "streaming_label_scoring": streaming.streaming_label_scoring,
