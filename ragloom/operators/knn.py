@@ -115,7 +115,10 @@ def _group_hits(store: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k:
 
 
 def _collect_group(group: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    table = group.toArrow()
+    return _arrow_group(group.toArrow(), width)
+
+
+def _arrow_group(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     ids = table.column("query_id").to_numpy().astype(np.int64)
     vec = table.column("embedding").combine_chunks()
     values = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -143,19 +146,20 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
          .select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding")))
     s = (store.where(valid_vector(F.col(vector), width))
          .select(F.col(store_key).alias("chunk_id"), F.col(vector).alias("embedding")))
-    n_queries = q.count()
-    if n_queries == 0:
+    # One bounded collect answers both questions: are there queries, and do they fit one group?
+    first = q.limit(group_rows + 1).toArrow()
+    if first.num_rows == 0:
         return spark.createDataFrame([], "query_id long, rank int, chunk_id long, distance double"), 0
-    if n_queries <= group_rows:
-        groups = [q]
+    if first.num_rows <= group_rows:
+        n_queries = first.num_rows
+        batches = [_arrow_group(first, width)]
     else:
-        numbered, _ = dense_ordinal(q, ["query_id"], "_q")
+        numbered, n_queries = dense_ordinal(q, ["query_id"], "_q")
         numbered = numbered.withColumn("_group", F.floor(F.col("_q") / F.lit(group_rows)))
-        groups = [numbered.where(F.col("_group") == g).select("query_id", "embedding")
-                  for g in range((n_queries + group_rows - 1) // group_rows)]
+        batches = (_collect_group(numbered.where(F.col("_group") == g).select("query_id", "embedding"), width)
+                   for g in range((n_queries + group_rows - 1) // group_rows))
     parts = None
-    for group in groups:
-        ids, vecs = _collect_group(group, width)
+    for ids, vecs in batches:
         hits = _group_hits(s, ids, vecs, k, width)
         parts = hits if parts is None else parts.unionByName(hits)
     order = Window.partitionBy("query_id").orderBy("distance", "chunk_id")
