@@ -97,7 +97,9 @@ def embed(df: DataFrame, text_col: str, encoder: HashAttentionEncoder | None = N
         vectors = encoder.encode(texts.fillna("").tolist())
         return pd.Series(list(vectors))
 
-    return df.withColumn(out_col, encode(F.col(text_col)))
+    # Declared non-deterministic only so that Catalyst never copies the model
+    # call into a pushed-down filter, which would run the model twice.
+    return df.withColumn(out_col, encode.asNondeterministic()(F.col(text_col)))
 
 
 # Cue words the keyword generator reads in a prompt's context.
@@ -151,5 +153,6 @@ def generate(df: DataFrame, prompt_col: str, max_new_tokens: int, generator=None
             out = [p + c for p, c in zip(texts, out)]
         return pd.Series(out)
 
-    return df.withColumn(out_col, F.when(F.col(prompt_col).isNotNull(), run(F.col(prompt_col))))
+    # Non-deterministic for the same reason as ``embed``: one model call per row.
+    return df.withColumn(out_col, F.when(F.col(prompt_col).isNotNull(), run.asNondeterministic()(F.col(prompt_col))))
 

@@ -16,7 +16,7 @@ from ragloom.operators.knn import knn_with_count
 from ragloom.operators.models import HashAttentionEncoder, KeywordGenerator, embed, generate
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.plans.search import contexts
-from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path
+from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path, spread_scan
 from ragloom.sources import store as store_io
 from ragloom.sources.articles import distinct_articles
 from ragloom.sources.store import distinct_chunks
@@ -33,7 +33,7 @@ MIN_CHARS = 100
 def embed_chunks(spark: SparkSession, folder: str, encoder: HashAttentionEncoder | None = None) -> DataFrame:
     """One vector per stored chunk from the encoder's first-token final state."""
     encoder = encoder or HashAttentionEncoder()
-    chunks = read_table(spark, folder, "chunk_store").select("chunk_id", "text")
+    chunks = spread_scan(read_table(spark, folder, "chunk_store").select("chunk_id", "text"))
     vectors = embed(chunks, "text", encoder).select("chunk_id", "embedding", F.lit(encoder.name).alias("model"))
     # Copies embed identically, so the small vector rows are deduplicated.
     return vectors.dropDuplicates(["chunk_id"])
@@ -42,7 +42,8 @@ def embed_chunks(spark: SparkSession, folder: str, encoder: HashAttentionEncoder
 def embed_queries(spark: SparkSession, folder: str, encoder: HashAttentionEncoder | None = None) -> DataFrame:
     """Raw search texts embedded with the store's encoder, without an instruction prefix."""
     encoder = encoder or HashAttentionEncoder()
-    rows = read_table(spark, folder, "search_queries").where(F.col("text").isNotNull()).select("query_id", "text")
+    rows = spread_scan(read_table(spark, folder, "search_queries").where(F.col("text").isNotNull())
+                       .select("query_id", "text"))
     return embed(rows, "text", encoder).select("query_id", "text", "embedding", F.lit(encoder.name).alias("model"))
 
 
@@ -50,15 +51,16 @@ def generate_batch(spark: SparkSession, folder: str, max_new_tokens: int = MAX_N
                    generator=None) -> DataFrame:
     """A completion of up to 32 new tokens for every example prompt, in micro-batches of 8."""
     generator = generator or KeywordGenerator()
-    rows = read_table(spark, folder, "ingredient_examples").where(F.col("prompt").isNotNull())
-    out = generate(rows.select("example_id", "prompt"), "prompt", max_new_tokens, generator, GENERATION_BATCH)
+    rows = spread_scan(read_table(spark, folder, "ingredient_examples").where(F.col("prompt").isNotNull())
+                       .select("example_id", "prompt"))
+    out = generate(rows, "prompt", max_new_tokens, generator, GENERATION_BATCH)
     return out.select("example_id", F.lit(generator.name).alias("run_id"),
                       F.lit(max_new_tokens).alias("max_new_tokens"), "completion")
 
 
 def reembedded_store(spark: SparkSession, folder: str, encoder: HashAttentionEncoder) -> DataFrame:
     """The store's chunks embedded again with ``encoder`` (queries need the same encoder)."""
-    chunks = read_table(spark, folder, "chunk_store").select("chunk_id", "text")
+    chunks = spread_scan(read_table(spark, folder, "chunk_store").select("chunk_id", "text"))
     return embed(chunks, "text", encoder).select("chunk_id", "embedding")
 
 
@@ -73,9 +75,9 @@ def rag_classify(spark: SparkSession, folder: str, max_new_tokens: int = MAX_NEW
     """
     encoder = encoder or HashAttentionEncoder()
     generator = generator or KeywordGenerator()
-    ex = read_table(spark, folder, "ingredient_examples").select(
+    ex = spread_scan(read_table(spark, folder, "ingredient_examples").select(
         "example_id", render_prompt(F.col("item")).alias("prompt"), expand_query(F.col("item")).alias("query_text"),
-        truth_label(F.col("class")).alias("truth"))
+        truth_label(F.col("class")).alias("truth")))
     outputs = []
     if False in retrieval:
         outputs.append(ex.select("example_id", "truth", F.lit(False).alias("with_context"), "prompt"))

@@ -9,7 +9,7 @@ from ragloom.functions.prompts import CONTEXT_SEPARATOR, augment_prompt as augme
 from ragloom.functions.text import collapse_space
 from ragloom.functions.vectors import valid_vector
 from ragloom.operators.knn import knn_with_count
-from ragloom.session import BROADCAST_ROW_LIMIT
+from ragloom.session import BROADCAST_ROW_LIMIT, spread_scan
 from ragloom.sources.store import STORE_MODEL, STORE_WIDTH, searchable
 from ragloom.sources.tables import read_table
 
@@ -20,7 +20,7 @@ CONTEXT_K = 4
 def store_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Store rows searchable with the store's embedder (copies are merged by the search)."""
     rows = read_table(spark, folder, "chunk_store").select("chunk_id", "model", "embedding")
-    return searchable(rows, STORE_MODEL, STORE_WIDTH).select("chunk_id", "embedding")
+    return spread_scan(searchable(rows, STORE_MODEL, STORE_WIDTH).select("chunk_id", "embedding"))
 
 
 def query_vectors(spark: SparkSession, folder: str) -> DataFrame:

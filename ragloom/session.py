@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Largest number of rows a job may broadcast when it sizes a side itself.
 # Spark's own join planning applies spark.sql.autoBroadcastJoinThreshold.
@@ -76,6 +76,23 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy step at least one input partition per core.
+
+    ``df`` is a table as read (scan, filter, projection; no shuffle), so
+    counting its partitions plans the scan and runs nothing. A small table
+    stored as one large row group is read by one task, which would leave
+    every other core idle while a model runs; such a scan is spread
+    round-robin (Spark sorts before a round-robin exchange, so a retried
+    task sees the same rows). A scan that already has a partition per core,
+    as any large table does, is returned untouched, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 _SHIPPED: set[str] = set()
 
 
