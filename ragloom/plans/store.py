@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ragloom.functions.text import SPECIAL_TOKENS, token_count, token_strings
 from ragloom.functions.vectors import valid_vector
 from ragloom.operators.ordinals import dense_ordinal
-from ragloom.session import scratch_path
+from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path
 from ragloom.sources import store as store_io
 from ragloom.sources.store import STORE_MODEL, STORE_WIDTH, distinct_chunks
 from ragloom.sources.tables import read_table
@@ -85,10 +85,24 @@ def store_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of distinct chunks whose vectors are identical, element by element."""
-    rows = store(spark, folder).where(valid_vector(F.col("embedding"), STORE_WIDTH)).select("chunk_id", "embedding")
-    ids = rows.distinct()
-    groups = ids.groupBy("embedding").agg(
+    """Groups of distinct chunks whose vectors are identical, element by element.
+
+    Most vectors are unique, so whole vectors are not shuffled to find the
+    few that repeat. A first pass shuffles only a 64-bit hash of each
+    vector with a map-side count; rows whose hash occurs once cannot be in
+    a group and are dropped where they are read. The rest are grouped by
+    the vector itself, so a hash collision never merges different vectors.
+    The hash is taken over the vector with negative zeros made positive,
+    as Spark's grouping does, so vectors that group together share a hash.
+    """
+    rows = store(spark, folder).where(valid_vector(F.col("embedding"), STORE_WIDTH)).select(
+        "chunk_id", "embedding",
+        F.xxhash64(F.transform("embedding", lambda x: x + F.lit(0.0).cast("float"))).alias("_h"))
+    repeated = rows.groupBy("_h").count().where(F.col("count") >= 2).select("_h")
+    n_repeated = repeated.count()
+    side = F.broadcast(repeated) if n_repeated <= BROADCAST_ROW_LIMIT else repeated
+    candidates = rows.join(side, "_h", "left_semi").select("chunk_id", "embedding").distinct()
+    groups = candidates.groupBy("embedding").agg(
         F.min("chunk_id").alias("first_chunk_id"), F.count("*").alias("n_chunks"),
         F.sort_array(F.collect_list("chunk_id")).alias("chunk_ids"))
     return groups.where(F.col("n_chunks") >= 2).select("first_chunk_id", "n_chunks", "chunk_ids")
