@@ -25,6 +25,20 @@ from ragloom.streaming.changelog import appended, current, file_stream, run_avai
 SEARCH_K = 10
 
 
+def distinct_keys(rows: DataFrame, keys: list[str], event_time: str, horizon: str | None) -> DataFrame:
+    """Drop rows whose ``keys`` were seen before.
+
+    Without ``horizon`` the state store keeps every key ever seen, so a repeat
+    is dropped however late it arrives; that state grows with the stream.
+    With ``horizon`` (e.g. ``"2 days"``) a key is kept only until the stream's
+    event time passes its own by that much, so state stays bounded; the price
+    is that rows arriving later than the horizon are dropped as late.
+    """
+    if horizon is None:
+        return rows.dropDuplicates(keys)
+    return rows.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)
+
+
 def _start(frame: DataFrame, sink, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
     writer = frame.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -32,7 +46,8 @@ def _start(frame: DataFrame, sink, checkpoint: str, mode: str, once: bool) -> St
 
 
 def start_article_ingest(spark: SparkSession, source: str, sink_path: str, checkpoint: str,
-                         file_glob: str | None = None, once: bool = True) -> StreamingQuery:
+                         file_glob: str | None = None, once: bool = True,
+                         dedup_horizon: str | None = None) -> StreamingQuery:
     """Keep, per title, the latest fetch and the number of distinct fetches.
 
     A row seen again (same doc_id) is dropped by the state store; the
@@ -42,7 +57,7 @@ def start_article_ingest(spark: SparkSession, source: str, sink_path: str, check
     rows = file_stream(spark, source, ARTICLE_DUMPS, file_glob).select(
         "doc_id", "title", "fetched_at",
         (F.col("text").isNotNull() & (F.col("text") != F.lit(""))).alias("has_text"))
-    per_title = (rows.dropDuplicates(["doc_id"]).groupBy("title")
+    per_title = (distinct_keys(rows, ["doc_id"], "fetched_at", dedup_horizon).groupBy("title")
                  .agg(F.max(F.struct("fetched_at", "doc_id", "has_text")).alias("latest"),
                       F.count("*").alias("n_fetches"))
                  .select("title", "latest.doc_id", "latest.fetched_at", "n_fetches", "latest.has_text"))
@@ -60,10 +75,12 @@ def start_hourly_searches(spark: SparkSession, source: str, sink_path: str, chec
 
 
 def start_label_scoring(spark: SparkSession, source: str, examples: DataFrame, sink_path: str,
-                        checkpoint: str, file_glob: str | None = None, once: bool = True) -> StreamingQuery:
+                        checkpoint: str, file_glob: str | None = None, once: bool = True,
+                        dedup_horizon: str | None = None) -> StreamingQuery:
     """Label arriving completions and keep per-run (truth, prediction) counts current."""
     truth = examples.select("example_id", truth_label(F.col("class")).alias("truth"))
-    rows = file_stream(spark, source, COMPLETIONS, file_glob).dropDuplicates(["completion_id"])
+    rows = distinct_keys(file_stream(spark, source, COMPLETIONS, file_glob), ["completion_id"], "generated_at",
+                         dedup_horizon)
     scored = (rows.join(truth, "example_id", "left")
               .select("run_id", F.coalesce("truth", F.lit("unknown")).alias("truth"),
                       parse_label(F.col("completion"), F.col("max_new_tokens")).alias("prediction"))
@@ -72,7 +89,8 @@ def start_label_scoring(spark: SparkSession, source: str, examples: DataFrame, s
 
 
 def start_search_hits(spark: SparkSession, source: str, store: DataFrame, sink_path: str, checkpoint: str,
-                      file_glob: str | None = None, once: bool = True, k: int = SEARCH_K) -> StreamingQuery:
+                      file_glob: str | None = None, once: bool = True, k: int = SEARCH_K,
+                      dedup_horizon: str | None = None) -> StreamingQuery:
     """Answer arriving searches with their k nearest store chunks, appended to a hit table.
 
     Each query id is answered once (the state store drops repeats); a
@@ -81,9 +99,10 @@ def start_search_hits(spark: SparkSession, source: str, store: DataFrame, sink_p
     vectors = searchable(store.select("chunk_id", "model", "embedding"), STORE_MODEL, STORE_WIDTH).select(
         "chunk_id", "embedding")
     titles = store.select("chunk_id", "title")
-    rows = (file_stream(spark, source, SEARCH_QUERIES, file_glob)
-            .where(valid_vector(F.col("embedding"), STORE_WIDTH))
-            .select("query_id", "embedding").dropDuplicates(["query_id"]))
+    arriving = (file_stream(spark, source, SEARCH_QUERIES, file_glob)
+                .where(valid_vector(F.col("embedding"), STORE_WIDTH))
+                .select("query_id", "embedding", "asked_at"))
+    rows = distinct_keys(arriving, ["query_id"], "asked_at", dedup_horizon).select("query_id", "embedding")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
@@ -70,3 +71,18 @@ def test_search_hits_restart(spark):
     full = jobs.streaming_search_hits(spark, folder("odd"))
     assert _rows(got.select(*full.columns)) == _rows(full)
     assert got.groupBy("query_id", "rank").count().where("count > 1").count() == 0
+
+
+def test_bounded_dedup_state_matches_exact_when_nothing_is_later_than_the_horizon(spark):
+    horizon = {"dedup_horizon": "3650 days"}
+    cases = [
+        ("article_dumps", jobs.start_article_ingest, ["title"], (), jobs.streaming_article_ingest),
+        ("completions", jobs.start_label_scoring, ["run_id", "truth", "prediction"],
+         (read_examples(spark, folder("odd")),), jobs.streaming_label_scoring),
+        ("search_queries", jobs.start_search_hits, None, (read_table(spark, folder("odd"), "chunk_store"),),
+         jobs.streaming_search_hits),
+    ]
+    for table, start, keys, args, exact in cases:
+        got = _run_in_two_steps(spark, table, functools.partial(start, **horizon), keys, *args)
+        full = exact(spark, folder("odd"))
+        assert _rows(got.select(*full.columns)) == _rows(full), table
