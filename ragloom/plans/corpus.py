@@ -11,11 +11,10 @@ from ragloom.operators.chunking import flatten_chunks as flatten_articles
 from ragloom.operators.chunking import chunk_spans, longer_than
 from ragloom.operators import split
 from ragloom.operators.html import extract_articles as extract_pages
-from ragloom.session import scratch_path
+from ragloom.session import scratch_path, spread_scan, table_path
 from ragloom.sources.articles import distinct_articles, scan_article_shards as scan_shards
 from ragloom.sources.articles import write_article_shards as write_shards
 from ragloom.sources.tables import read_table
-from ragloom.session import table_path
 
 MIN_CHARS = 100
 HEAD_ROWS = 1000
@@ -130,4 +129,4 @@ def write_article_shards(spark: SparkSession, folder: str, out_path: str | None
 
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Stored web pages turned into title, URL and plain text."""
-    return extract_pages(read_table(spark, folder, "pages"))
+    return extract_pages(spread_scan(read_table(spark, folder, "pages")))

@@ -77,7 +77,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Give a Python-heavy step at least one input partition per core.
+    """Give a CPU-heavy step (a model, many regular expressions) one input partition per core.
 
     ``df`` is a table as read (scan, filter, projection; no shuffle), so
     counting its partitions plans the scan and runs nothing. A small table
