@@ -9,7 +9,7 @@ from ragloom.functions.text import article_url as url_expr
 from ragloom.operators.chunking import chunk_text as chunk_articles
 from ragloom.operators.chunking import flatten_chunks as flatten_articles
 from ragloom.operators.chunking import chunk_spans, longer_than
-from ragloom.operators import split
+from ragloom.operators import split, subword
 from ragloom.operators.html import extract_articles as extract_pages
 from ragloom.session import scratch_path, spread_scan, table_path
 from ragloom.sources.articles import distinct_articles, scan_article_shards as scan_shards
@@ -40,6 +40,22 @@ def chunk_text(spark: SparkSession, folder: str) -> DataFrame:
     return chunked.dropDuplicates(["doc_id"])
 
 
+def chunk_text_subword(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Chunk boundaries of every article with tokens counted by a subword vocabulary.
+
+    The cut rule is that of ``chunk_text``; the counts are those of the
+    tokenizer file (by default the installed word-level BPE vocabulary),
+    plus the two markers a model adds around each text, as a model's own
+    tokenizer counts them.
+    """
+    path = tokenizer_path or subword.default_tokenizer_path()
+    rows = spread_scan(articles(spark, folder).select("doc_id", "text"))
+    chunked = subword.chunk_text_subword(rows, path).select(
+        "doc_id", F.col("n_chunks").cast("int").alias("n_chunks"), "ends", "tokens")
+    # Copies chunk identically, so deduplicating the small result is enough.
+    return chunked.dropDuplicates(["doc_id"])
+
+
 def flatten_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per chunk of every article longer than 100 characters."""
     rows = distinct_articles(articles(spark, folder).select("doc_id", "title", "site", "text"))

@@ -13,19 +13,19 @@ def n_tokens(text: str) -> int:
     return 2 + len(TOKEN.findall(text))
 
 
-def chunk(text: str, threshold: int = 300) -> tuple[list[int], list[int]]:
+def chunk(text: str, threshold: int = 300, count=n_tokens) -> tuple[list[int], list[int]]:
     """Count the text from the last cut through every full stop; cut once over the threshold."""
     cut, ends, toks = 0, [], []
     for i, ch in enumerate(text):
         if ch == ".":
-            n = n_tokens(text[cut:i + 1])
+            n = count(text[cut:i + 1])
             if n > threshold:
                 ends.append(i + 1)
                 toks.append(n)
                 cut = i + 1
     if cut < len(text):
         ends.append(len(text))
-        toks.append(n_tokens(text[cut:]))
+        toks.append(count(text[cut:]))
     return ends, toks
 
 
