@@ -14,6 +14,8 @@ token of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +75,15 @@ def chunk_text(articles: DataFrame, text_col: str = "text", threshold: int = CHU
 
 
 def flatten_chunks(articles: DataFrame, keep: list[str], text_col: str = "text",
-                   threshold: int = CHUNK_THRESHOLD) -> DataFrame:
-    """One row per chunk: ``keep`` columns, ``chunk_no``, chunk ``text`` and ``tokens_len``."""
+                   threshold: int = CHUNK_THRESHOLD, spans: Callable[[Column], Column] | None = None) -> DataFrame:
+    """One row per chunk: ``keep`` columns, ``chunk_no``, chunk ``text`` and ``tokens_len``.
+
+    ``spans`` maps the text column to its chunk ``ends`` and ``tokens``;
+    by default the native fold of ``chunk_spans`` with ``threshold``.
+    """
+    cut = spans(F.col(text_col)) if spans is not None else chunk_spans(F.col(text_col), threshold)
     staged = (articles.where(F.col(text_col).isNotNull())
-              .select(*keep, F.col(text_col).alias("_body"), chunk_spans(F.col(text_col), threshold).alias("_s")))
+              .select(*keep, F.col(text_col).alias("_body"), cut.alias("_s")))
     ends, toks = F.col("_s.ends"), F.col("_s.tokens")
     bounds = F.transform(ends, lambda e, i: F.struct(
         F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1)).alias("start"),

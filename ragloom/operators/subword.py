@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ragloom.functions.text import SPECIAL_TOKENS
-from ragloom.operators.chunking import CHUNK_THRESHOLD
+from ragloom.operators.chunking import CHUNK_THRESHOLD, flatten_chunks
 from ragloom.session import ship_package
 
 SPANS_TYPE = "struct<ends: array<int>, tokens: array<int>>"
@@ -137,3 +137,12 @@ def chunk_text_subword(articles: DataFrame, tokenizer_path: str, text_col: str =
             .withColumn("tokens", F.col("_spans.tokens"))
             .withColumn("n_chunks", F.size("ends"))
             .drop("_spans"))
+
+
+def flatten_chunks_subword(articles: DataFrame, keep: list[str], tokenizer_path: str, text_col: str = "text",
+                           threshold: int = CHUNK_THRESHOLD, special_tokens: int = SPECIAL_TOKENS) -> DataFrame:
+    """One row per chunk (``keep``, ``chunk_no``, ``text``, ``tokens_len``), counted by the tokenizer."""
+    ship_package(articles.sparkSession)
+    ship_tokenizer(articles.sparkSession, tokenizer_path)
+    return flatten_chunks(articles, keep, text_col, threshold,
+                          spans=lambda text: subword_spans(text, tokenizer_path, threshold, special_tokens))

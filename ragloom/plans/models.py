@@ -15,6 +15,7 @@ from ragloom.operators.chunking import flatten_chunks, longer_than
 from ragloom.operators.knn import knn_with_count
 from ragloom.operators.models import HashAttentionEncoder, KeywordGenerator, embed, generate
 from ragloom.operators.ordinals import dense_ordinal
+from ragloom.operators.subword import flatten_chunks_subword
 from ragloom.plans.search import contexts
 from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path, spread_scan
 from ragloom.sources import store as store_io
@@ -125,17 +126,22 @@ def fine_tune_label_model(spark: SparkSession, folder: str, model_path: str | No
 
 
 def build_chunk_store(spark: SparkSession, folder: str, out_path: str | None = None,
-                      encoder: HashAttentionEncoder | None = None) -> DataFrame:
+                      encoder: HashAttentionEncoder | None = None, tokenizer_path: str | None = None) -> DataFrame:
     """Articles to a saved store: filter, chunk, number, embed, write; returns the store read back.
 
-    Row counts after the filter and after chunking, and the mean chunk size,
-    are observed during the single write and logged.
+    Chunks are counted with the native tokenizer, or with the subword
+    vocabulary at ``tokenizer_path`` when given. Row counts after the filter
+    and after chunking, and the mean chunk size, are observed during the
+    single write and logged.
     """
     encoder = encoder or HashAttentionEncoder()
     rows = distinct_articles(read_table(spark, folder, "article_dumps").select("doc_id", "title", "site", "text"))
     after_filter = Observation("after_filter")
     kept = rows.where(longer_than(F.col("text"), MIN_CHARS)).observe(after_filter, F.count("*").alias("articles"))
-    chunks = flatten_chunks(kept, ["doc_id", "title", "site"])
+    if tokenizer_path:
+        chunks = flatten_chunks_subword(kept, ["doc_id", "title", "site"], tokenizer_path)
+    else:
+        chunks = flatten_chunks(kept, ["doc_id", "title", "site"])
     numbered, n_chunks = dense_ordinal(chunks, ["doc_id", "chunk_no"], "chunk_id")
     chunk_stats = Observation("chunks")
     store = embed(numbered, "text", encoder).select(
