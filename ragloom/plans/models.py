@@ -20,7 +20,6 @@ from ragloom.plans.search import contexts
 from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path, spread_scan
 from ragloom.sources import store as store_io
 from ragloom.sources.articles import distinct_articles
-from ragloom.sources.store import distinct_chunks
 from ragloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
