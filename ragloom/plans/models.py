@@ -17,7 +17,7 @@ from ragloom.operators.models import HashAttentionEncoder, KeywordGenerator, emb
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.operators.subword import flatten_chunks_subword
 from ragloom.plans.search import contexts
-from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path, spread_scan
+from ragloom.session import BROADCAST_ROW_LIMIT, checkpoint_root, scratch_path, spread_scan
 from ragloom.sources import store as store_io
 from ragloom.sources.articles import distinct_articles
 from ragloom.sources.tables import read_table
@@ -84,7 +84,11 @@ def rag_classify(spark: SparkSession, folder: str, max_new_tokens: int = MAX_NEW
     if True in retrieval:
         queries = embed(ex.where(F.col("query_text").isNotNull()).select(
             F.col("example_id").alias("query_id"), "query_text"), "query_text", encoder)
-        store = reembedded_store(spark, folder, encoder)
+        # The search scans the store once per group of queries, so the embedded
+        # store is materialised once in the shared checkpoint folder instead of
+        # being embedded again for every group.
+        checkpoint_root(spark)
+        store = reembedded_store(spark, folder, encoder).checkpoint(eager=True)
         hits, n_queries = knn_with_count(queries, store, CONTEXT_K, encoder.width)
         side = F.broadcast(hits) if n_queries * CONTEXT_K <= BROADCAST_ROW_LIMIT else hits
         texts = side.join(read_table(spark, folder, "chunk_store").select("chunk_id", "text"), "chunk_id")
