@@ -140,7 +140,12 @@ def knn(queries: DataFrame, store: DataFrame, k: int, width: int,
 def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
                    query_key: str = "query_id", store_key: str = "chunk_id", vector: str = "embedding",
                    group_rows: int = QUERY_GROUP_ROWS) -> tuple[DataFrame, int]:
-    """``knn`` and the number of queries searched, which bounds the result at ``k`` rows each."""
+    """``knn`` and the number of queries searched, which bounds the result at ``k`` rows each.
+
+    The store is scanned once per group of ``group_rows`` queries, so it
+    should be cheap to read again: a table, or a computed store that was
+    checkpointed or written first.
+    """
     spark = queries.sparkSession
     q = (queries.where(valid_vector(F.col(vector), width))
          .select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding")))
