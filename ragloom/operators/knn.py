@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
 from ragloom.operators.ordinals import dense_ordinal
-from ragloom.session import ship_package
+from ragloom.session import BROADCAST_ROW_LIMIT, ship_package
 
 # Query vectors broadcast at once; 20,000 x 64 doubles is about 10 MB.
 QUERY_GROUP_ROWS = 20_000
@@ -172,3 +172,18 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
             .where(F.col("rank") <= F.lit(k))
             .dropDuplicates(["query_id", "chunk_id"])
             .select("query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "distance")), n_queries
+
+
+def attach_columns(hits: DataFrame, table: DataFrame, bound: int, key: str = "chunk_id") -> DataFrame:
+    """Hits with the columns of their row in ``table``; copies of a row count once.
+
+    ``bound`` is the most hit rows there can be (queries times k). The table
+    is first cut to the hit keys with a semi-join, and copies are dropped
+    with a map-side deduplication, so a key held by a large share of the
+    table reaches the join as one row and never multiplies the hits.
+    """
+    keys = hits.select(key).distinct()
+    one_each = table.join(F.broadcast(keys) if bound <= BROADCAST_ROW_LIMIT else keys, key, "left_semi")
+    one_each = one_each.dropDuplicates([key])
+    side = F.broadcast(hits) if bound <= BROADCAST_ROW_LIMIT else hits
+    return side.join(one_each, key)

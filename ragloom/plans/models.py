@@ -12,12 +12,12 @@ from ragloom.functions.prompts import augment_prompt, expand_query, render_promp
 from ragloom.functions.labels import truth_label
 from ragloom.operators import label_model
 from ragloom.operators.chunking import flatten_chunks, longer_than
-from ragloom.operators.knn import knn_with_count
+from ragloom.operators.knn import attach_columns, knn_with_count
 from ragloom.operators.models import HashAttentionEncoder, KeywordGenerator, embed, generate
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.operators.subword import flatten_chunks_subword
 from ragloom.plans.search import contexts
-from ragloom.session import BROADCAST_ROW_LIMIT, checkpoint_root, scratch_path, spread_scan
+from ragloom.session import checkpoint_root, scratch_path, spread_scan
 from ragloom.sources import store as store_io
 from ragloom.sources.articles import distinct_articles
 from ragloom.sources.tables import read_table
@@ -90,9 +90,9 @@ def rag_classify(spark: SparkSession, folder: str, max_new_tokens: int = MAX_NEW
         checkpoint_root(spark)
         store = reembedded_store(spark, folder, encoder).checkpoint(eager=True)
         hits, n_queries = knn_with_count(queries, store, CONTEXT_K, encoder.width)
-        side = F.broadcast(hits) if n_queries * CONTEXT_K <= BROADCAST_ROW_LIMIT else hits
-        texts = side.join(read_table(spark, folder, "chunk_store").select("chunk_id", "text"), "chunk_id")
-        ctx = contexts(texts.dropDuplicates(["query_id", "rank"])).withColumnRenamed("query_id", "example_id")
+        texts = attach_columns(hits, read_table(spark, folder, "chunk_store").select("chunk_id", "text"),
+                               n_queries * CONTEXT_K)
+        ctx = contexts(texts).withColumnRenamed("query_id", "example_id")
         outputs.append(ex.join(ctx, "example_id", "left").select(
             "example_id", "truth", F.lit(True).alias("with_context"),
             augment_prompt(F.col("prompt"), F.col("context")).alias("prompt")))

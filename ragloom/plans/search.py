@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ragloom.functions.prompts import CONTEXT_SEPARATOR, augment_prompt as augment_expr, expand_query
 from ragloom.functions.text import collapse_space
 from ragloom.functions.vectors import valid_vector
-from ragloom.operators.knn import knn_with_count
-from ragloom.session import BROADCAST_ROW_LIMIT, spread_scan
+from ragloom.operators.knn import attach_columns, knn_with_count
+from ragloom.session import spread_scan
 from ragloom.sources.store import STORE_MODEL, STORE_WIDTH, searchable
 from ragloom.sources.tables import read_table
 
@@ -39,8 +39,7 @@ def with_chunk_columns(hits: DataFrame, bound: int, spark: SparkSession, folder:
                        columns: list[str]) -> DataFrame:
     """Attach store columns to hits; copies of a chunk give one row per hit."""
     chunks = read_table(spark, folder, "chunk_store").select("chunk_id", *columns)
-    side = F.broadcast(hits) if bound <= BROADCAST_ROW_LIMIT else hits
-    return side.join(chunks, "chunk_id").dropDuplicates(["query_id", "rank"])
+    return attach_columns(hits, chunks, bound)
 
 
 def knn_search(spark: SparkSession, folder: str, k: int = SEARCH_K) -> DataFrame:

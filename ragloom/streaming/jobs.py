@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.functions.labels import parse_label, truth_label
 from ragloom.functions.vectors import valid_vector
-from ragloom.operators.knn import knn_with_count
+from ragloom.operators.knn import attach_columns, knn_with_count
 from ragloom.session import scratch_path
 from ragloom.sources.store import STORE_MODEL, STORE_WIDTH, searchable
 from ragloom.sources.tables import ARTICLE_DUMPS, COMPLETIONS, SEARCH_QUERIES, read_table
@@ -106,8 +106,8 @@ def start_search_hits(spark: SparkSession, source: str, store: DataFrame, sink_p
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        hits, _ = knn_with_count(batch, vectors, k, STORE_WIDTH)
-        named = hits.join(titles, "chunk_id").dropDuplicates(["query_id", "rank"])
+        hits, n_queries = knn_with_count(batch, vectors, k, STORE_WIDTH)
+        named = attach_columns(hits, titles, n_queries * k)
         write_batch(named.select("query_id", "rank", "chunk_id", "distance", "title"), batch_id, sink_path)
         batch.unpersist()
 

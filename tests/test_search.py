@@ -56,3 +56,15 @@ def test_store_smaller_than_k(spark):
     store = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0, 2.0])], S_SCHEMA)
     queries = spark.createDataFrame([(1, [0.0, 0.0])], Q_SCHEMA)
     assert knn(queries, store, 4, 2).count() == 2
+
+
+def test_attach_columns_gives_one_row_per_hit_when_a_chunk_has_many_copies(spark):
+    from ragloom.operators.knn import attach_columns
+
+    hits = spark.createDataFrame([(q, r, c, float(r)) for q in range(3) for r, c in ((1, 5), (2, 7), (3, 9))],
+                                 "query_id long, rank int, chunk_id long, distance double")
+    # Chunk 5 is stored 2,000 times; chunk 9 is missing from the table.
+    table = spark.createDataFrame([(5, "five")] * 2000 + [(7, "seven"), (8, "eight")], "chunk_id long, text string")
+    rows = attach_columns(hits, table, bound=9).collect()
+    assert sorted((r.query_id, r.rank, r.text) for r in rows) == [
+        (q, r, t) for q in range(3) for r, t in ((1, "five"), (2, "seven"))]
