@@ -84,11 +84,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     stored as one large row group is read by one task, which would leave
     every other core idle while a model runs; such a scan is spread
     round-robin (Spark sorts before a round-robin exchange, so a retried
-    task sees the same rows). A scan that already has a partition per core,
-    as any large table does, is returned untouched, with no shuffle added.
+    task sees the same rows). The shuffle is only paid for when it at least
+    doubles the tasks: a scan with half a partition per core or more, as
+    any large table has, is returned untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)
 
