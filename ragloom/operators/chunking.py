@@ -99,9 +99,23 @@ def flatten_chunks(articles: DataFrame, keep: list[str], text_col: str = "text",
     )
 
 
+def chunk_keys(articles: DataFrame, key: str = "doc_id", text_col: str = "text",
+               threshold: int = CHUNK_THRESHOLD, spans: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Distinct ``key, chunk_no`` of every chunk, without the chunk texts.
+
+    Copies of an article cut alike, so the result is the same with or
+    without them; only these narrow rows are shuffled.
+    """
+    cut = spans(F.col(text_col)) if spans is not None else chunk_spans(F.col(text_col), threshold)
+    ends = articles.where(F.col(text_col).isNotNull()).select(key, cut["ends"].alias("_ends"))
+    return (ends.select(key, F.posexplode("_ends").alias("chunk_no", "_end"))
+            .select(key, F.col("chunk_no").cast("int").alias("chunk_no")).distinct())
+
+
 def longer_than(text: Column, min_chars: int = 100) -> Column:
     """Texts with strictly more than ``min_chars`` code points."""
     return F.length(text) > F.lit(min_chars)
 
 
-__all__ = ["CHUNK_THRESHOLD", "chunk_spans", "chunk_text", "flatten_chunks", "longer_than", "token_count"]
+__all__ = ["CHUNK_THRESHOLD", "chunk_keys", "chunk_spans", "chunk_text", "flatten_chunks", "longer_than",
+           "token_count"]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ragloom.functions.text import SPECIAL_TOKENS
-from ragloom.operators.chunking import CHUNK_THRESHOLD, flatten_chunks
+from ragloom.operators.chunking import CHUNK_THRESHOLD, chunk_keys, flatten_chunks
 from ragloom.session import ship_package
 
 SPANS_TYPE = "struct<ends: array<int>, tokens: array<int>>"
@@ -146,3 +146,12 @@ def flatten_chunks_subword(articles: DataFrame, keep: list[str], tokenizer_path:
     ship_tokenizer(articles.sparkSession, tokenizer_path)
     return flatten_chunks(articles, keep, text_col, threshold,
                           spans=lambda text: subword_spans(text, tokenizer_path, threshold, special_tokens))
+
+
+def chunk_keys_subword(articles: DataFrame, tokenizer_path: str, key: str = "doc_id", text_col: str = "text",
+                       threshold: int = CHUNK_THRESHOLD, special_tokens: int = SPECIAL_TOKENS) -> DataFrame:
+    """Distinct ``key, chunk_no`` of every chunk counted by the tokenizer, without the texts."""
+    ship_package(articles.sparkSession)
+    ship_tokenizer(articles.sparkSession, tokenizer_path)
+    return chunk_keys(articles, key, text_col, threshold,
+                      spans=lambda text: subword_spans(text, tokenizer_path, threshold, special_tokens))

@@ -11,11 +11,11 @@ from ragloom.functions.labels import parse_label
 from ragloom.functions.prompts import augment_prompt, expand_query, render_prompt
 from ragloom.functions.labels import truth_label
 from ragloom.operators import label_model
-from ragloom.operators.chunking import flatten_chunks, longer_than
+from ragloom.operators.chunking import chunk_keys, flatten_chunks, longer_than
 from ragloom.operators.knn import attach_columns, knn_with_count
 from ragloom.operators.models import HashAttentionEncoder, KeywordGenerator, embed, generate
 from ragloom.operators.ordinals import dense_ordinal
-from ragloom.operators.subword import flatten_chunks_subword
+from ragloom.operators.subword import chunk_keys_subword, flatten_chunks_subword
 from ragloom.plans.search import contexts
 from ragloom.session import checkpoint_root, scratch_path, spread_scan
 from ragloom.sources import store as store_io
@@ -133,19 +133,33 @@ def build_chunk_store(spark: SparkSession, folder: str, out_path: str | None = N
     """Articles to a saved store: filter, chunk, number, embed, write; returns the store read back.
 
     Chunks are counted with the native tokenizer, or with the subword
-    vocabulary at ``tokenizer_path`` when given. Row counts after the filter
-    and after chunking, and the mean chunk size, are observed during the
-    single write and logged.
+    vocabulary at ``tokenizer_path`` when given. Gap-free chunk ids are
+    assigned to the narrow ``(doc_id, chunk_no)`` keys first, cut from the
+    articles as read. An article's chunks get consecutive ids, so each
+    article only needs the id of its first chunk; that narrow table is
+    joined to one copy of each article on ``doc_id``, the key the copies
+    were merged on, so article text is shuffled once and never written
+    before the store.
+    Row counts after the filter and after chunking, and the mean chunk size,
+    are observed during the single write and logged.
     """
     encoder = encoder or HashAttentionEncoder()
-    rows = distinct_articles(read_table(spark, folder, "article_dumps").select("doc_id", "title", "site", "text"))
+    articles = read_table(spark, folder, "article_dumps").select("doc_id", "title", "site", "text")
+    long_enough = longer_than(F.col("text"), MIN_CHARS)
+    if tokenizer_path:
+        keys = chunk_keys_subword(articles.where(long_enough), tokenizer_path)
+    else:
+        keys = chunk_keys(articles.where(long_enough))
+    ids, n_chunks = dense_ordinal(keys, ["doc_id", "chunk_no"], "chunk_id")
+    firsts = ids.where(F.col("chunk_no") == F.lit(0)).select("doc_id", F.col("chunk_id").alias("_first_id"))
     after_filter = Observation("after_filter")
-    kept = rows.where(longer_than(F.col("text"), MIN_CHARS)).observe(after_filter, F.count("*").alias("articles"))
+    kept = distinct_articles(articles).where(long_enough).observe(after_filter, F.count("*").alias("articles"))
+    placed = kept.join(firsts, "doc_id")
     if tokenizer_path:
-        chunks = flatten_chunks_subword(kept, ["doc_id", "title", "site"], tokenizer_path)
+        chunks = flatten_chunks_subword(placed, ["doc_id", "title", "site", "_first_id"], tokenizer_path)
     else:
-        chunks = flatten_chunks(kept, ["doc_id", "title", "site"])
-    numbered, n_chunks = dense_ordinal(chunks, ["doc_id", "chunk_no"], "chunk_id")
+        chunks = flatten_chunks(placed, ["doc_id", "title", "site", "_first_id"])
+    numbered = chunks.withColumn("chunk_id", F.col("_first_id") + F.col("chunk_no")).drop("_first_id")
     chunk_stats = Observation("chunks")
     store = embed(numbered, "text", encoder).select(
         "chunk_id", "doc_id", "chunk_no", "title", "site", "text", F.col("tokens_len").cast("int").alias("tokens_len"),
