@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.operators.chunking import flatten_chunks, longer_than
+from ragloom.operators.chunking import chunk_keys, flatten_chunks, longer_than
 from ragloom.operators.models import HashAttentionEncoder, embed
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.session import scratch_path
@@ -62,13 +62,18 @@ def apply_refresh(articles: DataFrame, chunks: DataFrame, plan: DataFrame, path:
     kept = (distinct_chunks(chunks).join(cur, "title", "left")
             .where(F.col("doc_id").eqNullSafe(F.col("current_doc_id"))).drop("current_doc_id"))
     wanted = plan.where(F.col("action").isin("insert", "replace")).select(F.col("current_doc_id").alias("doc_id"))
-    fresh_articles = (articles.dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi")
-                      .where(longer_than(F.col("text"), MIN_CHARS)))
-    fresh = flatten_chunks(fresh_articles, ["doc_id", "title", "site"])
+    long_enough = longer_than(F.col("text"), MIN_CHARS)
+    # New chunks are numbered on narrow keys; each article then needs only the
+    # id of its first chunk, joined on the key its copies were merged by.
+    keys = chunk_keys(articles.join(wanted, "doc_id", "left_semi").where(long_enough))
+    ids, n_new = dense_ordinal(keys, ["doc_id", "chunk_no"], "_n")
     base = chunks.agg(F.max("chunk_id")).first()[0]
-    numbered, n_new = dense_ordinal(fresh, ["doc_id", "chunk_no"], "_n")
     start = (base + 1) if base is not None else 0
-    added = embed(numbered.withColumn("chunk_id", F.col("_n") + F.lit(start)), "text", encoder).select(
+    firsts = ids.where(F.col("chunk_no") == F.lit(0)).select("doc_id", (F.col("_n") + F.lit(start)).alias("_first"))
+    fresh_articles = articles.dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi").where(long_enough)
+    fresh = flatten_chunks(fresh_articles.join(firsts, "doc_id"), ["doc_id", "title", "site", "_first"])
+    numbered = fresh.withColumn("chunk_id", F.col("_first") + F.col("chunk_no")).drop("_first")
+    added = embed(numbered, "text", encoder).select(
         "chunk_id", "doc_id", "chunk_no", "title", "site", "text", F.col("tokens_len").cast("int").alias("tokens_len"),
         "embedding", F.lit(encoder.name).alias("model"))
     merged = kept.select(*store_io.STORE_COLUMNS).unionByName(added)
