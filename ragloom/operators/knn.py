@@ -182,7 +182,8 @@ def attach_columns(hits: DataFrame, table: DataFrame, bound: int, key: str = "ch
     with a map-side deduplication, so a key held by a large share of the
     table reaches the join as one row and never multiplies the hits.
     """
-    keys = hits.select(key).distinct()
+    # A semi-join needs no distinct keys, so the hit ids are not shuffled first.
+    keys = hits.select(key)
     one_each = table.join(F.broadcast(keys) if bound <= BROADCAST_ROW_LIMIT else keys, key, "left_semi")
     one_each = one_each.dropDuplicates([key])
     side = F.broadcast(hits) if bound <= BROADCAST_ROW_LIMIT else hits

@@ -112,7 +112,7 @@ def example_queries(spark: SparkSession, folder: str) -> DataFrame:
 def example_contexts(spark: SparkSession, folder: str, k: int = CONTEXT_K) -> DataFrame:
     """Examples with the retrieved context of their search (null when there is none)."""
     examples = example_queries(spark, folder)
-    wanted = examples.where(F.col("query_id").isNotNull()).select("query_id").distinct()
+    wanted = examples.where(F.col("query_id").isNotNull()).select("query_id")
     queries = query_vectors(spark, folder).join(wanted, "query_id", "left_semi")
     hits, bound = nearest(queries, spark, folder, k)
     ctx = contexts(with_chunk_columns(hits, bound, spark, folder, ["text"]))
