@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 # Largest number of rows a job may broadcast when it sizes a side itself.
@@ -88,8 +89,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     doubles the tasks: a scan with half a partition per core or more, as
     any large table has, is returned untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() > cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # A Spark Connect session exposes no partitions; the scan is left as read.
+        return df
+    if 2 * parts > cores:
         return df
     return df.repartition(cores)
 
