@@ -12,6 +12,7 @@ from ragloom.functions.prompts import augment_prompt, expand_query, render_promp
 from ragloom.functions.labels import truth_label
 from ragloom.operators import label_model
 from ragloom.operators.chunking import chunk_keys, flatten_chunks, longer_than
+from ragloom.operators.graph import crawled_titles
 from ragloom.operators.knn import attach_columns, knn_with_count
 from ragloom.operators.models import HashAttentionEncoder, KeywordGenerator, embed, generate
 from ragloom.operators.ordinals import dense_ordinal
@@ -129,9 +130,13 @@ def fine_tune_label_model(spark: SparkSession, folder: str, model_path: str | No
 
 
 def build_chunk_store(spark: SparkSession, folder: str, out_path: str | None = None,
-                      encoder: HashAttentionEncoder | None = None, tokenizer_path: str | None = None) -> DataFrame:
+                      encoder: HashAttentionEncoder | None = None, tokenizer_path: str | None = None,
+                      root_category: str | None = None) -> DataFrame:
     """Articles to a saved store: filter, chunk, number, embed, write; returns the store read back.
 
+    With ``root_category`` only articles whose title a crawl from that
+    category reaches are stored (a semi-join on the crawled titles).
+
     Chunks are counted with the native tokenizer, or with the subword
     vocabulary at ``tokenizer_path`` when given. Gap-free chunk ids are
     assigned to the narrow ``(doc_id, chunk_no)`` keys first, cut from the
@@ -145,6 +150,9 @@ def build_chunk_store(spark: SparkSession, folder: str, out_path: str | None = N
     """
     encoder = encoder or HashAttentionEncoder()
     articles = read_table(spark, folder, "article_dumps").select("doc_id", "title", "site", "text")
+    if root_category is not None:
+        titles = crawled_titles(read_table(spark, folder, "category_edges"), root_category)
+        articles = articles.join(titles, "title", "left_semi")
     long_enough = longer_than(F.col("text"), MIN_CHARS)
     if tokenizer_path:
         keys = chunk_keys_subword(articles.where(long_enough), tokenizer_path)
