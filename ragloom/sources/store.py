@@ -50,19 +50,24 @@ class StoreWrite:
 
 
 def write_embedding_store(store: DataFrame, path: str, model: str, width: int,
-                          quarantine_path: str | None = None, deduplicate: bool = True) -> StoreWrite:
+                          quarantine_path: str | None = None, deduplicate: bool = True,
+                          partition_by: list[str] | None = None) -> StoreWrite:
     """Write distinct chunks with a usable vector to ``path`` and record the embedder.
 
     Rows whose vector is null or of another width go to ``quarantine_path``
     with a reason instead. ``deduplicate=False`` skips merging copies when
-    the caller knows every ``chunk_id`` is unique.
+    the caller knows every ``chunk_id`` is unique. ``partition_by`` names
+    columns of ``store`` (such as a worker's shard) that get one sub-folder
+    per value; reading the store back merges them again.
     """
     spark = store.sparkSession
+    parts = list(partition_by or [])
     rows = distinct_chunks(store) if deduplicate else store
     tagged = rows.withColumn("reason", vector_problem(F.col("embedding"), width))
     counts = Observation("store_write")
-    good = tagged.where(F.col("reason").isNull()).select(*STORE_COLUMNS).observe(counts, F.count("*").alias("written"))
-    good.write.mode("overwrite").parquet(path)
+    good = (tagged.where(F.col("reason").isNull()).select(*STORE_COLUMNS, *parts)
+            .observe(counts, F.count("*").alias("written")))
+    good.write.mode("overwrite").partitionBy(*parts).parquet(path)
     meta = spark.createDataFrame([(model, width)], "model string, width int")
     meta.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/{_META}")
     quarantined = 0
