@@ -86,16 +86,27 @@ class HashAttentionEncoder:
         return out
 
 
+# Texts per encoder call.
+EMBED_BATCH = 64
+
+
 def embed(df: DataFrame, text_col: str, encoder: HashAttentionEncoder | None = None,
-          out_col: str = "embedding") -> DataFrame:
-    """Add one vector per row from ``encoder`` applied to ``text_col`` in Arrow batches."""
+          out_col: str = "embedding", batch_size: int = EMBED_BATCH) -> DataFrame:
+    """Add one vector per row from ``encoder`` applied to ``text_col`` in Arrow batches.
+
+    The encoder is called on at most ``batch_size`` texts at a time, so a
+    neural model's memory stays bounded whatever size Arrow batches have.
+    """
     encoder = encoder or HashAttentionEncoder()
     ship_package(df.sparkSession)
 
     @pandas_udf("array<float>")
     def encode(texts: pd.Series) -> pd.Series:
-        vectors = encoder.encode(texts.fillna("").tolist())
-        return pd.Series(list(vectors))
+        values = texts.fillna("").tolist()
+        vectors = []
+        for start in range(0, len(values), batch_size):
+            vectors.extend(encoder.encode(values[start:start + batch_size]))
+        return pd.Series(vectors, dtype=object)
 
     # Declared non-deterministic only so that Catalyst never copies the model
     # call into a pushed-down filter, which would run the model twice.
