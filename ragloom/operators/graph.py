@@ -62,11 +62,13 @@ def _reachable(prepared: DataFrame, root: str, revisit: bool = False, max_depth:
                max_pages: int | None = None) -> DataFrame:
     """Expanded categories level by level; with ``revisit`` every arrival is expanded again.
 
-    Re-expanding follows cycles, so it stops at ``max_depth`` or once the
-    levels so far list ``max_pages`` pages.
+    Re-expanding follows cycles, so it stops at ``max_depth``, or earlier
+    once the levels so far list ``max_pages`` pages. A page budget alone
+    cannot end a cycle of categories that lists no pages, so ``max_depth``
+    is required.
     """
-    if revisit and max_depth is None and max_pages is None:
-        raise ValueError("revisiting categories needs max_depth or max_pages to end on cycles")
+    if revisit and max_depth is None:
+        raise ValueError("revisiting categories needs max_depth to end on cycles")
     spark = prepared.sparkSession
     links = prepared.where(F.col("ns") == CATEGORY_NS).select("category", "pos", "member")
     page_counts = (prepared.where(F.col("ns") != CATEGORY_NS).groupBy("category").agg(F.count("*").alias("n"))

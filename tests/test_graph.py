@@ -89,3 +89,11 @@ def test_revisiting_crawl_keeps_last_pages(spark):
     assert [r.title for r in eight] == ["A", "B", "C", "A", "D", "E", "A", "B"]
     with pytest.raises(ValueError):
         graph.crawl(edges, "root", revisit=True)
+
+
+def test_revisit_needs_a_depth_limit(spark):
+    # A two-category cycle that lists no pages: only a depth limit ends it.
+    edges = spark.createDataFrame([("root", 0, "a", 14), ("a", 0, "root", 14)], EDGE_SCHEMA)
+    with pytest.raises(ValueError):
+        graph.crawl_budget(edges, 5, "root", keep="last", revisit=True)
+    assert graph.crawl_budget(edges, 5, "root", keep="last", revisit=True, max_depth=6).count() == 0
