@@ -150,14 +150,16 @@ def build_chunk_store(spark: SparkSession, folder: str, out_path: str | None = N
     """
     encoder = encoder or HashAttentionEncoder()
     articles = read_table(spark, folder, "article_dumps").select("doc_id", "title", "site", "text")
+    long_enough = longer_than(F.col("text"), MIN_CHARS)
+    as_read = spread_scan(articles.where(long_enough))
     if root_category is not None:
         titles = crawled_titles(read_table(spark, folder, "category_edges"), root_category)
         articles = articles.join(titles, "title", "left_semi")
-    long_enough = longer_than(F.col("text"), MIN_CHARS)
+        as_read = as_read.join(titles, "title", "left_semi")
     if tokenizer_path:
-        keys = chunk_keys_subword(articles.where(long_enough), tokenizer_path)
+        keys = chunk_keys_subword(as_read, tokenizer_path)
     else:
-        keys = chunk_keys(articles.where(long_enough))
+        keys = chunk_keys(as_read)
     ids, n_chunks = dense_ordinal(keys, ["doc_id", "chunk_no"], "chunk_id")
     firsts = ids.where(F.col("chunk_no") == F.lit(0)).select("doc_id", F.col("chunk_id").alias("_first_id"))
     after_filter = Observation("after_filter")
