@@ -53,3 +53,21 @@ def test_head_window_sees_only_the_head(spark):
     # The one-task window only sees rows up to the n-th id, cut at the scan.
     assert "LessThanOrEqual(doc_id," in plan
     assert head.count() == 50
+
+
+def test_spread_scan_spreads_only_scans_with_few_partitions(spark):
+    import tempfile
+
+    from ragloom.session import spread_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    root = tempfile.mkdtemp(prefix="ragloom-test-spread-")
+    spark.range(100).coalesce(1).write.parquet(f"{root}/one")
+    spark.range(100).repartition(4 * cores).write.parquet(f"{root}/many")
+    one, many = spark.read.parquet(f"{root}/one"), spark.read.parquet(f"{root}/many")
+    assert many.rdd.getNumPartitions() * 2 > cores
+    spread = spread_scan(one)
+    assert "RoundRobinPartitioning" in plan_text(spread)
+    assert spread.rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_text(spread_scan(many))
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
