@@ -101,7 +101,7 @@ def subword_spans(text: Column, tokenizer_path: str, threshold: int = CHUNK_THRE
     """Struct of chunk ``ends`` and ``tokens`` counted by the tokenizer at ``tokenizer_path``.
 
     ``special_tokens`` is added to every count, for the start and end
-    markers a model puts around each text; a null text gives null.
+    markers a model puts around each text; a null text gives null fields.
     """
     @pandas_udf(SPANS_TYPE)
     def spans(texts: pd.Series) -> pd.DataFrame:
