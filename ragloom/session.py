@@ -23,7 +23,7 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def build_session(app_name: str = "ragloom", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session configured for these jobs (AQE on, UTC, no UI)."""
+    """Return a session configured for these jobs (AQE on, UTC, no UI, checkpoints cleaned)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -34,6 +34,9 @@ def build_session(app_name: str = "ragloom", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpoints written by a job (crawl levels, numbering, embedded
+        # stores) are removed by Spark once nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
