@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.llm import exact_dedup, mixing
+from ragloom.llm import exact_dedup, mixing, token_store, word_table
 from ragloom.llm.frames import read_table
+from ragloom.llm.tokens import vocabulary_path
+from ragloom.session import scratch_path
+
+# The id that ends every stored document.
+END_ID = 2
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +23,19 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents replicated so that every source is equally frequent, in random order."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as compressed token ids, reads the file back and sums up each document."""
+    path = scratch_path(spark, "token-ids")
+    token_store.write_token_ids(read_table(spark, folder, "documents"), path, vocabulary_path(), END_ID)
+    return token_store.read_token_ids(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document, decodes it again and returns checksums of both."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    decoded = word_table.decode_ids(word_table.encode_texts(docs, vocabulary_path()), vocabulary_path())
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
