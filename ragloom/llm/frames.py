@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.session import table_path
+from ragloom.session import ship_package, table_path
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+# Most bytes of rows sent to a Python worker at once; texts can be long.
+BATCH_BYTES = 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package and receive batches bounded in bytes, not only in rows."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    given = spark.conf.get(setting, None)
+    if not (given and given.isdigit() and int(given) <= BATCH_BYTES):
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))

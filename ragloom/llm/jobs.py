@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.llm import exact_dedup, mixing, token_store, word_table
+from ragloom.llm import exact_dedup, mixing, simhash, token_store, word_table
 from ragloom.llm.frames import read_table
 from ragloom.llm.tokens import vocabulary_path
 from ragloom.session import scratch_path
@@ -39,3 +39,9 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     decoded = word_table.decode_ids(word_table.encode_texts(docs, vocabulary_path()), vocabulary_path())
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
