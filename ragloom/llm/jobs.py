@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.llm import exact_dedup, mixing, simhash, token_store, word_table
+from ragloom.llm import exact_dedup, mixing, quality_sampling, simhash, token_store, word_table
 from ragloom.llm.frames import read_table
 from ragloom.llm.tokens import vocabulary_path
 from ragloom.session import scratch_path
@@ -45,3 +45,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def sampled_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document and whether the sample of good-looking text keeps it."""
+    found = quality_sampling.resample(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                      read_table(spark, folder, "labels"))
+    return found.select("doc_id", "log_weight", "sample_key", "kept")
