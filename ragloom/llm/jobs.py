@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.llm import exact_dedup, mixing, quality_sampling, simhash, token_store, word_table
+from ragloom.llm import exact_dedup, mixing, quality_sampling, rule_cascade, simhash, token_store, word_table
 from ragloom.llm.frames import read_table
 from ragloom.llm.tokens import vocabulary_path
 from ragloom.session import scratch_path
@@ -52,3 +52,8 @@ def sampled_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality_sampling.resample(read_table(spark, folder, "documents").select("doc_id", "text"),
                                       read_table(spark, folder, "labels"))
     return found.select("doc_id", "log_weight", "sample_key", "kept")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document and whether all quality rules let it pass."""
+    return rule_cascade.judge(read_table(spark, folder, "documents"))
