@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.llm import exact_dedup, mixing, quality_sampling, rule_cascade, simhash, token_store, word_table
+from ragloom.llm import exact_dedup, mixing, page_language, quality_sampling, rule_cascade, simhash, token_store, word_table
 from ragloom.llm.frames import read_table
 from ragloom.llm.tokens import vocabulary_path
 from ragloom.session import scratch_path
@@ -36,9 +36,9 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document, decodes it again and returns checksums of both."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    decoded = word_table.decode_ids(word_table.encode_texts(docs, vocabulary_path()), vocabulary_path())
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return word_table.round_trip(docs, vocabulary_path()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +57,8 @@ def sampled_quality(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether all quality rules let it pass."""
     return rule_cascade.judge(read_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, with text models fitted on the labelled documents."""
+    return page_language.identify_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
