@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.llm import exact_dedup, mixing, page_language, quality_sampling, rule_cascade, simhash, token_store, word_table
+from ragloom.llm import exact_dedup, mixing, page_language, quality_sampling, rule_cascade, secret_scan, simhash, token_store, word_table
 from ragloom.llm.frames import read_table
 from ragloom.llm.tokens import vocabulary_path
 from ragloom.session import scratch_path
@@ -62,3 +62,13 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every web page, with text models fitted on the labelled documents."""
     return page_language.identify_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many of each known form, and where all of them are."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    kinds = F.col("known.kind")
+    counts = [F.size(F.filter(kinds, lambda kind: kind == F.lit(k))).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(secret_scan.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.written("known"), 256).alias("base_sha256"),
+                        secret_scan.written("spans").alias("spans"))
