@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.llm import exact_dedup, mixing, page_language, quality_sampling, rule_cascade, secret_scan, simhash, token_store, word_table
+from ragloom.llm import exact_dedup, mixing, page_language, quality_sampling, repeated_passages, rule_cascade, secret_scan, simhash, token_store, word_table
 from ragloom.llm.frames import read_table
 from ragloom.llm.tokens import vocabulary_path
 from ragloom.session import scratch_path
@@ -72,3 +72,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
               for k, name in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.written("known"), 256).alias("base_sha256"),
                         secret_scan.written("spans").alias("spans"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
