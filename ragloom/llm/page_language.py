@@ -128,8 +128,8 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, id_col: str = "pag
         joined = _joined(joined, _sums(read, key, n), key)
 
     def others(key: str, i: int) -> Column:
-        """Share of language ``i`` among the other pages of the group: a page is no evidence about itself."""
-        return F.greatest(F.col(f"{key}_sums")[i] - F.col("share")[i], F.lit(0.0))
+        """Pages of language ``i`` among the others of the group: a page is no evidence about itself, nor is a missing value."""
+        return F.when(F.col(key) != "", F.greatest(F.col(f"{key}_sums")[i] - F.col("share")[i], F.lit(0.0))).otherwise(0.0)
 
     def group_size(key: str) -> Column:
         return sum((others(key, i) for i in range(n)), F.lit(0.0))
@@ -139,7 +139,8 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, id_col: str = "pag
         wide = F.lit(sizes[i] / sum(sizes))
         domain = (others("domain", i) + PRIOR_PAGES * wide) / (group_size("domain") + PRIOR_PAGES)
         prior = (others("host", i) + PRIOR_PAGES * domain) / (group_size("host") + PRIOR_PAGES)
-        told = [F.log((others(key, i) + 0.5) / F.lit(sizes[i])) for key in ("declared", "suffix")]
+        # A value no other page has says the same about every language.
+        told = [F.log((others(key, i) + wide) / F.lit(sizes[i])) for key in ("declared", "suffix")]
         scores.append(F.struct((F.col("loglik")[i] + F.log(prior) + told[0] + told[1]).alias("score"), F.lit(lang).alias("lang")))
     judged = joined.withColumn("scores", F.array(*scores)).withColumn("best", F.array_max("scores"))
     spread = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s["score"] - F.col("best.score")))

@@ -57,16 +57,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row."""
+    """``doc_id``, ``fingerprint`` and a hash of the text (``text_hash``) of every row."""
     prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.int64())], names=["doc_id", "fingerprint"])
+            marks = [fingerprint(text.as_py(), shingle_words) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marks, pa.int64())],
+                                             names=["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    text = F.col(f"`{text_col}`")
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -162,14 +164,8 @@ def _links_by_middle(marks: DataFrame, radius: int) -> DataFrame:
     return (around.select(F.col("fingerprint").alias("a"), other.over(same).alias("b")).where("a <> b").distinct())
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
-                    radius: int = RADIUS, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` (smallest id reachable over links) of every row.
-
-    Null and empty texts have fingerprint zero and are linked like any other.
-    Null ids never name a component unless it has no other. Repeated rows are
-    all returned. An empty table gives an empty result; other columns are ignored.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int, group_limit: int) -> DataFrame:
+    """Fingerprints of all rows with ``root``, a fingerprint that names the group, and ``component_id``."""
     checkpoint_root(docs.sparkSession)
     rows = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     marks = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
@@ -177,19 +173,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = (marks.join(roots, marks["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
+                    radius: int = RADIUS, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id`` (smallest id reachable over links) of every row.
+
+    Null and empty texts have fingerprint zero and are linked like any other.
+    A group without any id has a null ``component_id``. Repeated rows are all
+    returned. An empty table gives an empty result; other columns are ignored.
+    """
+    return (_grouped(docs, id_col, text_col, shingle_words, radius, group_limit)
+            .select("doc_id", "fingerprint", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of near duplicates: that of the smallest id.
 
-    Of rows repeated with that id one stays. A group without any id keeps one row as well.
+    A null id comes last. Of rows repeated with the same id and text one stays.
     """
-    kept = (near_duplicates(docs, id_col, text_col, shingle_words, radius)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct())
-    rows = docs.select(whole_row(docs).alias("row"), F.col(f"`{id_col}`").alias("id"))
-    matched = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
-    first = Window.partitionBy("id").orderBy(F.xxhash64("row"))
-    return matched.withColumn("copy", F.row_number().over(first)).where("copy = 1").select("row.*")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    kept = (_grouped(docs, id_col, text_col, shingle_words, radius, GROUP_LIMIT).groupBy("root").agg(first)
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")))
+    rows = docs.select(whole_row(docs).alias("row"), F.col(f"`{id_col}`").alias("id"), F.xxhash64(F.col(f"`{text_col}`")).alias("hash"))
+    matched = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")), "left_semi")
+    repeats = Window.partitionBy("id", "hash").orderBy(F.xxhash64("row"))
+    return matched.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
