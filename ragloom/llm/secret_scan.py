@@ -44,8 +44,8 @@ ENCODINGS = {
 }
 # Lower ends of the length classes.
 LENGTHS = (20, 28, 40, 56, 80, 112, 160)
-SIMULATED_TEXTS = 2000
-FALSE_SHARE = 0.05
+SIMULATED_TEXTS = 4000
+FALSE_SHARE = 0.01
 
 
 def departure(symbols: np.ndarray, size: int) -> np.ndarray:
