@@ -25,8 +25,12 @@ CHUNK_THRESHOLD = 300
 _AFTER_STOP = r"(?<=\.)"
 
 
-def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD) -> Column:
-    """Struct of ``ends`` (exclusive end offsets, in code points) and ``tokens``."""
+def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD, with_texts: bool = False) -> Column:
+    """Struct of ``ends`` (exclusive end offsets, in code points) and ``tokens``.
+
+    ``with_texts`` adds the chunk ``texts``, put together from the sentence
+    pieces as they are read, so no chunk is searched for in the whole text.
+    """
     pieces = F.split(text, _AFTER_STOP, -1)
     marks = F.split(token_marks(text), _AFTER_STOP, -1)
     # Both arrays are arguments of zip_with, so each is computed once per text.
@@ -34,11 +38,19 @@ def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD) -> Column:
         F.length(p).alias("c"),
         F.length(m).alias("t"),
         F.endswith(p, F.lit(".")).alias("stop"),
+        *([p.alias("p")] if with_texts else []),
     ))
     special = F.lit(SPECIAL_TOKENS)
+
+    def texts(open_text, done):
+        return [open_text.alias("open"), done.alias("texts")] if with_texts else []
+
+    def extended(state, piece):
+        return F.concat(state["open"], piece["p"]) if with_texts else None
+
     empty = F.array().cast("array<int>")
     start = F.struct(F.lit(0).alias("acc"), F.lit(0).alias("pos"), F.lit(0).alias("start"),
-                     empty.alias("ends"), empty.alias("toks"))
+                     empty.alias("ends"), empty.alias("toks"), *texts(F.lit(""), F.array().cast("array<string>")))
 
     def step(state, piece):
         pos = state["pos"] + piece["c"]
@@ -48,9 +60,11 @@ def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD) -> Column:
             F.lit(0).alias("acc"), pos.alias("pos"), pos.alias("start"),
             F.array_append(state["ends"], pos).alias("ends"),
             F.array_append(state["toks"], acc + special).alias("toks"),
+            *(texts(F.lit(""), F.array_append(state["texts"], extended(state, piece))) if with_texts else []),
         )).otherwise(F.struct(
             acc.alias("acc"), pos.alias("pos"), state["start"].alias("start"),
             state["ends"].alias("ends"), state["toks"].alias("toks"),
+            *(texts(extended(state, piece), state["texts"]) if with_texts else []),
         ))
 
     def finish(state):
@@ -58,6 +72,8 @@ def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD) -> Column:
         return F.struct(
             F.when(rest, F.array_append(state["ends"], state["pos"])).otherwise(state["ends"]).alias("ends"),
             F.when(rest, F.array_append(state["toks"], state["acc"] + special)).otherwise(state["toks"]).alias("tokens"),
+            *([F.when(rest, F.array_append(state["texts"], state["open"])).otherwise(state["texts"]).alias("texts")]
+              if with_texts else []),
         )
 
     return F.aggregate(steps, start, step, finish)
@@ -78,25 +94,17 @@ def flatten_chunks(articles: DataFrame, keep: list[str], text_col: str = "text",
                    threshold: int = CHUNK_THRESHOLD, spans: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per chunk: ``keep`` columns, ``chunk_no``, chunk ``text`` and ``tokens_len``.
 
-    ``spans`` maps the text column to its chunk ``ends`` and ``tokens``;
-    by default the native fold of ``chunk_spans`` with ``threshold``.
+    ``spans`` maps the text column to its chunk ``texts`` and ``tokens``;
+    by default the native fold of ``chunk_spans`` with ``threshold``. Only the
+    chunks travel on, not the text they were cut from.
     """
-    cut = spans(F.col(text_col)) if spans is not None else chunk_spans(F.col(text_col), threshold)
+    cut = spans(F.col(text_col)) if spans is not None else chunk_spans(F.col(text_col), threshold, with_texts=True)
     staged = (articles.where(F.col(text_col).isNotNull())
-              .select(*keep, F.col(text_col).alias("_body"), cut.alias("_s")))
-    ends, toks = F.col("_s.ends"), F.col("_s.tokens")
-    bounds = F.transform(ends, lambda e, i: F.struct(
-        F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1)).alias("start"),
-        e.alias("end"),
-        F.get(toks, i).alias("tokens_len"),
-    ))
-    exploded = staged.select(*keep, "_body", F.posexplode(bounds).alias("chunk_no", "_b"))
-    return exploded.select(
-        *keep,
-        F.col("chunk_no").cast("int").alias("chunk_no"),
-        F.substring(F.col("_body"), F.col("_b.start") + 1, F.col("_b.end") - F.col("_b.start")).alias("text"),
-        F.col("_b.tokens_len").alias("tokens_len"),
-    )
+              .select(*keep, cut.alias("_s")))
+    chunks = F.arrays_zip(F.col("_s.texts").alias("text"), F.col("_s.tokens").alias("tokens_len"))
+    exploded = staged.select(*keep, F.posexplode(chunks).alias("chunk_no", "_c"))
+    return exploded.select(*keep, F.col("chunk_no").cast("int").alias("chunk_no"),
+                           F.col("_c.text").alias("text"), F.col("_c.tokens_len").alias("tokens_len"))
 
 
 def chunk_keys(articles: DataFrame, key: str = "doc_id", text_col: str = "text",

@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
 from ragloom.operators.ordinals import dense_ordinal
-from ragloom.session import BROADCAST_ROW_LIMIT, ship_package
+from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path, ship_package
 
-# Query vectors broadcast at once; 20,000 x 64 doubles is about 10 MB.
+# Query vectors broadcast at once, in rows and in bytes of doubles.
 QUERY_GROUP_ROWS = 20_000
+QUERY_GROUP_BYTES = 32 << 20
 _QUERY_BLOCK = 1024
 _ROW_BLOCK = 4096
 
@@ -57,12 +59,34 @@ def top_k_rows(qi: np.ndarray, ids: np.ndarray, dist: np.ndarray, k: int):
     return qi[keep], ids[keep], dist[keep]
 
 
+def _direct_candidates(queries: np.ndarray, at: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
+    """Top k of ``rows`` for the queries at positions ``at``, by the sum of squared differences; NaN comes last."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for start in range(0, len(at) if len(ids) else 0, _QUERY_BLOCK):
+        some = at[start:start + _QUERY_BLOCK]
+        dist = np.zeros((len(some), len(ids)))
+        with np.errstate(invalid="ignore", over="ignore"):
+            for j in range(rows.shape[1]):
+                dist += (queries[some, j][:, None] - rows[None, :, j]) ** 2
+        found.append(top_k_rows(np.repeat(some, len(ids)), np.tile(ids, len(some)), dist.ravel(), k))
+    return tuple(np.concatenate(columns) for columns in zip(*found))
+
+
 def block_candidates(queries: np.ndarray, qnorm: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
     """Exact top-k candidates of one block of store rows for every query.
 
     Returns (query index, id, exact distance) for all rows that can belong to
-    a query's top k within this block, ties included.
+    a query's top k within this block, ties included. Vectors that hold NaN or
+    infinity would spoil the matrix product; they are scored one by one.
     """
+    plain_q, plain_x = np.isfinite(qnorm), np.isfinite(rows).all(axis=1)
+    if not (plain_q.all() and plain_x.all()):
+        parts = [_direct_candidates(queries, np.flatnonzero(plain_q), rows[~plain_x], ids[~plain_x], k),
+                 _direct_candidates(queries, np.flatnonzero(~plain_q), rows, ids, k)]
+        if plain_q.any() and plain_x.any():
+            at, found, dist = block_candidates(queries[plain_q], qnorm[plain_q], rows[plain_x], ids[plain_x], k)
+            parts.append((np.flatnonzero(plain_q)[at], found, dist))
+        return tuple(np.concatenate(columns) for columns in zip(*parts))
     xnorm = np.einsum("ij,ij->i", rows, rows)
     kk = min(k, len(ids))
     out_q, out_i, out_d = [], [], []
@@ -102,7 +126,9 @@ def _scan_partition(batches, query_ids: np.ndarray, queries: np.ndarray, k: int,
         names=["query_id", "chunk_id", "distance"])
 
 
-def _group_hits(store: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int, width: int) -> DataFrame:
+def _group_hits(store: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int,
+                width: int) -> tuple[DataFrame, Broadcast]:
+    """Hits of one group of queries per store partition, and the broadcast they read."""
     spark = store.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast((query_ids, queries))
@@ -111,11 +137,7 @@ def _group_hits(store: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k:
         ids, vecs = shared.value
         yield from _scan_partition(batches, ids, vecs, k, width)
 
-    return store.mapInArrow(scan, HITS_SCHEMA)
-
-
-def _collect_group(group: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return _arrow_group(group.toArrow(), width)
+    return store.mapInArrow(scan, HITS_SCHEMA), shared
 
 
 def _arrow_group(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,6 +169,7 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
     checkpointed or written first.
     """
     spark = queries.sparkSession
+    group_rows = max(1, min(group_rows, QUERY_GROUP_BYTES // (8 * width)))
     q = (queries.where(valid_vector(F.col(vector), width))
          .select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding")))
     s = (store.where(valid_vector(F.col(vector), width))
@@ -156,22 +179,29 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
     if first.num_rows == 0:
         return spark.createDataFrame([], "query_id long, rank int, chunk_id long, distance double"), 0
     if first.num_rows <= group_rows:
-        n_queries = first.num_rows
-        batches = [_arrow_group(first, width)]
-    else:
-        numbered, n_queries = dense_ordinal(q, ["query_id"], "_q")
-        numbered = numbered.withColumn("_group", F.floor(F.col("_q") / F.lit(group_rows)))
-        batches = (_collect_group(numbered.where(F.col("_group") == g).select("query_id", "embedding"), width)
-                   for g in range((n_queries + group_rows - 1) // group_rows))
-    parts = None
-    for ids, vecs in batches:
-        hits = _group_hits(s, ids, vecs, k, width)
-        parts = hits if parts is None else parts.unionByName(hits)
+        hits, _ = _group_hits(s, *_arrow_group(first, width), k, width)
+        return _final_ranks(hits, k), first.num_rows
+    # Groups run one after the other. Each writes its hits and frees its broadcast, so neither
+    # the driver's memory nor the plan grows with the number of queries.
+    numbered, n_queries = dense_ordinal(q, ["query_id"], "_q")
+    root = scratch_path(spark, "knn")
+    numbered.write.parquet(f"{root}/queries")
+    stored = spark.read.parquet(f"{root}/queries")
+    for group, start in enumerate(range(0, n_queries, group_rows)):
+        some = stored.where(F.col("_q").between(start, start + group_rows - 1)).select("query_id", "embedding")
+        hits, shared = _group_hits(s, *_arrow_group(some.toArrow(), width), k, width)
+        _final_ranks(hits, k).write.parquet(f"{root}/hits/part={group}")
+        shared.destroy()
+    return spark.read.parquet(f"{root}/hits").select("query_id", "rank", "chunk_id", "distance"), n_queries
+
+
+def _final_ranks(hits: DataFrame, k: int) -> DataFrame:
+    """The k best of all partitions' hits, ranked."""
     order = Window.partitionBy("query_id").orderBy("distance", "chunk_id")
-    return (parts.withColumn("rank", F.dense_rank().over(order))
+    return (hits.withColumn("rank", F.dense_rank().over(order))
             .where(F.col("rank") <= F.lit(k))
             .dropDuplicates(["query_id", "chunk_id"])
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "distance")), n_queries
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "distance"))
 
 
 def attach_columns(hits: DataFrame, table: DataFrame, bound: int, key: str = "chunk_id") -> DataFrame:

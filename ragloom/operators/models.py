@@ -47,36 +47,38 @@ class HashAttentionEncoder:
     width: int = 64
     vocab: int = 1 << 15
     seed: int = 17
-    max_tokens: int = 512
+    # Most token positions read, markers included; None reads the whole text.
+    max_tokens: int | None = None
 
     @property
     def name(self) -> str:
-        return f"hashattn-{self.width}"
+        return f"hashattn-{self.width}" + (f"-{self.max_tokens}" if self.max_tokens else "")
 
-    def _tables(self):
-        key = (self.width, self.vocab, self.seed, self.max_tokens)
-        if key not in _TABLES:
+    def _tables(self, length: int):
+        positions = max(512, 1 << (length - 1).bit_length())
+        key = (self.width, self.vocab, self.seed)
+        if key not in _TABLES or len(_TABLES[key][1]) < positions:
             rng = np.random.default_rng(self.seed)
             table = rng.standard_normal((self.vocab, self.width)).astype(np.float32) / math.sqrt(self.width)
-            pos = np.arange(self.max_tokens)[:, None] / np.power(10000.0, np.arange(self.width)[None, :] / self.width)
+            pos = np.arange(positions)[:, None] / np.power(10000.0, np.arange(self.width)[None, :] / self.width)
             position = (0.1 * np.where(np.arange(self.width) % 2 == 0, np.sin(pos), np.cos(pos))).astype(np.float32)
             mix = rng.standard_normal((self.width, self.width)).astype(np.float32) / math.sqrt(self.width)
             _TABLES[key] = (table, position, mix)
         return _TABLES[key]
 
     def token_ids(self, text: str) -> np.ndarray:
-        """Start id 1, hashed ids of the first ``max_tokens - 2`` tokens, end id 2."""
+        """Start id 1, the hashed id of each token read, end id 2."""
         import xxhash
 
         body = [3 + xxhash.xxh64_intdigest(t.encode("utf-8")) % (self.vocab - 3)
-                for t in _tokens(text)[: self.max_tokens - 2]]
+                for t in _tokens(text)[: self.max_tokens - 2 if self.max_tokens else None]]
         return np.array([1, *body, 2], dtype=np.int64)
 
     def encode(self, texts: list[str]) -> np.ndarray:
-        table, position, mix = self._tables()
         out = np.zeros((len(texts), self.width), dtype=np.float32)
         for row, text in enumerate(texts):
             ids = self.token_ids(text or "")
+            table, position, mix = self._tables(len(ids))
             states = table[ids] + position[: len(ids)]
             scores = states @ states[0] / math.sqrt(self.width)
             weights = np.exp(scores - scores.max())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ragloom.functions.labels import clean_class, label_name, parse_label as parse_expr
+from ragloom.functions.labels import SCORED_LABELS, clean_class, label_name, parse_label as parse_expr
 from ragloom.functions.prompts import expand_query as expand_expr
 from ragloom.functions.prompts import render_prompt as render_expr
 from ragloom.functions.prompts import training_text
@@ -14,10 +14,13 @@ from ragloom.operators import metrics
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.operators.split import stratified_split as split_rows
 from ragloom.plans.store import PAD_ID, encode_tokens
+from ragloom.session import checkpoint_root
 from ragloom.sources.tables import read_table
 
 PROMPT_BATCH = 8
 MAX_PROMPT_TOKENS = 8192
+# What a run's name ends in when its prompts had retrieved context.
+CONTEXT_RUN = "-ctx"
 
 
 def examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +73,15 @@ def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair counts (run, truth, prediction) over all completions, materialised once."""
+    """Pair counts (run, truth, prediction) over all completions, counted anew on every call."""
     labelled = metrics.labelled_completions(completions(spark, folder), examples(spark, folder))
-    return metrics.pair_counts(labelled).persist()
+    return materialised(metrics.pair_counts(labelled))
+
+
+def materialised(pairs: DataFrame) -> DataFrame:
+    """The pair counts written to the checkpoint folder; a cache could outlive a change of the tables."""
+    checkpoint_root(pairs.sparkSession)
+    return pairs.checkpoint()
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,38 +117,50 @@ def evaluate_test_split(spark: SparkSession, folder: str) -> DataFrame:
     test = (split_rows(ex.select("example_id", "int_label"), "int_label", "example_id")
             .where(F.col("split") == F.lit("test")).select("example_id"))
     rows = completions(spark, folder).join(test, "example_id", "left_semi")
-    pairs = metrics.pair_counts(metrics.labelled_completions(rows, ex)).persist()
+    pairs = materialised(metrics.pair_counts(metrics.labelled_completions(rows, ex)))
     return metrics.evaluation(pairs)
 
 
 def run_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """For each pair of runs: shared examples, how many got the same label, and the rate.
 
-    Labels are pivoted to one row per example with a column per run, so
-    pairs are compared by sums over that row instead of a self-join.
+    An example's labels are gathered, one per run, and paired there; the pairs
+    are then summed over all examples. Run ids are data, whatever they hold.
     """
     rows = completions(spark, folder).select(
         "run_id", "example_id", "completion_id",
         parse_expr(F.col("completion"), F.col("max_new_tokens")).alias("label"))
     # Copies share completion_id and label, so the minimum by completion_id needs no deduplication.
     first = rows.groupBy("run_id", "example_id").agg(F.min_by("label", "completion_id").alias("label"))
-    runs = sorted(r[0] for r in first.select("run_id").distinct().collect())
-    if len(runs) < 2:
-        return spark.createDataFrame([], "run_a string, run_b string, n_shared long, agree long, rate double")
-    wide = first.groupBy("example_id").pivot("run_id", runs).agg(F.first("label"))
-    sums, pairs = [], []
-    for i, a in enumerate(runs):
-        for b in runs[i + 1:]:
-            j = len(pairs)
-            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-            sums += [F.count_if(both).alias(f"n{j}"), F.count_if(both & (F.col(f"`{a}`") == F.col(f"`{b}`"))).alias(f"a{j}")]
-            pairs.append((a, b))
-    totals = wide.agg(*sums)
-    stacked = F.array(*[F.struct(F.lit(a).alias("run_a"), F.lit(b).alias("run_b"),
-                                 F.col(f"n{j}").cast("long").alias("n_shared"), F.col(f"a{j}").cast("long").alias("agree"))
-                        for j, (a, b) in enumerate(pairs)])
-    out = totals.select(F.explode(stacked).alias("p")).select("p.*")
-    return out.where(F.col("n_shared") > 0).withColumn("rate", F.col("agree") / F.col("n_shared"))
+    runs = first.groupBy("example_id").agg(F.sort_array(F.collect_list(F.struct("run_id", "label"))).alias("runs"))
+    one = runs.select("runs", F.posexplode("runs").alias("i", "a"))
+    pairs = one.select("a", F.explode(F.slice("runs", F.col("i") + 2, F.size("runs"))).alias("b"))
+    return (pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"))
+            .agg(F.count("*").alias("n_shared"), F.count_if(F.col("a.label") == F.col("b.label")).alias("agree"))
+            .withColumn("rate", F.col("agree") / F.col("n_shared")))
+
+
+def context_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: answers that retrieved context corrects, spoils or leaves as they were.
+
+    A run's answers with context are those of the run named like it with
+    ``-ctx`` at the end.
+    """
+    labelled = completions(spark, folder).select(
+        "run_id", "example_id", "completion_id",
+        parse_expr(F.col("completion"), F.col("max_new_tokens")).alias("label"))
+    first = labelled.groupBy("run_id", "example_id").agg(F.min_by("label", "completion_id").alias("label"))
+    truth = (examples(spark, folder).select("example_id", clean_class(F.col("class")).alias("truth"))
+             .where(F.col("truth").isin(*SCORED_LABELS)))
+    right = first.join(truth, "example_id").select("run_id", "example_id", (F.col("label") == F.col("truth")).alias("right"))
+    with_context = right.select(F.col("run_id").alias("context_run"), "example_id", F.col("right").alias("context_right"))
+    shared = right.join(with_context, (right["example_id"] == with_context["example_id"])
+                        & (F.concat("run_id", F.lit(CONTEXT_RUN)) == F.col("context_run")))
+    plain, context = F.col("right"), F.col("context_right")
+    return shared.groupBy("run_id").agg(
+        F.count("*").alias("n"), F.count_if(plain & context).alias("both_right"),
+        F.count_if(~plain & context).alias("corrected"), F.count_if(plain & ~context).alias("spoiled"),
+        F.count_if(~plain & ~context).alias("both_wrong"))
 
 
 def encode_prompt_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,7 @@ def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
     stats = per_article.agg(
         F.count("*").alias("articles"),
         F.count_if(F.col("keep")).alias("filtered"),
-        F.sum(F.size("tokens")).alias("chunks"),
+        F.sum(F.when(F.col("tokens").isNotNull(), F.size("tokens"))).alias("chunks"),
         F.sum(F.aggregate("tokens", F.lit(0).cast("long"), lambda a, t: a + t)).alias("tokens"))
     stage = F.array(
         F.struct(F.lit("articles").alias("stage"), F.col("articles").cast("long").alias("n_rows"),
