@@ -14,7 +14,7 @@ import struct
 # The word-level BPE vocabulary used by default, in the folder TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
 # Most words a Python worker remembers, and the longest word worth remembering.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 48
 
 # Letters whose lower case and byte pieces need no context, then marks that form one piece.
@@ -83,9 +83,6 @@ class WordEncoder(dict):
         """Ids of the whole text; a null text has none."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
-    def pieces(self) -> list[str]:
-        """The written form of every id."""
-        return [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
 
 
 def local_file(path: str) -> str:
@@ -102,3 +99,11 @@ def worker_encoder(path: str, known: dict[str, bytes] | None = None) -> WordEnco
         encoder = WordEncoder(local_file(path), known)
         _ENCODERS[path] = known, encoder
     return encoder
+
+
+def written_pieces(path: str) -> list[str]:
+    """The written form of every id of the vocabulary at ``path``, special ones included."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    return [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
