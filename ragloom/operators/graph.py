@@ -62,8 +62,8 @@ def _reachable(prepared: DataFrame, root: str, revisit: bool = False, max_depth:
                max_pages: int | None = None) -> DataFrame:
     """Expanded categories level by level; with ``revisit`` every arrival is expanded again.
 
-    Re-expanding follows cycles, so it stops at ``max_depth``, or earlier
-    once the levels so far list ``max_pages`` pages. A page budget alone
+    Either way the levels end once those so far list ``max_pages`` pages.
+    Re-expanding follows cycles, so it also stops at ``max_depth``. A page budget alone
     cannot end a cycle of categories that lists no pages, so ``max_depth``
     is required.
     """
@@ -72,7 +72,7 @@ def _reachable(prepared: DataFrame, root: str, revisit: bool = False, max_depth:
     spark = prepared.sparkSession
     links = prepared.where(F.col("ns") == CATEGORY_NS).select("category", "pos", "member")
     page_counts = (prepared.where(F.col("ns") != CATEGORY_NS).groupBy("category").agg(F.count("*").alias("n"))
-                   if revisit and max_pages is not None else None)
+                   if max_pages is not None else None)
     pages_so_far = 0
     frontier = spark.createDataFrame([(root, 0, [])], "category string, depth int, path array<int>")
     levels = [frontier]
@@ -179,6 +179,20 @@ def crawl_budget(edges: DataFrame, max_pages: int, root: str = ROOT_CATEGORY, ke
     return kept.select("ord", "title", F.col("depth").cast("int").alias("depth"))
 
 
+def crawl_last(edges: DataFrame, max_pages: int, max_depth: int, root: str = ROOT_CATEGORY) -> DataFrame:
+    """The last ``max_pages`` occurrences of a crawl that expands a category each time it is reached.
+
+    The crawl ends with the category whose pages reach the budget, or with
+    categories of ``max_depth``. ``ord`` counts from the first occurrence
+    found, also when that one is no longer among the last.
+    """
+    numbered = _numbered_occurrences(edges, root, True, max_depth, max_pages)
+    end = (numbered.groupBy("depth", "path").agg((F.max("ord") + 1).alias("end"))
+           .where(F.col("end") >= F.lit(max_pages)).agg(F.min("end")).first()[0])
+    kept = numbered if end is None else numbered.where(F.col("ord").between(end - max_pages, end - 1))
+    return kept.select("ord", "title", "category", F.col("depth").cast("int").alias("depth"))
+
+
 def first_occurrences(occurrences: DataFrame) -> DataFrame:
     """Keep each title's first occurrence (smallest ``ord``); titles compare exactly."""
     return occurrences.groupBy("title").agg(F.min("ord").alias("ord"))

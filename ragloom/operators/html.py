@@ -10,6 +10,7 @@ dropped and character references are decoded.
 from __future__ import annotations
 
 import html
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from ragloom.session import ship_package
 
 # Elements removed together with everything inside them.
-DROPPED_ELEMENTS = ["script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "iframe"]
+DROPPED_ELEMENTS = ["script", "style", "noscript", "template", "nav", "footer", "aside", "form", "iframe"]
 # Elements whose start and end begin a new line (unclosed ones included).
 BLOCK_ELEMENTS = ["p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "tr", "table", "section",
                   "article", "blockquote", "pre", "dd", "dt", "figcaption"]
@@ -46,11 +47,13 @@ def page_body(page_html: Column) -> Column:
 
 def page_text(page_html: Column) -> Column:
     """Plain text with headings and paragraphs as lines; references still encoded."""
-    text = page_body(page_html)
+    # The header of an article holds its heading; the header of a page does not belong to the text.
+    has_article = F.regexp_like(page_html, F.lit(r"(?is)<article\b[^>]*>.*</article>"))
+    text = F.when(has_article, page_body(page_html)).otherwise(
+        _strip(page_body(page_html), r"(?is)<header\b[^>]*>.*?</header\s*>"))
     text = _strip(text, r"(?s)<!--.*?-->")
     for tag in DROPPED_ELEMENTS:
         text = _strip(text, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>")
-    text = _strip(text, r"""(?is)<(\w+)\b[^>]*\bclass\s*=\s*["'][^"']*\bad\b[^"']*["'][^>]*>.*?</\1\s*>""")
     blocks = "|".join(BLOCK_ELEMENTS)
     text = _strip(text, rf"(?i)</?(?:{blocks})\b[^>]*>|<br\s*/?>", "\n")
     text = _strip(text, r"<[^>]*>")
@@ -60,6 +63,33 @@ def page_text(page_html: Column) -> Column:
     return F.trim(_strip(text, r"^\n+|\n+$"))
 
 
+# An element with the class ``ad``; class names that only contain the letters, such as ``ad-free``, don't count.
+_AD = re.compile(r"""<(\w+)\b[^>]*\bclass\s*=\s*(?:"(?:[^"]*\s)?ad(?:\s[^"]*)?"|'(?:[^']*\s)?ad(?:\s[^']*)?'|ad(?=[\s>]))[^>]*>""", re.IGNORECASE)
+
+
+def without_ads(page: str | None) -> str | None:
+    """``page`` without its advertisement elements, whatever is nested in them."""
+    if page is None:
+        return None
+    kept, done = [], 0
+    for start in _AD.finditer(page):
+        if start.start() < done:
+            continue
+        kept.append(page[done:start.start()])
+        depth, done = 1, start.end()
+        for tag in re.compile(rf"<(/?){start[1]}\b[^>]*>", re.IGNORECASE).finditer(page, start.end()):
+            depth += -1 if tag[1] else 1
+            if not depth:
+                done = tag.end()
+                break
+    return "".join([*kept, page[done:]])
+
+
+def drop_ads(page_html: Column) -> Column:
+    """Remove advertisement elements in Arrow batches."""
+    return pandas_udf(lambda pages: pages.map(without_ads), "string")(page_html)
+
+
 def _unescape(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else html.unescape(t))
 
@@ -72,6 +102,7 @@ def decode_references(text: Column) -> Column:
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``page_id, url, title, text``."""
     ship_package(pages.sparkSession)
-    staged = pages.select(id_col, url_col, page_title(F.col(html_col)).alias("_t"), page_text(F.col(html_col)).alias("_x"))
+    clean = pages.select(id_col, url_col, page_title(F.col(html_col)).alias("_t"), drop_ads(F.col(html_col)).alias("_h"))
+    staged = clean.select(id_col, url_col, "_t", page_text(F.col("_h")).alias("_x"))
     return staged.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                          decode_references(F.col("_t")).alias("title"), decode_references(F.col("_x")).alias("text"))

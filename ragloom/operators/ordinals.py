@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ragloom.session import checkpoint_root
+from ragloom.session import BROADCAST_ROW_LIMIT, checkpoint_root
 
 _PART = "_ord_part"
 _LOCAL = "_ord_local"
@@ -63,7 +63,11 @@ def rank_within_groups(df: DataFrame, group_by: list[str], order_by: list[str |
     be a unique key.
     """
     numbered, _ = dense_ordinal(df, [*group_by, *order_by], "_global_ord", partitions)
-    starts = numbered.groupBy(*group_by).agg(F.min("_global_ord").alias("_group_start"))
-    return (numbered.join(starts, group_by)
+    starts = numbered.groupBy(*group_by).agg(F.min("_global_ord").alias("_group_start")).withColumnsRenamed(
+        {column: f"_group_{column}" for column in group_by})
+    # One row per group: a broadcast keeps the rows of a large group spread over all tasks.
+    side = F.broadcast(starts) if starts.count() <= BROADCAST_ROW_LIMIT else starts
+    same = [F.col(column).eqNullSafe(F.col(f"_group_{column}")) for column in group_by]
+    return (numbered.join(side, same)
             .withColumn(name, F.col("_global_ord") - F.col("_group_start"))
-            .drop("_global_ord", "_group_start"))
+            .drop("_global_ord", "_group_start", *[f"_group_{column}" for column in group_by]))

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 # Page occurrences a crawl may collect before it stops.
 DEFAULT_MAX_PAGES = 500_000
 N_SHARDS = 4
+# Depth at which a crawl that revisits categories stops following cycles.
+REVISIT_DEPTH = 20
 
 
 def edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +40,12 @@ def crawl_budget(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_
     return graph.crawl_budget(edges(spark, folder), max_pages)
 
 
+def crawl_revisit(spark: SparkSession, folder: str, max_pages: int = DEFAULT_MAX_PAGES,
+                  max_depth: int = REVISIT_DEPTH) -> DataFrame:
+    """The last occurrences of a crawl that expands categories every time it reaches them."""
+    return graph.crawl_last(edges(spark, folder), max_pages, max_depth)
+
+
 def count_distinct_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Page occurrences reached from the root and the distinct titles among them."""
     return graph.reachable_page_counts(edges(spark, folder))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ragloom.operators.chunking import chunk_keys, flatten_chunks, longer_than
 from ragloom.operators.models import HashAttentionEncoder, embed
 from ragloom.operators.ordinals import dense_ordinal
-from ragloom.session import scratch_path
+from ragloom.session import checkpoint_root, scratch_path
 from ragloom.sources import store as store_io
 from ragloom.sources.store import distinct_chunks
 from ragloom.sources.tables import read_table
@@ -56,11 +56,14 @@ def refresh_plan(articles: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def apply_refresh(articles: DataFrame, chunks: DataFrame, plan: DataFrame, path: str,
                   encoder: HashAttentionEncoder | None = None) -> DataFrame:
-    """Write the refreshed store to ``path`` and return it read back."""
+    """Write the refreshed store to ``path`` and return it read back.
+
+    All chunks, kept ones too, get vectors of ``encoder``, which is recorded
+    with the store: a search compares its vector with every chunk.
+    """
     encoder = encoder or HashAttentionEncoder()
-    cur = plan.select("title", "current_doc_id")
-    kept = (distinct_chunks(chunks).join(cur, "title", "left")
-            .where(F.col("doc_id").eqNullSafe(F.col("current_doc_id"))).drop("current_doc_id"))
+    unchanged = plan.where(F.col("action") == "keep").select("title")
+    kept = distinct_chunks(chunks).join(unchanged, "title", "left_semi")
     wanted = plan.where(F.col("action").isin("insert", "replace")).select(F.col("current_doc_id").alias("doc_id"))
     long_enough = longer_than(F.col("text"), MIN_CHARS)
     # New chunks are numbered on narrow keys; each article then needs only the
@@ -73,19 +76,19 @@ def apply_refresh(articles: DataFrame, chunks: DataFrame, plan: DataFrame, path:
     fresh_articles = articles.dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi").where(long_enough)
     fresh = flatten_chunks(fresh_articles.join(firsts, "doc_id"), ["doc_id", "title", "site", "_first"])
     numbered = fresh.withColumn("chunk_id", F.col("_first") + F.col("chunk_no")).drop("_first")
-    added = embed(numbered, "text", encoder).select(
-        "chunk_id", "doc_id", "chunk_no", "title", "site", "text", F.col("tokens_len").cast("int").alias("tokens_len"),
-        "embedding", F.lit(encoder.name).alias("model"))
-    merged = kept.select(*store_io.STORE_COLUMNS).unionByName(added)
-    merged.write.mode("overwrite").parquet(path)
-    log.info("store refresh: %d new chunks written to %s", n_new, path)
-    return store_io.read_store(merged.sparkSession, path)
+    texts = ["chunk_id", "doc_id", "chunk_no", "title", "site", "text", F.col("tokens_len").cast("int").alias("tokens_len")]
+    merged = embed(kept.select(*texts).unionByName(numbered.select(*texts)), "text", encoder)
+    written = store_io.write_embedding_store(merged.withColumn("model", F.lit(encoder.name)), path, encoder.name,
+                                             encoder.width, deduplicate=False)
+    log.info("store refresh: %d chunks written to %s, %d of them new", written.written, path, n_new)
+    return written.rows
 
 
 def refresh_store_upsert(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Plan a store refresh from the latest fetches, apply it to a new store folder, return the plan."""
     articles = read_table(spark, folder, "article_dumps")
     chunks = read_table(spark, folder, "chunk_store")
-    plan = refresh_plan(articles, chunks).persist()
+    checkpoint_root(spark)
+    plan = refresh_plan(articles, chunks).checkpoint()
     apply_refresh(articles, chunks, plan, out_path or scratch_path(spark, "refreshed-store"))
     return plan

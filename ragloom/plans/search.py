@@ -133,6 +133,23 @@ def rag_prompt_context(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("example_id", "context", out.alias("prompt_out"))
 
 
+def item_hits(items: DataFrame, spark: SparkSession, folder: str, k: int = CONTEXT_K) -> tuple[DataFrame, int]:
+    """The chunks nearest the search vector of each item (``example_id`` as ``query_id``), and their bound."""
+    return nearest(items.select(F.col("example_id").alias("query_id"), "embedding"), spark, folder, k)
+
+
+def retrieval_title_match(spark: SparkSession, folder: str) -> DataFrame:
+    """How many examples find a chunk of the article about their item among the four nearest."""
+    items = read_table(spark, folder, "item_articles").where(F.col("title").isNotNull())
+    hits, bound = item_hits(items, spark, folder)
+    titles = with_chunk_columns(hits, bound, spark, folder, ["title"]).select(
+        F.col("query_id").alias("example_id"), "title")
+    matched = items.select("example_id", "title").join(titles, ["example_id", "title"], "left_semi").count()
+    return items.agg(F.count("*").alias("scored")).select(
+        "scored", F.lit(matched).cast("long").alias("matched"),
+        F.when(F.col("scored") > 0, F.lit(float(matched)) / F.col("scored")).alias("match_share"))
+
+
 def query_text_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Logged searches grouped by normalised text, with the first arrival of each."""
     rows = read_table(spark, folder, "search_queries").select("query_id", "text", "asked_at")

@@ -74,6 +74,12 @@ PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+ITEM_ARTICLES = T.StructType([
+    T.StructField("example_id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("embedding", VECTOR),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "category_edges": CATEGORY_EDGES,
     "article_dumps": ARTICLE_DUMPS,
@@ -82,6 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ingredient_examples": INGREDIENT_EXAMPLES,
     "completions": COMPLETIONS,
     "pages": PAGES,
+    "item_articles": ITEM_ARTICLES,
 }
 
 

@@ -10,17 +10,16 @@ return the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.functions.labels import parse_label, truth_label
 from ragloom.functions.vectors import valid_vector
 from ragloom.operators.knn import attach_columns, knn_with_count
-from ragloom.session import scratch_path
+from ragloom.session import scratch_path, table_path
 from ragloom.sources.store import STORE_MODEL, STORE_WIDTH, searchable
 from ragloom.sources.tables import ARTICLE_DUMPS, COMPLETIONS, SEARCH_QUERIES, read_table
-from ragloom.streaming.changelog import appended, current, file_stream, run_available, upsert_sink, write_batch
+from ragloom.streaming.changelog import appended, create_log, current, file_stream, run_available, upsert_sink, write_batch
 
 SEARCH_K = 10
 
@@ -46,7 +45,7 @@ def _start(frame: DataFrame, sink, checkpoint: str, mode: str, once: bool) -> St
 
 
 def start_article_ingest(spark: SparkSession, source: str, sink_path: str, checkpoint: str,
-                         file_glob: str | None = None, once: bool = True,
+                         once: bool = True,
                          dedup_horizon: str | None = None) -> StreamingQuery:
     """Keep, per title, the latest fetch and the number of distinct fetches.
 
@@ -54,42 +53,42 @@ def start_article_ingest(spark: SparkSession, source: str, sink_path: str, check
     latest fetch is the largest (fetched_at, doc_id), so a late row never
     replaces a newer one.
     """
-    rows = file_stream(spark, source, ARTICLE_DUMPS, file_glob).select(
+    rows = file_stream(spark, source, ARTICLE_DUMPS).select(
         "doc_id", "title", "fetched_at",
         (F.col("text").isNotNull() & (F.col("text") != F.lit(""))).alias("has_text"))
     per_title = (distinct_keys(rows, ["doc_id"], "fetched_at", dedup_horizon).groupBy("title")
                  .agg(F.max(F.struct("fetched_at", "doc_id", "has_text")).alias("latest"),
                       F.count("*").alias("n_fetches"))
                  .select("title", "latest.doc_id", "latest.fetched_at", "n_fetches", "latest.has_text"))
-    return _start(per_title, upsert_sink(sink_path), checkpoint, "update", once)
+    return _start(per_title, upsert_sink(sink_path, ["title"]), checkpoint, "update", once)
 
 
 def start_hourly_searches(spark: SparkSession, source: str, sink_path: str, checkpoint: str,
-                          file_glob: str | None = None, once: bool = True) -> StreamingQuery:
+                          once: bool = True) -> StreamingQuery:
     """Count searches per UTC hour of request time; late requests update their hour."""
-    rows = file_stream(spark, source, SEARCH_QUERIES, file_glob)
+    rows = file_stream(spark, source, SEARCH_QUERIES)
     hourly = (rows.groupBy(F.window("asked_at", "1 hour").alias("w"))
               .agg(F.count("*").alias("n"), F.count("embedding").alias("with_vector"))
               .select(F.col("w.start").alias("hour_start"), "n", "with_vector"))
-    return _start(hourly, upsert_sink(sink_path), checkpoint, "update", once)
+    return _start(hourly, upsert_sink(sink_path, ["hour_start"]), checkpoint, "update", once)
 
 
 def start_label_scoring(spark: SparkSession, source: str, examples: DataFrame, sink_path: str,
-                        checkpoint: str, file_glob: str | None = None, once: bool = True,
+                        checkpoint: str, once: bool = True,
                         dedup_horizon: str | None = None) -> StreamingQuery:
     """Label arriving completions and keep per-run (truth, prediction) counts current."""
     truth = examples.select("example_id", truth_label(F.col("class")).alias("truth"))
-    rows = distinct_keys(file_stream(spark, source, COMPLETIONS, file_glob), ["completion_id"], "generated_at",
+    rows = distinct_keys(file_stream(spark, source, COMPLETIONS), ["completion_id"], "generated_at",
                          dedup_horizon)
     scored = (rows.join(truth, "example_id", "left")
               .select("run_id", F.coalesce("truth", F.lit("unknown")).alias("truth"),
                       parse_label(F.col("completion"), F.col("max_new_tokens")).alias("prediction"))
               .groupBy("run_id", "truth", "prediction").agg(F.count("*").alias("n")))
-    return _start(scored, upsert_sink(sink_path), checkpoint, "update", once)
+    return _start(scored, upsert_sink(sink_path, ["run_id", "truth", "prediction"]), checkpoint, "update", once)
 
 
 def start_search_hits(spark: SparkSession, source: str, store: DataFrame, sink_path: str, checkpoint: str,
-                      file_glob: str | None = None, once: bool = True, k: int = SEARCH_K,
+                      once: bool = True, k: int = SEARCH_K,
                       dedup_horizon: str | None = None) -> StreamingQuery:
     """Answer arriving searches with their k nearest store chunks, appended to a hit table.
 
@@ -99,7 +98,7 @@ def start_search_hits(spark: SparkSession, source: str, store: DataFrame, sink_p
     vectors = searchable(store.select("chunk_id", "model", "embedding"), STORE_MODEL, STORE_WIDTH).select(
         "chunk_id", "embedding")
     titles = store.select("chunk_id", "title")
-    arriving = (file_stream(spark, source, SEARCH_QUERIES, file_glob)
+    arriving = (file_stream(spark, source, SEARCH_QUERIES)
                 .where(valid_vector(F.col("embedding"), STORE_WIDTH))
                 .select("query_id", "embedding", "asked_at"))
     rows = distinct_keys(arriving, ["query_id"], "asked_at", dedup_horizon).select("query_id", "embedding")
@@ -118,12 +117,12 @@ def _run(spark: SparkSession, folder: str, table: str, empty: str, starter, keys
          *args) -> DataFrame:
     root = scratch_path(spark, f"stream-{table}")
     sink, checkpoint = f"{root}/table", f"{root}/checkpoint"
-    run_available(starter(spark, folder, *args, sink, checkpoint, f"{table}.parquet"))
-    try:
-        return current(spark, sink, keys) if keys else appended(spark, sink)
-    except AnalysisException:
-        # No micro-batch produced a row, so the table was never written.
-        return spark.createDataFrame([], empty)
+    # The log exists before the stream, so a stream without rows reads back as an empty table.
+    schema = create_log(spark, sink, empty)
+    # Written as a pattern, the path may be one file or a folder of part files.
+    source = table_path(folder, table).removesuffix(".parquet") + "[.]parquet"
+    run_available(starter(spark, source, *args, sink, checkpoint))
+    return current(spark, sink, keys, schema) if keys else appended(spark, sink, schema)
 
 
 def streaming_article_ingest(spark: SparkSession, folder: str) -> DataFrame:
