@@ -7,17 +7,21 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.functions.labels import parse_label
-from ragloom.functions.prompts import augment_prompt, expand_query, render_prompt
+from ragloom.functions.labels import label_name, parse_label
+from ragloom.functions.prompts import CONTEXT_SEPARATOR, augment_prompt, expand_query, render_prompt
 from ragloom.functions.labels import truth_label
 from ragloom.operators import label_model
 from ragloom.operators.chunking import chunk_keys, flatten_chunks, longer_than
 from ragloom.operators.graph import crawled_titles
-from ragloom.operators.knn import attach_columns, knn_with_count
 from ragloom.operators.models import HashAttentionEncoder, KeywordGenerator, embed, generate
+from ragloom.operators import metrics
 from ragloom.operators.ordinals import dense_ordinal
+from ragloom.operators.split import stratified_split
 from ragloom.operators.subword import chunk_keys_subword, flatten_chunks_subword
-from ragloom.plans.search import contexts
+from ragloom.operators.word_model import learn_words, load_generator
+from ragloom.plans.saved_search import open_store, save_store
+from ragloom.plans.search import contexts, item_hits, with_chunk_columns
+from ragloom.plans.store import MAX_POSITIONS
 from ragloom.session import checkpoint_root, scratch_path, spread_scan
 from ragloom.sources import store as store_io
 from ragloom.sources.articles import distinct_articles
@@ -59,22 +63,16 @@ def generate_batch(spark: SparkSession, folder: str, max_new_tokens: int = MAX_N
                       F.lit(max_new_tokens).alias("max_new_tokens"), "completion")
 
 
-def reembedded_store(spark: SparkSession, folder: str, encoder: HashAttentionEncoder) -> DataFrame:
-    """The store's chunks embedded again with ``encoder`` (queries need the same encoder)."""
-    chunks = spread_scan(read_table(spark, folder, "chunk_store").select("chunk_id", "text"))
-    return embed(chunks, "text", encoder).select("chunk_id", "embedding")
-
-
 def rag_classify(spark: SparkSession, folder: str, max_new_tokens: int = MAX_NEW_TOKENS,
                  encoder: HashAttentionEncoder | None = None, generator=None,
-                 retrieval: tuple[bool, ...] = (False, True)) -> DataFrame:
+                 retrieval: tuple[bool, ...] = (False, True), store_path: str | None = None) -> DataFrame:
     """Answer every example's prompt with and without retrieved context, then label the answer.
 
-    With retrieval, the item's health-effects search text is embedded, the
-    four nearest chunks are found exactly, and their texts are appended to
-    the prompt as context. One row per example and configuration.
+    With retrieval, the item's health-effects search text is searched for in
+    the saved store at ``store_path``, and the texts of the four nearest chunks
+    are appended to the prompt as context. Without a path the chunk store is
+    embedded and saved first. One row per example and configuration.
     """
-    encoder = encoder or HashAttentionEncoder()
     generator = generator or KeywordGenerator()
     ex = spread_scan(read_table(spark, folder, "ingredient_examples").select(
         "example_id", render_prompt(F.col("item")).alias("prompt"), expand_query(F.col("item")).alias("query_text"),
@@ -83,16 +81,11 @@ def rag_classify(spark: SparkSession, folder: str, max_new_tokens: int = MAX_NEW
     if False in retrieval:
         outputs.append(ex.select("example_id", "truth", F.lit(False).alias("with_context"), "prompt"))
     if True in retrieval:
-        queries = embed(ex.where(F.col("query_text").isNotNull()).select(
-            F.col("example_id").alias("query_id"), "query_text"), "query_text", encoder)
-        # The search scans the store once per group of queries, so the embedded
-        # store is materialised once in the shared checkpoint folder instead of
-        # being embedded again for every group.
-        checkpoint_root(spark)
-        store = reembedded_store(spark, folder, encoder).checkpoint(eager=True)
-        hits, n_queries = knn_with_count(queries, store, CONTEXT_K, encoder.width)
-        texts = attach_columns(hits, read_table(spark, folder, "chunk_store").select("chunk_id", "text"),
-                               n_queries * CONTEXT_K)
+        if store_path is None:
+            store_path = scratch_path(spark, "saved-store")
+            save_store(read_table(spark, folder, "chunk_store"), store_path, encoder)
+        queries = ex.select(F.col("example_id").alias("query_id"), F.col("query_text").alias("text"))
+        texts = open_store(spark, store_path, encoder).search(queries, CONTEXT_K, ("text",))
         ctx = contexts(texts).withColumnRenamed("query_id", "example_id")
         outputs.append(ex.join(ctx, "example_id", "left").select(
             "example_id", "truth", F.lit(True).alias("with_context"),
@@ -104,9 +97,12 @@ def rag_classify(spark: SparkSession, folder: str, max_new_tokens: int = MAX_NEW
 
 
 def _train_and_reload(spark: SparkSession, folder: str, model_path: str | None):
-    rows = label_model.split_prompts(read_table(spark, folder, "ingredient_examples")).persist()
+    checkpoint_root(spark)
+    rows = label_model.split_prompts(read_table(spark, folder, "ingredient_examples")).checkpoint()
     train = rows.where(F.col("split") == F.lit("train"))
     test = rows.where(F.col("split") == F.lit("test"))
+    if train.isEmpty():
+        return train, test, None
     model = label_model.fit(train)
     path = model_path or scratch_path(spark, "label-model")
     reloaded = label_model.save_and_reload(model, path)
@@ -116,6 +112,8 @@ def _train_and_reload(spark: SparkSession, folder: str, model_path: str | None):
 def fit_label_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Train prompt-to-class on the training split, save, reload, and label the test split."""
     _, test, model = _train_and_reload(spark, folder, model_path)
+    if model is None:
+        return test.select("example_id", "truth", F.lit(None).cast("string").alias("prediction"))
     scored = label_model.predict(model, test.select("example_id", "prompt", "truth"))
     return scored.select("example_id", "truth", F.col("prediction_label").alias("prediction"))
 
@@ -123,12 +121,56 @@ def fit_label_model(spark: SparkSession, folder: str, model_path: str | None = N
 def fine_tune_label_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Test answers before training (the majority class) and after (the reloaded model)."""
     train, test, model = _train_and_reload(spark, folder, model_path)
+    if model is None:
+        unknown = F.lit(None).cast("string")
+        return test.select("example_id", "truth", unknown.alias("before"), unknown.alias("after"))
     before = label_model.majority_class(train)
     scored = label_model.predict(model, test.select("example_id", "prompt", "truth"))
     return scored.select("example_id", "truth", F.lit(before).alias("before"),
                          F.col("prediction_label").alias("after"))
 
 
+def tune_and_score_generator(spark: SparkSession, folder: str, model_path: str | None = None,
+                             max_new_tokens: int = MAX_NEW_TOKENS) -> DataFrame:
+    """Tune a generator on the training examples and answer the held-out ones before and after, with and without context.
+
+    The four chunks nearest an item's vector are its context. The tuned model
+    learns from the training prompts with and without it, is saved, and is
+    loaded again before it answers. Accuracy, weighted F1 and the confusion
+    matrix of each model and context setting are logged.
+    """
+    checkpoint_root(spark)
+    examples = read_table(spark, folder, "ingredient_examples")
+    split = stratified_split(examples.select("example_id", "int_label"), "int_label", "example_id").select("example_id", "split")
+    hits, bound = item_hits(read_table(spark, folder, "item_articles"), spark, folder, CONTEXT_K)
+    chunks = with_chunk_columns(hits, bound, spark, folder, ["text"]).groupBy(F.col("query_id").alias("example_id")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "chunk_id", "text"))).alias("found"))
+    plain = (examples.select("example_id", F.coalesce("prompt", F.lit("")).alias("prompt"), label_name(F.col("int_label")).alias("truth"))
+             .join(split, "example_id").join(chunks, "example_id", "left"))
+    context = F.array_join(F.col("found.text"), CONTEXT_SEPARATOR)
+    asked = plain.withColumn("with_context", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "example_id", "truth", "split", "with_context",
+        F.when(F.col("with_context") & F.col("found").isNotNull(), augment_prompt(F.col("prompt"), context))
+        .otherwise(F.col("prompt")).alias("prompt"),
+        F.when(F.col("with_context") & F.col("found").isNotNull(), F.col("found.chunk_id"))
+        .otherwise(F.array().cast("array<bigint>")).alias("context_ids")).checkpoint()
+
+    path = model_path or scratch_path(spark, "word-model")
+    learn_words(asked.where("split = 'train'").select("prompt", F.col("truth").alias("answer"))).write.mode("overwrite").parquet(path)
+    test, answered = asked.where("split = 'test'"), None
+    for model, generator in (("base", KeywordGenerator()), ("tuned", load_generator(spark, path))):
+        rows = generate(test, "prompt", max_new_tokens, generator, GENERATION_BATCH).withColumn("model", F.lit(model))
+        answered = rows if answered is None else answered.unionByName(rows)
+    scored = answered.select(
+        "example_id", "model", "with_context", "truth", "context_ids", "completion",
+        parse_label(F.col("completion"), F.lit(max_new_tokens)).alias("prediction")).checkpoint()
+    setting = F.concat_ws(" ", "model", F.when(F.col("with_context"), "with context").otherwise("alone")).alias("setting")
+    pairs = metrics.pair_counts(scored.select(setting, "truth", "prediction"), "setting")
+    for row in [*metrics.evaluation(pairs, "setting").collect(), *metrics.confusion_matrix(pairs, "setting").collect()]:
+        log.info("generator: %s", row.asDict())
+    return scored
+
+
 def build_chunk_store(spark: SparkSession, folder: str, out_path: str | None = None,
                       encoder: HashAttentionEncoder | None = None, tokenizer_path: str | None = None,
                       root_category: str | None = None) -> DataFrame:
@@ -148,7 +190,7 @@ def build_chunk_store(spark: SparkSession, folder: str, out_path: str | None = N
     Row counts after the filter and after chunking, and the mean chunk size,
     are observed during the single write and logged.
     """
-    encoder = encoder or HashAttentionEncoder()
+    encoder = encoder or HashAttentionEncoder(max_tokens=MAX_POSITIONS)
     articles = read_table(spark, folder, "article_dumps").select("doc_id", "title", "site", "text")
     long_enough = longer_than(F.col("text"), MIN_CHARS)
     as_read = spread_scan(articles.where(long_enough))

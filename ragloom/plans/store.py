@@ -187,12 +187,16 @@ def build_vector_index(spark: SparkSession, folder: str, out_path: str | None =
     flagged = rows.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     rejected = flagged.where(~F.col("_ok")).count()
     log.info("vector index rejected %d rows", rejected)
-    numbered, _ = dense_ordinal(flagged.where(F.col("_ok")).select("chunk_id", "embedding"), ["chunk_id"], "_n")
+    return write_vector_index(flagged.where(F.col("_ok")), out_path or scratch_path(spark, "vector-index"))
+
+
+def write_vector_index(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``chunk_id``, ``block_id`` and ``embedding`` to ``path`` in blocks of ascending ids; returns them read back."""
+    numbered, _ = dense_ordinal(rows.select("chunk_id", "embedding"), ["chunk_id"], "_n")
     index = numbered.select("chunk_id", F.floor(F.col("_n") / F.lit(INDEX_BLOCK_ROWS)).cast("int").alias("block_id"),
                             "embedding")
-    path = out_path or scratch_path(spark, "vector-index")
     index.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def chunk_overflow(spark: SparkSession, folder: str) -> DataFrame:
