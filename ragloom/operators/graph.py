@@ -182,11 +182,11 @@ def crawl_budget(edges: DataFrame, max_pages: int, root: str = ROOT_CATEGORY, ke
 def crawl_last(edges: DataFrame, max_pages: int, max_depth: int, root: str = ROOT_CATEGORY) -> DataFrame:
     """The last ``max_pages`` occurrences of a crawl that expands a category each time it is reached.
 
-    The crawl ends with the category whose pages reach the budget, or with
-    categories of ``max_depth``. ``ord`` counts from the first occurrence
+    The crawl ends with the category whose pages reach the budget; categories
+    of ``max_depth`` (the root has 0) are not expanded. ``ord`` counts from the first occurrence
     found, also when that one is no longer among the last.
     """
-    numbered = _numbered_occurrences(edges, root, True, max_depth, max_pages)
+    numbered = _numbered_occurrences(edges, root, True, max_depth - 1, max_pages)
     end = (numbered.groupBy("depth", "path").agg((F.max("ord") + 1).alias("end"))
            .where(F.col("end") >= F.lit(max_pages)).agg(F.min("end")).first()[0])
     kept = numbered if end is None else numbered.where(F.col("ord").between(end - max_pages, end - 1))

@@ -219,7 +219,7 @@ def build_chunk_store(spark: SparkSession, folder: str, out_path: str | None = N
         chunk_stats, F.count("*").alias("chunks"), F.avg("tokens_len").alias("mean_tokens"))
     path = out_path or scratch_path(spark, "chunk-store")
     written = store_io.write_embedding_store(store, path, encoder.name, encoder.width, deduplicate=False)
-    log.info("store build: %d articles kept, %d chunks, mean %.1f tokens, %d rows written",
-             after_filter.get.get("articles", 0), n_chunks, chunk_stats.get.get("mean_tokens") or 0.0,
-             written.written)
+    if n_chunks:
+        log.info("store build: %d articles kept, %d chunks, mean %.1f tokens, %d rows written",
+                 after_filter.get["articles"], n_chunks, chunk_stats.get["mean_tokens"], written.written)
     return written.rows.drop("model")

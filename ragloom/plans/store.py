@@ -171,8 +171,7 @@ def scan_embedding_store(spark: SparkSession, folder: str, model: str = STORE_MO
                          width: int = STORE_WIDTH) -> DataFrame:
     """Rows of the store usable with the given embedder; how many are not is logged on opening."""
     scan = store_io.scan_embedding_store(store(spark, folder), model, width)
-    scan.rows.select("chunk_id").write.format("noop").mode("overwrite").save()
-    store_io.report_scan(scan, model)
+    store_io.count_usable(store(spark, folder), model, width)
     return scan.rows.select("chunk_id", "doc_id", "title", "text", "embedding")
 
 

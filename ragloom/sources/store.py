@@ -64,19 +64,18 @@ def write_embedding_store(store: DataFrame, path: str, model: str, width: int,
     parts = list(partition_by or [])
     rows = distinct_chunks(store) if deduplicate else store
     tagged = rows.withColumn("reason", vector_problem(F.col("embedding"), width))
-    counts = Observation("store_write")
-    good = (tagged.where(F.col("reason").isNull()).select(*STORE_COLUMNS, *parts)
-            .observe(counts, F.count("*").alias("written")))
+    good = tagged.where(F.col("reason").isNull()).select(*STORE_COLUMNS, *parts)
     good.write.mode("overwrite").partitionBy(*parts).parquet(path)
     meta = spark.createDataFrame([(model, width)], "model string, width int")
     meta.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/{_META}")
     quarantined = 0
     if quarantine_path:
         bad = tagged.where(F.col("reason").isNotNull())
-        qcount = Observation("store_quarantine")
-        bad.observe(qcount, F.count("*").alias("n")).write.mode("overwrite").parquet(quarantine_path)
-        quarantined = qcount.get["n"]
-    return StoreWrite(read_store(spark, path), counts.get["written"], quarantined)
+        bad.write.mode("overwrite").parquet(quarantine_path)
+        quarantined = spark.read.schema(bad.schema).parquet(quarantine_path).count()
+    # Counting written rows reads only the files' footers.
+    written = read_store(spark, path)
+    return StoreWrite(written, written.count(), quarantined)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -133,9 +132,13 @@ def scan_embedding_store(store: DataFrame, model: str = STORE_MODEL, width: int
     return StoreScan(observed.where(F.col("_ok")).drop("_ok"), obs)
 
 
-def report_scan(scan: StoreScan, model: str) -> None:
-    """Log the rejected count once the scan's rows were read."""
-    metrics = scan.observation.get
-    if metrics["accepted"] == 0:
-        log.warning("store holds no usable rows for embedder %s", model)
-    log.info("store scan rejected %d rows", metrics["rejected"])
+def count_usable(store: DataFrame, model: str = STORE_MODEL, width: int = STORE_WIDTH) -> tuple[int, int]:
+    """How many distinct chunks of a store a search with ``model`` can and cannot use; both are logged."""
+    ok = F.coalesce((F.col("model") == F.lit(model)) & valid_vector(F.col("embedding"), width), F.lit(False))
+    # Checked where the rows are read, so no vector is shuffled to merge copies.
+    flags = distinct_chunks(store.select("chunk_id", ok.alias("ok")))
+    row = flags.agg(F.count_if("ok").alias("usable"), F.count_if(~F.col("ok")).alias("rejected")).first()
+    if not row["usable"]:
+        log.warning("store holds no usable rows for embedder %s of width %d", model, width)
+    log.info("store scan rejects %d rows", row["rejected"])
+    return row["usable"], row["rejected"]

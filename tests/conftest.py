@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from ragloom.session import build_session
 
 TABLES = ["category_edges", "article_dumps", "chunk_store", "search_queries",
-          "ingredient_examples", "completions", "pages"]
+          "ingredient_examples", "item_articles", "completions", "pages"]
 
 
 def data_root() -> str:
