@@ -51,8 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the folder comes from ``spark.checkpoint.dir``. A local
     session without one gets a fresh folder of its own under the system
-    temporary directory; a cluster session without one uses the warehouse
-    location, which is shared storage.
+    temporary directory; a cluster session must name one that all machines share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,11 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if sc.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="ragloom-checkpoints-")
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            configured = f"{warehouse.rstrip('/')}/_ragloom_checkpoints"
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="ragloom-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
