@@ -25,11 +25,10 @@ CHUNK_THRESHOLD = 300
 _AFTER_STOP = r"(?<=\.)"
 
 
-def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD, with_texts: bool = False) -> Column:
-    """Struct of ``ends`` (exclusive end offsets, in code points) and ``tokens``.
+def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD) -> Column:
+    """Struct of ``ends`` (exclusive end offsets, in code points), ``tokens`` and ``pieces``.
 
-    ``with_texts`` adds the chunk ``texts``, put together from the sentence
-    pieces as they are read, so no chunk is searched for in the whole text.
+    ``pieces`` counts the sentence pieces of the text up to the end of each chunk.
     """
     pieces = F.split(text, _AFTER_STOP, -1)
     marks = F.split(token_marks(text), _AFTER_STOP, -1)
@@ -38,19 +37,11 @@ def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD, with_texts: bool
         F.length(p).alias("c"),
         F.length(m).alias("t"),
         F.endswith(p, F.lit(".")).alias("stop"),
-        *([p.alias("p")] if with_texts else []),
     ))
     special = F.lit(SPECIAL_TOKENS)
-
-    def texts(open_text, done):
-        return [open_text.alias("open"), done.alias("texts")] if with_texts else []
-
-    def extended(state, piece):
-        return F.concat(state["open"], piece["p"]) if with_texts else None
-
     empty = F.array().cast("array<int>")
     start = F.struct(F.lit(0).alias("acc"), F.lit(0).alias("pos"), F.lit(0).alias("start"),
-                     empty.alias("ends"), empty.alias("toks"), *texts(F.lit(""), F.array().cast("array<string>")))
+                     empty.alias("ends"), empty.alias("toks"), F.lit(0).alias("read"), empty.alias("pieces"))
 
     def step(state, piece):
         pos = state["pos"] + piece["c"]
@@ -60,11 +51,11 @@ def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD, with_texts: bool
             F.lit(0).alias("acc"), pos.alias("pos"), pos.alias("start"),
             F.array_append(state["ends"], pos).alias("ends"),
             F.array_append(state["toks"], acc + special).alias("toks"),
-            *(texts(F.lit(""), F.array_append(state["texts"], extended(state, piece))) if with_texts else []),
+            (state["read"] + 1).alias("read"), F.array_append(state["pieces"], state["read"] + 1).alias("pieces"),
         )).otherwise(F.struct(
             acc.alias("acc"), pos.alias("pos"), state["start"].alias("start"),
             state["ends"].alias("ends"), state["toks"].alias("toks"),
-            *(texts(extended(state, piece), state["texts"]) if with_texts else []),
+            (state["read"] + 1).alias("read"), state["pieces"].alias("pieces"),
         ))
 
     def finish(state):
@@ -72,13 +63,34 @@ def chunk_spans(text: Column, threshold: int = CHUNK_THRESHOLD, with_texts: bool
         return F.struct(
             F.when(rest, F.array_append(state["ends"], state["pos"])).otherwise(state["ends"]).alias("ends"),
             F.when(rest, F.array_append(state["toks"], state["acc"] + special)).otherwise(state["toks"]).alias("tokens"),
-            *([F.when(rest, F.array_append(state["texts"], state["open"])).otherwise(state["texts"]).alias("texts")]
-              if with_texts else []),
+            F.when(rest, F.array_append(state["pieces"], state["read"])).otherwise(state["pieces"]).alias("pieces"),
         )
 
     return F.aggregate(steps, start, step, finish)
 
 
+def chunk_texts(text: Column, threshold: int = CHUNK_THRESHOLD) -> Column:
+    """Array of the chunks of ``text``, each with its ``text`` and ``tokens``.
+
+    A chunk is joined from its own sentence pieces, so it is never searched
+    for in the whole text. The one-element array binds pieces and cuts once
+    for all chunks.
+    """
+    parts = F.array(F.struct(F.split(text, _AFTER_STOP, -1).alias("pieces"), chunk_spans(text, threshold).alias("cut")))
+
+    def chunks(part):
+        stops, tokens = part["cut"]["pieces"], part["cut"]["tokens"]
+
+        def chunk(stop, i):
+            start = F.when(i == 0, F.lit(0)).otherwise(F.get(stops, i - 1))
+            return F.struct(F.array_join(F.slice(part["pieces"], start + 1, stop - start), "").alias("text"),
+                            F.get(tokens, i).alias("tokens"))
+
+        return F.transform(stops, chunk)
+
+    return F.get(F.transform(parts, chunks), F.lit(0))
+
+
 def chunk_text(articles: DataFrame, text_col: str = "text", threshold: int = CHUNK_THRESHOLD) -> DataFrame:
     """Add ``n_chunks``, ``ends`` and ``tokens`` per article; null text gives no row."""
     spans = chunk_spans(F.col(text_col), threshold)
@@ -91,20 +103,18 @@ def chunk_text(articles: DataFrame, text_col: str = "text", threshold: int = CHU
 
 
 def flatten_chunks(articles: DataFrame, keep: list[str], text_col: str = "text",
-                   threshold: int = CHUNK_THRESHOLD, spans: Callable[[Column], Column] | None = None) -> DataFrame:
+                   threshold: int = CHUNK_THRESHOLD, chunks: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per chunk: ``keep`` columns, ``chunk_no``, chunk ``text`` and ``tokens_len``.
 
-    ``spans`` maps the text column to its chunk ``texts`` and ``tokens``;
-    by default the native fold of ``chunk_spans`` with ``threshold``. Only the
+    ``chunks`` maps the text column to an array of chunks with ``text`` and
+    ``tokens``, by default that of ``chunk_texts`` with ``threshold``. Only the
     chunks travel on, not the text they were cut from.
     """
-    cut = spans(F.col(text_col)) if spans is not None else chunk_spans(F.col(text_col), threshold, with_texts=True)
-    staged = (articles.where(F.col(text_col).isNotNull())
-              .select(*keep, cut.alias("_s")))
-    chunks = F.arrays_zip(F.col("_s.texts").alias("text"), F.col("_s.tokens").alias("tokens_len"))
-    exploded = staged.select(*keep, F.posexplode(chunks).alias("chunk_no", "_c"))
+    cut = chunks(F.col(text_col)) if chunks is not None else chunk_texts(F.col(text_col), threshold)
+    exploded = (articles.where(F.col(text_col).isNotNull())
+                .select(*keep, F.posexplode(cut).alias("chunk_no", "_c")))
     return exploded.select(*keep, F.col("chunk_no").cast("int").alias("chunk_no"),
-                           F.col("_c.text").alias("text"), F.col("_c.tokens_len").alias("tokens_len"))
+                           F.col("_c.text").alias("text"), F.col("_c.tokens").alias("tokens_len"))
 
 
 def chunk_keys(articles: DataFrame, key: str = "doc_id", text_col: str = "text",
@@ -125,5 +135,5 @@ def longer_than(text: Column, min_chars: int = 100) -> Column:
     return F.length(text) > F.lit(min_chars)
 
 
-__all__ = ["CHUNK_THRESHOLD", "chunk_keys", "chunk_spans", "chunk_text", "flatten_chunks", "longer_than",
+__all__ = ["CHUNK_THRESHOLD", "chunk_keys", "chunk_spans", "chunk_text", "chunk_texts", "flatten_chunks", "longer_than",
            "token_count"]

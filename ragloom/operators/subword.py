@@ -26,7 +26,8 @@ from ragloom.functions.text import SPECIAL_TOKENS
 from ragloom.operators.chunking import CHUNK_THRESHOLD, chunk_keys, flatten_chunks
 from ragloom.session import ship_package
 
-SPANS_TYPE = "struct<ends: array<int>, tokens: array<int>, texts: array<string>>"
+SPANS_TYPE = "struct<ends: array<int>, tokens: array<int>>"
+CHUNKS_TYPE = "array<struct<text: string, tokens: int>>"
 
 # The vocabulary used when none is given: word-level BPE, in the folder that
 # the environment variable TOKENIZER_DIR names.
@@ -96,8 +97,8 @@ def cut_text(text: str, count, threshold: int = CHUNK_THRESHOLD) -> tuple[list[i
 
 
 def subword_spans(text: Column, tokenizer_path: str, threshold: int = CHUNK_THRESHOLD,
-                  special_tokens: int = SPECIAL_TOKENS, with_texts: bool = False) -> Column:
-    """Struct of chunk ``ends`` and ``tokens`` counted by the tokenizer at ``tokenizer_path``, on request with ``texts``.
+                  special_tokens: int = SPECIAL_TOKENS) -> Column:
+    """Struct of chunk ``ends`` and ``tokens`` counted by the tokenizer at ``tokenizer_path``.
 
     ``special_tokens`` is added to every count, for the start and end
     markers a model puts around each text; a null text gives null fields.
@@ -109,24 +110,41 @@ def subword_spans(text: Column, tokenizer_path: str, threshold: int = CHUNK_THRE
         def count(span: str) -> int:
             return len(tokenizer.encode(span, add_special_tokens=False).ids) + special_tokens
 
-        ends, toks, parts = [], [], []
+        ends, toks = [], []
         for value in texts:
             if value is None:
                 ends.append(None)
                 toks.append(None)
-                parts.append(None)
             else:
                 e, t = cut_text(value, count, threshold)
                 ends.append(e)
                 toks.append(t)
-                parts.append([value[a:b] for a, b in zip([0, *e], e)] if with_texts else None)
-        return pd.DataFrame({"ends": ends, "tokens": toks, "texts": parts})
+        return pd.DataFrame({"ends": ends, "tokens": toks})
 
     # Non-deterministic only so that Catalyst never inlines the struct into
     # each field it is read by, which would run the tokenizer once per field.
     return spans.asNondeterministic()(text)
 
 
+def subword_chunks(text: Column, tokenizer_path: str, threshold: int = CHUNK_THRESHOLD,
+                   special_tokens: int = SPECIAL_TOKENS) -> Column:
+    """Array of the chunks of ``text`` with their ``text`` and ``tokens``, counted by the tokenizer."""
+    @pandas_udf(CHUNKS_TYPE)
+    def chunks(texts: pd.Series) -> pd.Series:
+        tokenizer = load_tokenizer(tokenizer_path)
+
+        def count(span: str) -> int:
+            return len(tokenizer.encode(span, add_special_tokens=False).ids) + special_tokens
+
+        found = []
+        for value in texts:
+            ends, tokens = cut_text(value or "", count, threshold)
+            found.append([{"text": value[a:b], "tokens": n} for a, b, n in zip([0, *ends], ends, tokens)])
+        return pd.Series(found, dtype=object)
+
+    return chunks.asNondeterministic()(text)
+
+
 def chunk_text_subword(articles: DataFrame, tokenizer_path: str, text_col: str = "text",
                        threshold: int = CHUNK_THRESHOLD, special_tokens: int = SPECIAL_TOKENS) -> DataFrame:
     """Add ``n_chunks``, ``ends`` and ``tokens`` per article; null text gives no row."""
@@ -145,8 +163,10 @@ def flatten_chunks_subword(articles: DataFrame, keep: list[str], tokenizer_path:
     """One row per chunk (``keep``, ``chunk_no``, ``text``, ``tokens_len``), counted by the tokenizer."""
     ship_package(articles.sparkSession)
     ship_tokenizer(articles.sparkSession, tokenizer_path)
-    return flatten_chunks(articles, keep, text_col, threshold,
-                          spans=lambda text: subword_spans(text, tokenizer_path, threshold, special_tokens, True))
+    def chunks(text: Column) -> Column:
+        return subword_chunks(text, tokenizer_path, threshold, special_tokens)
+
+    return flatten_chunks(articles, keep, text_col, threshold, chunks)
 
 
 def chunk_keys_subword(articles: DataFrame, tokenizer_path: str, key: str = "doc_id", text_col: str = "text",
