@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.llm.frames import prepare_workers
@@ -36,17 +36,17 @@ ANCHOR_BYTES = 24
 # Strings per piece at most; a piece of a periodic text would have no end otherwise.
 PIECE_STRINGS = 64
 # Text whose pieces are merged before they are shuffled, and text of one suffix array.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 12 << 20
 SHARD_BYTES = 2 << 20
-# Anchor groups per shuffle partition.
-GROUPS_PER_PARTITION = 4
+# Parts that pieces are dealt to, per shuffle partition.
+PARTS_PER_PARTITION = 4
 # Largest table of byte ranges sent to every task; a larger one is joined by a shuffle.
-BROADCAST_RANGES = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93], np.uint64)
-# Offsets share a number with a mark of the text, which tells apart texts stored under one id.
-_MARK_BIT = 40
 Batches = Iterator[pa.RecordBatch]
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+SPANS_TYPE = "array<struct<start: long, stop: long>>"
 
 
 def string_anchors(data: np.ndarray, width: int = WIDTH, size: int = ANCHOR_BYTES) -> np.ndarray:
@@ -84,113 +84,174 @@ def pieces_of(text: bytes, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray,
         starts, counts = np.repeat(starts, parts) + within * PIECE_STRINGS, np.minimum(left, PIECE_STRINGS)
     ends = (starts + counts + width - 1).tolist()
     content = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends)], np.uint64)
+    content[content == 0] = 1
     return starts, counts, anchors[starts], content
 
 
-def merge_copies(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pieces in the smallest document that has them, sorted by anchor and content, and all other pieces."""
-    pieces = pieces[np.lexsort((pieces["doc"], pieces["content"], pieces["anchor"]))]
-    if not len(pieces):
-        return pieces, pieces
-    new = np.concatenate(([True], (pieces["anchor"][1:] != pieces["anchor"][:-1]) | (pieces["content"][1:] != pieces["content"][:-1])))
-    first = pieces["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
-    return pieces[pieces["doc"] == first], pieces[pieces["doc"] != first]
+def first_copies(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pieces by anchor, content and document, and which of them are in the smallest document with that piece."""
+    order = np.lexsort((pieces["doc"], pieces["content"], pieces["anchor"]))
+    doc, anchor, content = (pieces[name][order] for name in ("doc", "anchor", "content"))
+    new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])))
+    return order, doc == doc[np.flatnonzero(new)][np.cumsum(new) - 1]
 
 
-PIECE = np.dtype([("doc", "<i8"), ("place", "<i8"), ("count", "<i4"), ("anchor", "<u8"), ("content", "<u8")])
-RANGE_SCHEMA = "doc_id long, place long, count int, anchor long"
+# A piece of text: its document, a mark that tells apart texts stored under one id, where it starts,
+# its number of strings, and hashes of its anchor and content. Anchors only need to differ within a group.
+PIECE = np.dtype([("doc", "<i8"), ("mark", "u1"), ("start", "<u4"), ("count", "u1"), ("anchor", "<u4"), ("content", "<u8")])
+PACKED = "part int, first long, " + ", ".join(f"{name} binary" for name in PIECE.names)
 
 
 def _mark(text: bytes) -> int:
-    return (xxhash.xxh3_64_intdigest(text) & 0x3FFFFF) << _MARK_BIT
+    return xxhash.xxh3_64_intdigest(text) & 0xFF
 
 
-def _columns(pieces: np.ndarray) -> list[pa.Array]:
-    """The fields of pieces as binary columns, which compress better than whole records."""
-    return [pa.array([np.ascontiguousarray(pieces[name]).tobytes()], pa.binary()) for name in PIECE.names]
+def _packed(part: int, pieces: np.ndarray) -> pa.RecordBatch:
+    """Pieces as one row of binary columns; document ids are written as offsets from the smallest."""
+    first = int(pieces["doc"].min())
+    offsets = pieces["doc"] - first
+    columns = [offsets.astype("<u4") if offsets.max() < 1 << 32 else offsets,
+               *[np.ascontiguousarray(pieces[name]) for name in PIECE.names[1:]]]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([first], pa.int64()),
+                                       *[pa.array([column.tobytes()], pa.binary()) for column in columns]],
+                                      names=["part", "first", *PIECE.names])
 
 
-def _hash_pieces(groups: int, width: int):
-    """Emits the pieces of each chunk of documents, packed by anchor group; group -1 has those found covered."""
-    def packed(found: list[np.ndarray]) -> Batches:
-        kept, covered = merge_copies(np.concatenate(found) if found else np.empty(0, PIECE))
-        group = (kept["anchor"] >> np.uint64(40)) % np.uint64(groups)
-        kept = kept[np.argsort(group, kind="stable")]
-        cuts = np.append(0, np.cumsum(np.bincount(group.astype(np.int64), minlength=groups)))
-        parts = [(g, kept[cuts[g]:cuts[g + 1]]) for g in range(groups) if cuts[g] < cuts[g + 1]]
-        for g, part in [*parts, *([(-1 - int(covered["doc"][0] % groups), covered)] if len(covered) else [])]:
-            yield pa.RecordBatch.from_arrays([pa.array([g], pa.int32()), *_columns(part)], names=["group", *PIECE.names])
+def _unpacked(row: dict) -> np.ndarray:
+    pieces = np.empty(len(row["mark"]), PIECE)
+    pieces["doc"] = np.frombuffer(row["doc"], "<u4" if len(row["doc"]) == 4 * len(pieces) else "<i8")
+    pieces["doc"] += row["first"]
+    for name in PIECE.names[1:]:
+        pieces[name] = np.frombuffer(row[name], PIECE[name])
+    return pieces
+
+
+def _dealt(pieces: np.ndarray, part: np.ndarray, parts: int) -> Batches:
+    """One packed row for each value of ``part``."""
+    order = np.argsort(part.astype(np.uint16) if parts <= 1 << 16 else part, kind="stable")
+    pieces, cuts = pieces[order], np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
+    for i in np.flatnonzero(np.diff(cuts)).tolist():
+        yield _packed(i, pieces[cuts[i]:cuts[i + 1]])
+
+
+def _parts(batches: Batches) -> Iterator[np.ndarray]:
+    """All pieces of each part, from rows sorted by part."""
+    part, found = None, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["part"] != part and found:
+                yield np.concatenate(found)
+                found = []
+            part = row["part"]
+            found.append(_unpacked(row))
+    if found:
+        yield np.concatenate(found)
+
+
+def _hash_pieces(parts: int, width: int):
+    """The pieces of each chunk of documents, dealt by anchor; content zero marks those covered within the chunk."""
+    def dealt(found: list[np.ndarray], anchors: list[np.ndarray]) -> Batches:
+        if not found:
+            return
+        pieces, anchor = np.concatenate(found), np.concatenate(anchors)
+        pieces["anchor"] = anchor & np.uint64(0xFFFFFFFF)
+        part = ((anchor >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        order, first = first_copies(pieces)
+        pieces, part = pieces[order], part[order]
+        pieces["content"][~first] = 0
+        pieces["anchor"][~first] = 0
+        yield from _dealt(pieces, part, parts)
 
     def run(batches: Batches) -> Batches:
-        found, held = [], 0
+        found, anchors, held = [], [], 0
         for batch in batches:
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = (value.as_py() or "").encode()
                 if doc is None or len(text) < width:
                     continue
-                starts, counts, anchors, content = pieces_of(text, width)
+                starts, counts, anchor, content = pieces_of(text, width)
                 pieces = np.empty(len(starts), PIECE)
-                pieces["doc"], pieces["place"], pieces["count"] = doc, starts + _mark(text), counts
-                pieces["anchor"], pieces["content"] = anchors, content
+                pieces["doc"], pieces["mark"], pieces["start"], pieces["count"], pieces["content"] = doc, _mark(text), starts, counts, content
                 found.append(pieces)
+                anchors.append(anchor)
                 held += len(text)
                 if held >= CHUNK_BYTES:
-                    yield from packed(found)
-                    found, held = [], 0
-        yield from packed(found)
+                    yield from dealt(found, anchors)
+                    found, anchors, held = [], [], 0
+        yield from dealt(found, anchors)
 
     return run
 
 
-def _ranges(pieces: np.ndarray, undecided: bool) -> pa.RecordBatch:
-    anchor = pa.array(np.ascontiguousarray(pieces["anchor"]).view(np.int64), pa.int64()) if undecided else pa.nulls(len(pieces), pa.int64())
-    return pa.RecordBatch.from_arrays([*[pa.array(np.ascontiguousarray(pieces[n])) for n in ("doc", "place", "count")], anchor],
-                                      names=["doc_id", "place", "count", "anchor"])
+def _match_pieces(parts: int):
+    """Pieces covered by a copy in a smaller document (content zero) and pieces to compare, dealt by document."""
+    def run(batches: Batches) -> Batches:
+        for pieces in _parts(batches):
+            settled, pieces = pieces[pieces["content"] == 0], pieces[pieces["content"] != 0]
+            found = [settled]
+            if len(pieces):
+                order, first = first_copies(pieces)
+                covered, kept = pieces[order[~first]], pieces[order[first]]
+                starts = np.flatnonzero(np.concatenate(([True], kept["anchor"][1:] != kept["anchor"][:-1])))
+                several = np.minimum.reduceat(kept["doc"], starts) != np.maximum.reduceat(kept["doc"], starts)
+                compare = kept[np.repeat(several, np.diff(np.append(starts, len(kept))))]
+                covered["content"], compare["content"] = 0, 1
+                found += [covered, compare]
+            found = np.concatenate(found)
+            if len(found):
+                yield from _dealt(found, found["doc"] % parts, parts)
+
+    return run
 
 
-def _match_pieces(batches: Batches) -> Batches:
-    """Ranges covered by a copy in a smaller document (no anchor), and pieces to compare with others of their anchor."""
-    def matched(parts: list[np.ndarray]) -> Batches:
-        kept, covered = merge_copies(np.concatenate(parts))
-        yield _ranges(covered, False)
-        if len(kept):
-            starts = np.flatnonzero(np.concatenate(([True], kept["anchor"][1:] != kept["anchor"][:-1])))
-            several = np.minimum.reduceat(kept["doc"], starts) != np.maximum.reduceat(kept["doc"], starts)
-            yield _ranges(kept[np.repeat(several, np.diff(np.append(starts, len(kept))))], True)
+def _by_document(width: int):
+    """One row per text: its covered ranges, united, and the pieces to compare."""
+    def run(batches: Batches) -> Batches:
+        for pieces in _parts(batches):
+            pieces = pieces[np.lexsort((pieces["start"], pieces["mark"], pieces["doc"]))]
+            new = (pieces["doc"][1:] != pieces["doc"][:-1]) | (pieces["mark"][1:] != pieces["mark"][:-1])
+            cuts = np.concatenate(([0], np.flatnonzero(new) + 1, [len(pieces)]))
+            rows = []
+            for own in (pieces[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+                covered, compare = own[own["content"] == 0], own[own["content"] == 1]
+                spans = united(covered["start"], covered["count"].astype(np.int64) + width - 1)
+                rows.append((int(own["doc"][0]), int(own["mark"][0]), [{"start": a, "stop": b} for a, b in spans.tolist()],
+                             [np.ascontiguousarray(compare[name]).tobytes() for name in ("start", "count", "anchor")]))
+            docs, marks, ranges, compare = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(marks, pa.int32()), pa.array(ranges, SPANS),
+                 *[pa.array(column, pa.binary()) for column in zip(*compare)]], names=["doc_id", "mark", "covered", "start", "count", "anchor"])
+
+    return run
 
-    group, parts = None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            part = np.empty(len(row["doc"]) // 8, PIECE)
-            for name in PIECE.names:
-                part[name] = np.frombuffer(row[name], PIECE[name])
-            if row["group"] < 0:
-                yield _ranges(part, False)
-                continue
-            if row["group"] != group and parts:
-                yield from matched(parts)
-                parts = []
-            group = row["group"]
-            parts.append(part)
-    if parts:
-        yield from matched(parts)
+
+def united(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Pairs of start and stop of the ranges, in order, with touching ones made one."""
+    if not len(starts):
+        return np.empty((0, 2), np.int64)
+    order = np.argsort(starts, kind="stable")
+    starts = starts[order].astype(np.int64)
+    stops = np.maximum.accumulate(starts + lengths[order])
+    new = np.concatenate(([True], starts[1:] > stops[:-1]))
+    return np.stack([starts[new], stops[np.append(np.flatnonzero(new)[1:] - 1, len(stops) - 1)]], axis=1)
 
 
 def _fetch_pieces(width: int):
-    """Exchanges the wanted places of each text for the pieces found there."""
+    """Exchanges the places wanted from each text for the pieces found there."""
     def run(batches: Batches) -> Batches:
         for batch in batches:
             rows = []
-            for doc, value, wanted in zip(*[batch.column(i) for i in range(3)]):
-                text, doc = value.as_py().encode(), doc.as_py()
-                mark = _mark(text)
-                for want in wanted.as_py():
-                    start = want["place"] - mark
-                    if 0 <= start < 1 << _MARK_BIT:
-                        rows.append((want["anchor"], doc, want["place"], text[start:start + want["count"] + width - 1]))
-            columns = zip(*rows) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                             names=["anchor", "doc_id", "place", "piece"])
+            for row in batch.to_pylist():
+                text = row["text"].encode()
+                if row["mark"] != _mark(text):
+                    continue
+                columns = [np.frombuffer(row[name], PIECE[name]).tolist() for name in ("start", "count", "anchor")]
+                rows += [(anchor, row["doc_id"], row["mark"], start, text[start:start + count + width - 1])
+                         for start, count, anchor in zip(*columns)]
+            columns = zip(*rows) if rows else [()] * 5
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             names=["anchor", "doc_id", "mark", "start", "piece"])
 
     return run
 
@@ -198,11 +259,12 @@ def _fetch_pieces(width: int):
 def covered_strings(docs: np.ndarray, pieces: list[bytes], width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Piece, offset and number of the neighbouring strings that a piece of a smaller document has as well."""
     lengths = np.array([len(piece) for piece in pieces])
-    text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
+    text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
     ends = np.cumsum(lengths + 1) - 1
     text[ends] = 0
-    owner = np.repeat(np.arange(len(pieces)), lengths + 1)
-    room = ends[owner] - np.arange(len(text))
+    index = np.int32 if len(text) < 1 << 31 else np.int64
+    owner = np.repeat(np.arange(len(pieces), dtype=index), lengths + 1)
+    room = ends.astype(index)[owner] - np.arange(len(text), dtype=index)
     order = suffix_array(text)
     new = common_prefixes(text, order, room)[order] < width
     new[0] = True
@@ -216,13 +278,13 @@ def covered_strings(docs: np.ndarray, pieces: list[bytes], width: int = WIDTH) -
 
 
 def _compare_pieces(width: int):
-    """Suffix arrays over the pieces of whole anchors, about ``SHARD_BYTES`` at a time."""
+    """Suffix arrays over the pieces of whole anchors, about ``SHARD_BYTES`` at a time; gives covered ranges."""
     def compared(rows: list[tuple]) -> pa.RecordBatch:
-        _, docs, places, pieces = zip(*rows)
+        _, docs, marks, starts, pieces = zip(*rows)
         piece, offset, count = covered_strings(np.array(docs), list(pieces), width)
-        return pa.RecordBatch.from_arrays([pa.array(np.array(docs)[piece]), pa.array(np.array(places)[piece] + offset),
-                                           pa.array(count.astype(np.int32)), pa.nulls(len(piece), pa.int64())],
-                                          names=["doc_id", "place", "count", "anchor"])
+        first = np.array(starts)[piece] + offset
+        return pa.RecordBatch.from_arrays([pa.array(np.array(docs)[piece]), pa.array(np.array(marks)[piece].astype(np.int32)),
+                                           pa.array(first), pa.array(first + count + width - 1)], names=["doc_id", "mark", "start", "stop"])
 
     def run(batches: Batches) -> Batches:
         rows, held = [], 0
@@ -232,45 +294,37 @@ def _compare_pieces(width: int):
                     yield compared(rows)
                     rows, held = [], 0
                 rows.append(row)
-                held += len(row[3])
+                held += len(row[4])
         if rows:
             yield compared(rows)
 
     return run
 
 
-def _cut(width: int):
+def _cut(batches: Batches) -> Batches:
     """Unites the covered ranges of each text and cuts them out."""
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            kept, spans = [], []
-            for value, ranges in zip(batch.column(1), batch.column(2)):
-                text = (value.as_py() or "").encode()
-                mark, found = _mark(text), []
-                if ranges.as_py():
-                    wanted = sorted((r["place"] - mark, r["count"] + width - 1) for r in ranges.as_py())
-                    for start, length in wanted:
-                        if not 0 <= start < 1 << _MARK_BIT:
-                            continue
-                        if found and start <= found[-1][1]:
-                            found[-1][1] = max(found[-1][1], start + length)
-                        else:
-                            found.append([start, start + length])
-                edges = [0, *[edge for span in found for edge in span], len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                spans.append([{"start": a, "stop": b} for a, b in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))],
-                names=["doc_id", "kept", "removed"])
-
-    return run
-
-
-def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    """``docs`` with the list of its ranges; a document has no more of them than bytes."""
-    listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("place", "count", "anchor")).alias("ranges")).withColumnRenamed("doc_id", "range_id")
-    side = F.broadcast(listed) if ranges.count() <= BROADCAST_RANGES else listed
-    return docs.join(side, F.col("doc_id") == F.col("range_id"), how).select("doc_id", "text", "ranges")
+    for batch in batches:
+        kept, spans = [], []
+        for row in batch.to_pylist():
+            text = (row["text"] or "").encode()
+            mark = _mark(text)
+            spans_found = [(s["start"], s["stop"]) for r in row["ranges"] or [] if r["mark"] == mark for s in r["covered"]]
+            found = np.array(spans_found, np.int64).reshape(-1, 2)
+            found = united(found[:, 0], found[:, 1] - found[:, 0]).tolist()
+            edges = [0, *[edge for span in found for edge in span], len(text)]
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            spans.append([{"start": a, "stop": b} for a, b in found])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, SPANS)],
+            names=["doc_id", "kept", "removed"])
+
+
+def _joined(docs: DataFrame, ranges: DataFrame, size: Column, how: str) -> DataFrame:
+    """``docs`` with the ``ranges`` of each, whose rows have ``size`` bytes; a small table is sent to all tasks."""
+    total = ranges.agg(F.sum(size + 64)).first()[0] or 0
+    side = ranges.withColumnRenamed("doc_id", "range_id")
+    side = F.broadcast(side) if total <= BROADCAST_BYTES else side
+    return docs.join(side, F.col("doc_id") == F.col("range_id"), how).drop("range_id")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
@@ -286,14 +340,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     prepare_workers(spark)
     checkpoint_root(spark)
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    groups = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = ", ".join(f"{name} binary" for name in PIECE.names)
-    ranges = (rows.mapInArrow(_hash_pieces(groups, width), f"group int, {packed}")
-              .repartition("group").sortWithinPartitions("group").mapInArrow(_match_pieces, RANGE_SCHEMA).checkpoint())
-
-    wanted = _with_ranges(rows, ranges.where("anchor IS NOT NULL"), "inner")
-    compared = (wanted.mapInArrow(_fetch_pieces(width), "anchor long, doc_id long, place long, piece binary")
-                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare_pieces(width), RANGE_SCHEMA).checkpoint())
-    covered = ranges.where("anchor IS NULL").unionByName(compared)
-    return _with_ranges(rows, covered, "left").mapInArrow(
-        _cut(width), "doc_id long, kept binary, removed array<struct<start: long, stop: long>>")
+    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = (rows.mapInArrow(_hash_pieces(parts, width), PACKED)
+             .repartition("part").sortWithinPartitions("part").mapInArrow(_match_pieces(parts), PACKED)
+             .repartition("part").sortWithinPartitions("part")
+             .mapInArrow(_by_document(width), f"doc_id long, mark int, covered {SPANS_TYPE}, start binary, count binary, anchor binary")
+             .checkpoint())
+
+    wanted = texts.where(F.octet_length("anchor") > 0).select("doc_id", "mark", "start", "count", "anchor")
+    compared = (_joined(rows, wanted, 3 * F.octet_length("anchor"), "inner")
+                .mapInArrow(_fetch_pieces(width), "anchor long, doc_id long, mark int, start long, piece binary")
+                .repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(_compare_pieces(width), "doc_id long, mark int, start long, stop long")
+                .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("covered")))
+    covered = texts.where(F.size("covered") > 0).select("doc_id", "mark", "covered").unionByName(compared)
+    ranges = covered.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "covered")).alias("ranges")).checkpoint()
+    size = 16 * F.size(F.flatten("ranges.covered"))
+    return _joined(rows, ranges, size, "left").mapInArrow(_cut, f"doc_id long, kept binary, removed {SPANS_TYPE}")

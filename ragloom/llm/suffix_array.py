@@ -13,6 +13,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Name sequences below this length are ordered directly instead of by another level of induction.
+SHORT = 100_000
+
 
 def _smaller(text: np.ndarray) -> np.ndarray:
     """True for suffixes smaller than their right neighbour; the last one counts as larger."""
@@ -26,7 +29,7 @@ def _smaller(text: np.ndarray) -> np.ndarray:
 def _induce(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Order of all suffixes induced from the given order ``seeds`` of leftmost-smaller ones."""
     n, symbols = len(text), len(starts) - 1
-    order = np.full(n, -1, np.int64)
+    order = np.full(n, -1, np.int32 if n < 1 << 31 else np.int64)
     heads = starts[:-1].copy()
     seed_at = np.searchsorted(text[seeds], np.arange(symbols + 1))
 
@@ -42,7 +45,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray, seeds: np
         ends[symbol[first]] += step * count
 
     # Larger suffixes, left to right. The last suffix has no right neighbour and comes first of its symbol.
-    place(np.array([n - 1]), 1, heads)
+    place(np.array([n - 1], order.dtype), 1, heads)
     for c in range(symbols):
         done = starts[c]
         while done < heads[c]:
@@ -51,7 +54,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray, seeds: np
             left = left[~smaller[left]]
             if len(left):
                 place(left, 1, heads)
-        left = seeds[seed_at[c]:seed_at[c + 1]]
+        left = seeds[seed_at[c]:seed_at[c + 1]].astype(order.dtype)
         left = left[left > 0] - 1
         if len(left):
             place(left, 1, heads)
@@ -92,7 +95,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ranked = order[is_leftmost[order]]
 
     # Name the substrings from one leftmost-smaller suffix through the next.
-    length = np.empty(n, np.int64)
+    length = np.empty(n, order.dtype)
     length[leftmost] = np.append(leftmost[1:], n - 1) - leftmost + 1
     a, b = ranked[:-1], ranked[1:]
     same = length[a] == length[b]
@@ -103,7 +106,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         same[open_pairs[~equal]] = False
         at += 1
         open_pairs = open_pairs[equal & (length[a[open_pairs]] > at)]
-    names = np.empty(n, np.int64)
+    names = np.empty(n, order.dtype)
     names[ranked] = np.concatenate(([0], np.cumsum(~same)))
     sequence = names[leftmost]
     if int(sequence.max()) + 1 < len(leftmost):
@@ -113,12 +116,30 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def _order_of_names(names: np.ndarray) -> np.ndarray:
     """Suffix array of a name sequence. Names are written as two digits each, which keeps the alphabet small."""
+    if len(names) < SHORT:
+        return _order_by_doubling(names)
     base = int(np.ceil(np.sqrt(names.max() + 1))) + 1
     digits = np.stack([names // base, names % base], axis=1).ravel()
     order = suffix_array(digits)
     return order[order % 2 == 0] // 2
 
 
+def _order_by_doubling(names: np.ndarray) -> np.ndarray:
+    """Suffix array of a short sequence: ranks by 1, 2, 4, ... names, until all differ."""
+    n, reach = len(names), 1
+    rank = names.astype(np.int64) + 1
+    while True:
+        further = np.zeros(n, np.int64)
+        further[:n - reach] = rank[reach:]
+        pairs = rank * (int(rank.max()) + 1) + further
+        order = np.argsort(pairs, kind="stable")
+        ranked = pairs[order]
+        rank[order] = np.concatenate(([1], 1 + np.cumsum(ranked[1:] != ranked[:-1])))
+        if rank[order[-1]] == n:
+            return order
+        reach *= 2
+
+
 def common_prefixes(text: np.ndarray, order: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Common prefix of each suffix with the one before it in ``order``, by text position.
 
@@ -128,13 +149,13 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, room: np.ndarray) -> np
     than that of the position before.
     """
     n = len(text)
-    before = np.empty(n, np.int64)
+    before = np.empty(n, order.dtype)
     before[order[1:]] = order[:-1]
     before[order[0]] = -1
-    at = np.arange(n)
+    at = np.arange(n, dtype=order.dtype)
     known = np.ones(n, bool)
     known[1:] = (text[:-1] != text[np.maximum(before[1:] - 1, 0)]) | (before[1:] < 1) | (room[:-1] == 0)
-    found = np.zeros(n, np.int64)
+    found = np.zeros(n, order.dtype)
     todo, depth = np.flatnonzero(known & (before >= 0) & (room > 0)), 0
     while len(todo):
         other = before[todo] + depth
