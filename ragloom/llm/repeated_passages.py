@@ -38,8 +38,6 @@ PIECE_STRINGS = 64
 # Text whose pieces are merged before they are shuffled, and text of one suffix array.
 CHUNK_BYTES = 12 << 20
 SHARD_BYTES = 2 << 20
-# Parts that pieces are dealt to, per shuffle partition.
-PARTS_PER_PARTITION = 4
 # Largest table of byte ranges sent to every task; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 
@@ -340,10 +338,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     prepare_workers(spark)
     checkpoint_root(spark)
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One part per shuffle partition: a chunk then gives few rows, each packed with many pieces.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = (rows.mapInArrow(_hash_pieces(parts, width), PACKED)
-             .repartition("part").sortWithinPartitions("part").mapInArrow(_match_pieces(parts), PACKED)
-             .repartition("part").sortWithinPartitions("part")
+             .repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(_match_pieces(parts), PACKED)
+             .repartitionById(parts, "part").sortWithinPartitions("part")
              .mapInArrow(_by_document(width), f"doc_id long, mark int, covered {SPANS_TYPE}, start binary, count binary, anchor binary")
              .checkpoint())
 
