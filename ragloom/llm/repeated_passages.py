@@ -87,11 +87,18 @@ def pieces_of(text: bytes, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray,
 
 
 def first_copies(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pieces by anchor, content and document, and which of them are in the smallest document with that piece."""
-    order = np.lexsort((pieces["doc"], pieces["content"], pieces["anchor"]))
-    doc, anchor, content = (pieces[name][order] for name in ("doc", "anchor", "content"))
-    new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])))
-    return order, doc == doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+    """Positions of the pieces by anchor and content, and which of them are in the smallest document with that piece."""
+    doc, anchor, content = (np.ascontiguousarray(pieces[name]) for name in ("doc", "anchor", "content"))
+    # One number holds the anchor and half of the content hash, which sorts much faster than both in full.
+    key = (anchor.astype(np.uint64) << np.uint64(32)) | (content >> np.uint64(32))
+    order = np.argsort(key)
+    same = key[order][1:] == key[order][:-1]
+    if (same & (content[order][1:] != content[order][:-1])).any():
+        order = np.lexsort((content, anchor))
+        same = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
+    new = np.concatenate(([True], ~same))
+    doc = doc[order]
+    return order, doc == np.minimum.reduceat(doc, np.flatnonzero(new))[np.cumsum(new) - 1]
 
 
 # A piece of text: its document, a mark that tells apart texts stored under one id, where it starts,
