@@ -6,7 +6,11 @@ symbol sequence goes through three tests: chi-squared for a uniform alphabet,
 runs above and below the middle, and serial correlation. Their joint departure
 from randomness is compared with that of ordinary text of the same length in
 the same encoding, simulated from the letter pairs of the whole collection.
-That gives a p-value for "this is ordinary text". Within each class of lengths
+That gives a p-value for "this is ordinary text". Ordinary text hardly ever
+looks random, so most texts are simulated with flatter letter pairs and weighted
+by how much likelier ordinary text is to have them (importance sampling). This
+resolves p-values far below one in the number of texts, as a few keys among
+millions of ordinary tokens need. Within each class of lengths
 the false-discovery rate over all tokens of the collection is held at
 ``FALSE_SHARE`` (Benjamini and Hochberg), so short tokens, of which there are
 many and which look random by chance, need stronger evidence.
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.llm.frames import prepare_workers
@@ -44,7 +48,11 @@ ENCODINGS = {
 }
 # Lower ends of the length classes.
 LENGTHS = (20, 28, 40, 56, 80, 112, 160)
-SIMULATED_TEXTS = 4000
+# Powers of the letter-pair shares that texts are simulated with, from ordinary to uniform, and texts for each.
+FLATTENED = (1, 0.85, 0.7, 0.55, 0.4, 0.25, 0.1, 0)
+SIMULATED_TEXTS = 2000
+# Evidence against ordinary text is the negative logarithm of the p-value in steps of this size, rounded down.
+EVIDENCE_STEP = 0.1
 FALSE_SHARE = 0.01
 
 
@@ -99,23 +107,51 @@ def letter_pairs(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return pairs.reshape(128, 128)
 
 
-def ordinary_departures(pairs: np.ndarray, simulated: int = SIMULATED_TEXTS, seed: int = 3) -> dict[tuple[str, int], np.ndarray]:
-    """Sorted departures of simulated ordinary text, by encoding and length class."""
-    rng, found = np.random.default_rng(seed), {}
-    for name, alphabet in ENCODINGS.items():
-        codes = np.frombuffer(alphabet.encode(), np.uint8)
-        follows = pairs[np.ix_(codes, codes)] + 1e-3 * max(1.0, pairs.sum() / 1e6)
-        steps = np.cumsum(follows / follows.sum(axis=1, keepdims=True), axis=1)
-        first = np.cumsum(follows.sum(axis=1) / follows.sum())
-        text = np.empty((simulated, LENGTHS[-1]), np.int64)
-        text[:, 0] = np.minimum(np.searchsorted(first, rng.random(simulated)), len(codes) - 1)
-        for i in range(1, LENGTHS[-1]):
-            text[:, i] = np.minimum((steps[text[:, i - 1]] < rng.random((simulated, 1))).sum(axis=1), len(codes) - 1)
-        for level, length in enumerate(LENGTHS):
-            found[name, level] = np.sort(departure(text[:, :length], len(codes)))
+def simulated_departures(name: str, pairs: np.ndarray, simulated: int = SIMULATED_TEXTS, seed: int = 3) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length class the sorted departures of simulated texts, and the logarithm of the share of ordinary text up to each."""
+    codes = np.frombuffer(ENCODINGS[name].encode(), np.uint8)
+    rng = np.random.default_rng([seed, list(ENCODINGS).index(name)])
+    follows = pairs[np.ix_(codes, codes)] + 1e-3 * max(1.0, pairs.sum() / 1e6)
+    first = np.stack([follows.sum(axis=1) ** power for power in FLATTENED])
+    first /= first.sum(axis=1, keepdims=True)
+    steps = np.stack([(follows / follows.sum(axis=1, keepdims=True)) ** power for power in FLATTENED])
+    steps /= steps.sum(axis=2, keepdims=True)
+    log_steps, sums = np.log(steps), np.cumsum(steps, axis=2)
+
+    power = np.repeat(np.arange(len(FLATTENED)), simulated)
+    text = np.empty((len(power), LENGTHS[-1]), np.int64)
+    text[:, 0] = np.minimum((np.cumsum(first, axis=1)[power] < rng.random((len(power), 1))).sum(axis=1), len(codes) - 1)
+    # How likely each text is under each power.
+    likely, found = np.log(first)[:, text[:, 0]], []
+    for i in range(1, LENGTHS[-1]):
+        text[:, i] = np.minimum((sums[power, text[:, i - 1]] < rng.random((len(power), 1))).sum(axis=1), len(codes) - 1)
+        likely += log_steps[:, text[:, i - 1], text[:, i]]
+        if i + 1 in LENGTHS:
+            weights = likely[0] - np.logaddexp.reduce(likely, axis=0) - np.log(simulated)
+            departures = departure(text[:, :i + 1], len(codes))
+            order = np.argsort(departures)
+            found.append((departures[order], np.minimum(np.logaddexp.accumulate(weights[order]), 0)))
     return found
 
 
+def ordinary_departures(spark: SparkSession, pairs: np.ndarray) -> dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]:
+    """``simulated_departures`` by encoding and length class, one task for each encoding."""
+    names = list(ENCODINGS)
+
+    def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                departures, shares = zip(*simulated_departures(names[i], pairs))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i] * len(LENGTHS), pa.int64()), pa.array(range(len(LENGTHS)), pa.int32()),
+                     *[pa.array([values.tobytes() for values in column], pa.binary()) for column in (departures, shares)]],
+                    names=["encoding", "level", "departures", "shares"])
+
+    rows = spark.range(0, len(names), 1, len(names)).mapInArrow(simulate, "encoding long, level int, departures binary, shares binary")
+    return {(names[row["encoding"]], row["level"]): (np.frombuffer(row["departures"]), np.frombuffer(row["shares"]))
+            for row in rows.collect()}  # one row per encoding and length class
+
+
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of all secrets of known form, in order."""
     spans = []
@@ -127,10 +163,10 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans + [(m.start(), 2, m.end()) for m in HEX_KEY.finditer(text)])
 
 
-def suspects(text: str, known: list[tuple[int, int, int]], ordinary: dict[tuple[str, int], np.ndarray]) -> list[tuple[int, int, int, int]]:
-    """``(start, end, length class, rank)`` of long tokens outside known secrets.
+def suspects(text: str, known: list[tuple[int, int, int]], ordinary: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int, int, int]]:
+    """``(start, end, length class, evidence)`` of long tokens outside known secrets.
 
-    ``rank`` is how many of the simulated ordinary texts look at least as random.
+    ``evidence`` grows as fewer ordinary texts look at least as random.
     """
     found = []
     for m in TOKEN.finditer(text):
@@ -140,15 +176,16 @@ def suspects(text: str, known: list[tuple[int, int, int]], ordinary: dict[tuple[
             continue
         level = length_class(len(token))
         symbols = np.array([[ENCODINGS[name].index(c) for c in token]])
-        rank = int(np.searchsorted(ordinary[name, level], departure(symbols, len(ENCODINGS[name]))[0], side="right"))
-        found.append((m.start(), m.end(), level, rank))
+        departures, shares = ordinary[name, level]
+        place = np.searchsorted(departures, departure(symbols, len(ENCODINGS[name]))[0], side="right")
+        found.append((m.start(), m.end(), level, int(-shares[min(place, len(shares) - 1)] / EVIDENCE_STEP)))
     return found
 
 
-def _scanned(docs: DataFrame, ordinary: dict[tuple[str, int], np.ndarray]) -> DataFrame:
+def _scanned(docs: DataFrame, ordinary: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(ordinary)
     known_type = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-    more_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("level", pa.int32()), ("rank", pa.int32())]))
+    more_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("level", pa.int32()), ("evidence", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,25 +194,25 @@ def _scanned(docs: DataFrame, ordinary: dict[tuple[str, int], np.ndarray]) -> Da
                 text = value.as_py() or ""
                 spans = known_secrets(text)
                 known.append([dict(zip(("start", "kind", "end"), span)) for span in spans])
-                more.append([dict(zip(("start", "end", "level", "rank"), s)) for s in suspects(text, spans, table.value)])
+                more.append([dict(zip(("start", "end", "level", "evidence"), s)) for s in suspects(text, spans, table.value)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, known_type), pa.array(more, more_type)],
                                              names=["doc_id", "known", "suspects"])
 
     return docs.mapInArrow(scan, "doc_id long, known array<struct<start: long, kind: int, end: long>>, "
-                                 "suspects array<struct<start: long, end: long, level: int, rank: int>>")
+                                 "suspects array<struct<start: long, end: long, level: int, evidence: int>>")
 
 
-def accepted_ranks(scanned: DataFrame, simulated: int = SIMULATED_TEXTS, false_share: float = FALSE_SHARE) -> list[int]:
-    """For each length class the highest rank that counts as a secret, -1 for none."""
-    counts = (scanned.select(F.explode("suspects").alias("s")).groupBy("s.level", "s.rank").count().collect())  # bounded by classes and ranks
-    limits = [-1] * len(LENGTHS)
+def needed_evidence(scanned: DataFrame, false_share: float = FALSE_SHARE) -> list[int | None]:
+    """For each length class the least evidence that counts as a secret, None if none does."""
+    counts = scanned.select(F.explode("suspects").alias("s")).groupBy("s.level", "s.evidence").count().collect()  # bounded by classes and steps
+    limits = [None] * len(LENGTHS)
     for level in range(len(LENGTHS)):
-        ranks = sorted((row["rank"], row["count"]) for row in counts if row["level"] == level)
-        total, seen = sum(n for _, n in ranks), 0
-        for rank, n in ranks:
+        found = sorted(((row["evidence"], row["count"]) for row in counts if row["level"] == level), reverse=True)
+        total, seen = sum(n for _, n in found), 0
+        for evidence, n in found:
             seen += n
-            if (rank + 1) / (simulated + 1) * total <= false_share * seen:
-                limits[level] = rank
+            if np.exp(-evidence * EVIDENCE_STEP) * total <= false_share * seen:
+                limits[level] = evidence
     return limits
 
 
@@ -190,9 +227,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     prepare_workers(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    scanned = _scanned(rows, ordinary_departures(letter_pairs(rows))).checkpoint()
-    limits = F.array(*map(F.lit, accepted_ranks(scanned)))
-    random = F.transform(F.filter("suspects", lambda s: s["rank"] <= F.get(limits, s["level"])),
+    scanned = _scanned(rows, ordinary_departures(docs.sparkSession, letter_pairs(rows))).checkpoint()
+    limits = F.array(*[F.lit(limit).cast("int") for limit in needed_evidence(scanned)])
+    random = F.transform(F.filter("suspects", lambda s: s["evidence"] >= F.get(limits, s["level"])),
                          lambda s: F.struct(s["start"].alias("start"), F.lit(3).alias("kind"), s["end"].alias("end")))
     return scanned.select("doc_id", "known", F.array_sort(F.concat("known", random)).alias("spans"))
 

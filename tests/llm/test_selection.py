@@ -116,6 +116,17 @@ def test_secrets(make_docs, odd_rows):
     assert secret_scan.find_secrets(make_docs([])).count() == 0
 
 
+def test_few_secrets_among_many_ordinary_tokens(make_docs):
+    """All credentials here are drawn at random for the test."""
+    rng = random.Random(4)
+    words = [a + b for a in ("ka", "lo", "mi", "nu", "Pe", "tra") for b in ("ra", "sto", "ten", "ve", "x", "lin")]
+    paths = [rng.choice("/_-").join(rng.choice(words) for _ in range(9)) for _ in range(8000)]
+    keys = [made_up_key(rng, secret_scan.ENCODINGS["base64"], 44) for _ in range(3)]
+    rows = [(i, " ".join(paths[i * 100:i * 100 + 100])) for i in range(80)] + [(100 + i, f"ka {key} lo") for i, key in enumerate(keys)]
+    found = secret_scan.find_secrets(make_docs(rows)).select("doc_id", secret_scan.written("spans").alias("spans")).where("spans <> ''").collect()
+    assert sorted(map(tuple, found)) == [(100 + i, "random:3:47") for i in range(3)]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
