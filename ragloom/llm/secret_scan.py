@@ -37,7 +37,8 @@ HEX_KEY = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# An equals sign belongs to a token only as padding at its end, so name=value is two tokens.
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/=_-]))?")
 # Encodings from the smallest alphabet up, symbols in order of value.
 ENCODINGS = {
     "decimal": string.digits, "hex": string.digits + "abcdef", "upper hex": string.digits + "ABCDEF",

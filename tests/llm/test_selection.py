@@ -127,6 +127,17 @@ def test_few_secrets_among_many_ordinary_tokens(make_docs):
     assert sorted(map(tuple, found)) == [(100 + i, "random:3:47") for i in range(3)]
 
 
+def test_secrets_written_as_name_and_value(make_docs):
+    """All credentials here are drawn at random for the test."""
+    rng = random.Random(6)
+    keys = [made_up_key(rng, secret_scan.ENCODINGS["base64"], 43) for _ in range(3)]
+    prose = "some ordinary words around the setting " * 20
+    texts = [f"sig={keys[0]}", f"AWS_SECRET_ACCESS_KEY={keys[1]}=", f"?an_ordinary_setting_name={keys[2]}&next=1"]
+    rows = [(i, f"{text} {prose}") for i, text in enumerate(texts)]
+    found = secret_scan.find_secrets(make_docs(rows)).select("doc_id", secret_scan.written("spans").alias("spans")).collect()
+    assert sorted(map(tuple, found)) == [(0, "random:4:47"), (1, "random:22:66"), (2, "random:26:69")]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
