@@ -14,7 +14,10 @@ moving the text of all documents or gathering a common passage in one place:
    fetched and dealt to shards. Each shard builds a suffix array by induced
    sorting and the permuted common prefixes (``suffix_array``); neighbouring
    suffixes with ``width`` bytes in common are equal strings.
-4. The covered ranges of a document are united and cut out of its text.
+4. Around a very common passage an anchor has more different pieces than one
+   suffix array can take. Each string in them becomes a piece of its own, with
+   its hash as anchor, and goes through step 2 again.
+5. The covered ranges of a document are united and cut out of its text.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ PIECE_STRINGS = 64
 # Text whose pieces are merged before they are shuffled, and text of one suffix array.
 CHUNK_BYTES = 12 << 20
 SHARD_BYTES = 2 << 20
+# Single strings that are merged before they are shuffled.
+CHUNK_STRINGS = 1 << 20
 # Largest table of byte ranges sent to every task; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 
@@ -153,20 +158,23 @@ def _parts(batches: Batches) -> Iterator[np.ndarray]:
         yield np.concatenate(found)
 
 
-def _hash_pieces(parts: int, width: int):
-    """The pieces of each chunk of documents, dealt by anchor; content zero marks those covered within the chunk."""
-    def dealt(found: list[np.ndarray], anchors: list[np.ndarray]) -> Batches:
-        if not found:
-            return
-        pieces, anchor = np.concatenate(found), np.concatenate(anchors)
-        pieces["anchor"] = anchor & np.uint64(0xFFFFFFFF)
-        part = ((anchor >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-        order, first = first_copies(pieces)
-        pieces, part = pieces[order], part[order]
-        pieces["content"][~first] = 0
-        pieces["anchor"][~first] = 0
-        yield from _dealt(pieces, part, parts)
+def _merged(found: list[np.ndarray], anchors: list[np.ndarray], parts: int) -> Batches:
+    """The pieces of one chunk, dealt by anchor; those covered within the chunk have content zero and are dealt by document."""
+    if not found:
+        return
+    pieces, anchor = np.concatenate(found), np.concatenate(anchors)
+    pieces["anchor"] = anchor & np.uint64(0xFFFFFFFF)
+    part = ((anchor >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    order, first = first_copies(pieces)
+    pieces, part = pieces[order], part[order]
+    pieces["content"][~first] = 0
+    pieces["anchor"][~first] = 0
+    part[~first] = pieces["doc"][~first] % parts
+    yield from _dealt(pieces, part, parts)
+
 
+def _hash_pieces(parts: int, width: int):
+    """The pieces of all texts, merged by chunks of documents."""
     def run(batches: Batches) -> Batches:
         found, anchors, held = [], [], 0
         for batch in batches:
@@ -181,15 +189,44 @@ def _hash_pieces(parts: int, width: int):
                 anchors.append(anchor)
                 held += len(text)
                 if held >= CHUNK_BYTES:
-                    yield from dealt(found, anchors)
+                    yield from _merged(found, anchors, parts)
                     found, anchors, held = [], [], 0
-        yield from dealt(found, anchors)
+        yield from _merged(found, anchors, parts)
 
     return run
 
 
-def _match_pieces(parts: int):
-    """Pieces covered by a copy in a smaller document (content zero) and pieces to compare, dealt by document."""
+def _hash_strings(parts: int, width: int):
+    """Every string that starts in a ``crowded`` range of a text as a piece of its own, merged by chunks."""
+    def run(batches: Batches) -> Batches:
+        found, anchors, held = [], [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                text = row["text"].encode()
+                if row["mark"] != _mark(text):
+                    continue
+                starts = np.concatenate([np.arange(s["start"], s["stop"]) for s in row["crowded"]])
+                hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[i:i + width]) for i in starts.tolist()]), np.uint64).reshape(-1, 2)
+                pieces = np.empty(len(starts), PIECE)
+                pieces["doc"], pieces["mark"], pieces["start"], pieces["count"] = row["doc_id"], row["mark"], starts, 1
+                pieces["content"] = np.maximum(hashes[:, 0], np.uint64(1))
+                found.append(pieces)
+                anchors.append(hashes[:, 1])
+                held += len(starts)
+                if held >= CHUNK_STRINGS:
+                    yield from _merged(found, anchors, parts)
+                    found, anchors, held = [], [], 0
+        yield from _merged(found, anchors, parts)
+
+    return run
+
+
+def _match_pieces(parts: int, width: int, shard_bytes: int):
+    """Pieces covered by a copy in a smaller document and pieces to compare, dealt by document.
+
+    Content is zero for covered pieces, one for those to compare, and two for
+    those to compare whose anchor has over ``shard_bytes`` of different text.
+    """
     def run(batches: Batches) -> Batches:
         for pieces in _parts(batches):
             settled, pieces = pieces[pieces["content"] == 0], pieces[pieces["content"] != 0]
@@ -199,8 +236,10 @@ def _match_pieces(parts: int):
                 covered, kept = pieces[order[~first]], pieces[order[first]]
                 starts = np.flatnonzero(np.concatenate(([True], kept["anchor"][1:] != kept["anchor"][:-1])))
                 several = np.minimum.reduceat(kept["doc"], starts) != np.maximum.reduceat(kept["doc"], starts)
-                compare = kept[np.repeat(several, np.diff(np.append(starts, len(kept))))]
-                covered["content"], compare["content"] = 0, 1
+                crowded = np.add.reduceat(kept["count"].astype(np.int64) + width - 1, starts) > shard_bytes
+                sizes = np.diff(np.append(starts, len(kept)))
+                covered["content"], kept["content"] = 0, np.repeat(1 + crowded, sizes)
+                compare = kept[np.repeat(several, sizes)]
                 found += [covered, compare]
             found = np.concatenate(found)
             if len(found):
@@ -210,7 +249,7 @@ def _match_pieces(parts: int):
 
 
 def _by_document(width: int):
-    """One row per text: its covered ranges, united, and the pieces to compare."""
+    """One row per text: its covered ranges, united, the pieces to compare, and where strings of crowded anchors start."""
     def run(batches: Batches) -> Batches:
         for pieces in _parts(batches):
             pieces = pieces[np.lexsort((pieces["start"], pieces["mark"], pieces["doc"]))]
@@ -218,14 +257,16 @@ def _by_document(width: int):
             cuts = np.concatenate(([0], np.flatnonzero(new) + 1, [len(pieces)]))
             rows = []
             for own in (pieces[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-                covered, compare = own[own["content"] == 0], own[own["content"] == 1]
+                covered, compare, crowded = (own[own["content"] == kind] for kind in range(3))
                 spans = united(covered["start"], covered["count"].astype(np.int64) + width - 1)
-                rows.append((int(own["doc"][0]), int(own["mark"][0]), [{"start": a, "stop": b} for a, b in spans.tolist()],
+                strings = united(crowded["start"], crowded["count"].astype(np.int64))
+                rows.append((int(own["doc"][0]), int(own["mark"][0]), *[[{"start": a, "stop": b} for a, b in found.tolist()] for found in (spans, strings)],
                              [np.ascontiguousarray(compare[name]).tobytes() for name in ("start", "count", "anchor")]))
-            docs, marks, ranges, compare = zip(*rows)
+            docs, marks, ranges, crowded, compare = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(marks, pa.int32()), pa.array(ranges, SPANS),
-                 *[pa.array(column, pa.binary()) for column in zip(*compare)]], names=["doc_id", "mark", "covered", "start", "count", "anchor"])
+                [pa.array(docs, pa.int64()), pa.array(marks, pa.int32()), pa.array(ranges, SPANS), pa.array(crowded, SPANS),
+                 *[pa.array(column, pa.binary()) for column in zip(*compare)]],
+                names=["doc_id", "mark", "covered", "crowded", "start", "count", "anchor"])
 
     return run
 
@@ -332,14 +373,24 @@ def _joined(docs: DataFrame, ranges: DataFrame, size: Column, how: str) -> DataF
     return docs.join(side, F.col("doc_id") == F.col("range_id"), how).drop("range_id")
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
+def _matched(pieces: DataFrame, parts: int, width: int, shard_bytes: int) -> DataFrame:
+    """The packed ``pieces`` matched by anchor and gathered by text."""
+    return (pieces.repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(_match_pieces(parts, width, shard_bytes), PACKED)
+            .repartitionById(parts, "part").sortWithinPartitions("part")
+            .mapInArrow(_by_document(width), f"doc_id long, mark int, covered {SPANS_TYPE}, crowded {SPANS_TYPE}, "
+                                             "start binary, count binary, anchor binary"))
+
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH,
+                             shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id``, the ``kept`` bytes and the ``removed`` byte ranges (start, stop) of every row.
 
     Matches never cross documents and are judged on the texts as given.
     Null and empty texts and texts under ``width`` bytes stay as they are. Rows
     repeated with one id are no earlier documents for each other. A row without
     id keeps its text and removes nothing elsewhere. An empty table gives an
-    empty result; other columns are ignored.
+    empty result; other columns are ignored. Anchors with over ``shard_bytes`` of
+    different text are compared string by string, with the same result.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -347,11 +398,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     # One part per shuffle partition: a chunk then gives few rows, each packed with many pieces.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = (rows.mapInArrow(_hash_pieces(parts, width), PACKED)
-             .repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(_match_pieces(parts), PACKED)
-             .repartitionById(parts, "part").sortWithinPartitions("part")
-             .mapInArrow(_by_document(width), f"doc_id long, mark int, covered {SPANS_TYPE}, start binary, count binary, anchor binary")
-             .checkpoint())
+    texts = _matched(rows.mapInArrow(_hash_pieces(parts, width), PACKED), parts, width, shard_bytes).checkpoint()
 
     wanted = texts.where(F.octet_length("anchor") > 0).select("doc_id", "mark", "start", "count", "anchor")
     compared = (_joined(rows, wanted, 3 * F.octet_length("anchor"), "inner")
@@ -360,6 +407,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 .mapInArrow(_compare_pieces(width), "doc_id long, mark int, start long, stop long")
                 .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("covered")))
     covered = texts.where(F.size("covered") > 0).select("doc_id", "mark", "covered").unionByName(compared)
+    crowded = texts.where(F.size("crowded") > 0).select("doc_id", "mark", "crowded")
+    if not crowded.isEmpty():
+        strings = _joined(rows, crowded, 16 * F.size("crowded"), "inner").mapInArrow(_hash_strings(parts, width), PACKED)
+        covered = covered.unionByName(_matched(strings, parts, width, shard_bytes).where(F.size("covered") > 0).select("doc_id", "mark", "covered"))
     ranges = covered.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "covered")).alias("ranges")).checkpoint()
     size = 16 * F.size(F.flatten("ranges.covered"))
     return _joined(rows, ranges, size, "left").mapInArrow(_cut, f"doc_id long, kept binary, removed {SPANS_TYPE}")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -145,17 +147,32 @@ def brute_passages(rows, width):
     return sorted(result, key=repr)
 
 
-def test_repeated_passages(make_docs, odd_rows):
+@pytest.mark.parametrize("shard_bytes", [repeated_passages.SHARD_BYTES, 200], ids=["suffix arrays", "crowded anchors"])
+def test_repeated_passages(make_docs, odd_rows, shard_bytes):
     shared = "A passage that many of these made-up texts quote in full, word for word, with all its commas."
     periodic = "The " * 400
     rows = odd_rows[:-1] + [(50 + i, f"{i * 7} before {shared} after {i}") for i in range(6)]
     rows += [(60, periodic), (61, "x" + periodic[:700]), (62, shared[10:59]), (63, shared[10:60]), (64, shared[:50] + shared[20:]),
              (65, "first text of an id " + shared), (65, "second text of the same id, longer " + shared)]
-    found = repeated_passages.remove_repeated_passages(make_docs(rows)).collect()
+    found = repeated_passages.remove_repeated_passages(make_docs(rows), shard_bytes=shard_bytes).collect()
     got = sorted([(r["doc_id"], hashlib.sha256(r["kept"]).hexdigest(), sum(s["stop"] - s["start"] for s in r["removed"])) for r in found], key=repr)
     assert got == brute_passages(rows, 50)
 
 
+def test_common_passage_with_many_surroundings_fits_suffix_arrays():
+    footer = "All rights reserved by the made-up publisher of these pages, who may be asked for copies."
+    texts = [f"{hashlib.sha256(str(i).encode()).hexdigest()} {footer}" for i in range(3000)]
+    docs = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(texts)], names=["doc_id", "text"])
+    pieces = repeated_passages._hash_pieces(1, 50)(iter([docs]))
+    matched = np.concatenate(list(repeated_passages._parts(repeated_passages._match_pieces(1, 50, 20_000)(pieces))))
+    assert (matched["content"] == 2).sum() >= 3000
+    compared = matched[matched["content"] == 1]
+    text_of_anchor = Counter()
+    for anchor, count in zip(compared["anchor"].tolist(), compared["count"].tolist()):
+        text_of_anchor[anchor] += count + 49
+    assert max(text_of_anchor.values(), default=0) <= 20_000
+
+
 def test_empty_tables(make_docs):
     docs = make_docs([])
     assert exact_dedup.duplicate_groups(docs).count() == exact_dedup.drop_duplicates(docs).count() == 0
