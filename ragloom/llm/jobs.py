@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.llm import exact_dedup, mixing, page_language, quality_sampling, repeated_passages, rule_cascade, secret_scan, simhash, token_store, word_table
+from ragloom.llm import exact_dedup, marked_words, mixing, page_language, quality_sampling, repeated_passages, rule_cascade, secret_scan, simhash, token_store, word_table
 from ragloom.llm.frames import read_table
 from ragloom.llm.tokens import vocabulary_path
 from ragloom.session import scratch_path
@@ -41,6 +41,14 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document with a ``sentencepiece`` vocabulary, decodes it again and returns checksums of both."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return marked_words.encode_texts(docs, marked_words.vocabulary_path(), decoded_col="decoded").select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ragloom.llm import repair, token_store, word_table
+from ragloom.llm import marked_words, repair, token_store, word_table
 from ragloom.llm.tokens import WordEncoder, vocabulary_path
 from ragloom.session import scratch_path
 
@@ -42,6 +43,37 @@ def test_encode_and_decode(make_docs, odd_rows, tokenizer, table_words):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, found.collect()), key=repr)
 
 
+def test_marked_words(make_docs, odd_rows):
+    path = marked_words.vocabulary_path()
+    library = SentencePieceProcessor(model_file=path)
+    texts = [*ODD_TEXTS, " ", "  lead and trail  ", "▁ mark▁ in ▁text▁", "a\x00b <s> </s> <0x41>", "no " * 3000 + "x" * 3000]
+    rows = odd_rows + [(100 + i, text) for i, text in enumerate(texts)]
+    docs = make_docs(rows)
+    found = marked_words.encode_texts(docs, path, decoded_col="content")
+    assert found.columns == ["doc_id", "lang", "source", "digest", "ids", "content"]
+    want = [(i, library.encode(t or "", add_bos=True, add_eos=True)) for i, t in rows]
+    got = [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist(), r["content"]) for r in found.collect()]
+    assert sorted(got, key=repr) == sorted([(i, ids, library.decode(ids)) for i, ids in want], key=repr)
+    bare = marked_words.encode_texts(docs.select("text"), path, ends=False)
+    assert bare.columns == ["ids"]
+    assert sorted(bytes(r["ids"]) for r in bare.collect()) == sorted(np.array(ids[1:-1], "<u4").tobytes() for _, ids in want)
+    again = marked_words.decode_ids(found.drop("content"), path, text_col="content")
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, found.collect()), key=repr)
+
+
+def test_vocabularies_with_pieces_across_words_are_refused(monkeypatch):
+    class Crossing:  # a made-up vocabulary
+        def get_piece_size(self):
+            return 2
+
+        def id_to_piece(self, i):
+            return ["▁a", "a▁b"][i]
+
+    monkeypatch.setitem(marked_words._PROCESSORS, "made-up", Crossing())
+    with pytest.raises(ValueError, match="cross"):
+        marked_words.check_vocabulary("made-up")
+
+
 def test_grammar_round_trip_and_ranges():
     rng = np.random.default_rng(2)
     for ids in (np.empty(0, np.uint32), np.array([5], np.uint32), np.tile([1, 1, 1, 2], 900), rng.integers(0, 6, 5000), np.full(3000, 7)):
@@ -74,3 +106,4 @@ def test_empty_tables(spark, make_docs):
     token_store.write_token_ids(make_docs([]), path, vocabulary_path(), 2)
     assert token_store.read_token_ids(spark, path).count() == 0
     assert word_table.round_trip(make_docs([]), vocabulary_path()).count() == 0
+    assert marked_words.encode_texts(make_docs([]), marked_words.vocabulary_path()).count() == 0
