@@ -14,6 +14,8 @@ the smaller id. Copies of a store row (the same id) are counted once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -168,18 +170,29 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
     should be cheap to read again: a table, or a computed store that was
     checkpointed or written first.
     """
-    spark = queries.sparkSession
-    group_rows = max(1, min(group_rows, QUERY_GROUP_BYTES // (8 * width)))
-    q = (queries.where(valid_vector(F.col(vector), width))
-         .select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding")))
     s = (store.where(valid_vector(F.col(vector), width))
          .select(F.col(store_key).alias("chunk_id"), F.col(vector).alias("embedding")))
+    q = queries.select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding"))
+    return search_in_groups(q, k, width, lambda ids, vectors: _group_hits(s, ids, vectors, k, width), group_rows)
+
+
+def search_in_groups(queries: DataFrame, k: int, width: int,
+                     hits_of: Callable[[np.ndarray, np.ndarray], tuple[DataFrame, Broadcast]],
+                     group_rows: int = QUERY_GROUP_ROWS) -> tuple[DataFrame, int]:
+    """The ``k`` best hits per query and the number of queries, searched in groups of bounded size.
+
+    ``hits_of`` takes the ids and vectors of a group; it returns hits that hold each
+    query's best ``k``, and the broadcast they read.
+    """
+    spark = queries.sparkSession
+    group_rows = max(1, min(group_rows, QUERY_GROUP_BYTES // (8 * width)))
+    q = queries.where(valid_vector(F.col("embedding"), width)).select("query_id", "embedding")
     # One bounded collect answers both questions: are there queries, and do they fit one group?
     first = q.limit(group_rows + 1).toArrow()
     if first.num_rows == 0:
         return spark.createDataFrame([], "query_id long, rank int, chunk_id long, distance double"), 0
     if first.num_rows <= group_rows:
-        hits, _ = _group_hits(s, *_arrow_group(first, width), k, width)
+        hits, _ = hits_of(*_arrow_group(first, width))
         return _final_ranks(hits, k), first.num_rows
     # Groups run one after the other. Each writes its hits and frees its broadcast, so neither
     # the driver's memory nor the plan grows with the number of queries.
@@ -189,7 +202,7 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
     stored = spark.read.parquet(f"{root}/queries")
     for group, start in enumerate(range(0, n_queries, group_rows)):
         some = stored.where(F.col("_q").between(start, start + group_rows - 1)).select("query_id", "embedding")
-        hits, shared = _group_hits(s, *_arrow_group(some.toArrow(), width), k, width)
+        hits, shared = hits_of(*_arrow_group(some.toArrow(), width))
         _final_ranks(hits, k).write.parquet(f"{root}/hits/part={group}")
         shared.destroy()
     return spark.read.parquet(f"{root}/hits").select("query_id", "rank", "chunk_id", "distance"), n_queries
