@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
-from ragloom.operators.knn import HITS_SCHEMA, block_candidates, knn, search_in_groups, top_k_rows
+from ragloom.operators.knn import HITS_SCHEMA, block_candidates, group_arrays, knn, search_in_groups, top_k_rows
 from ragloom.session import ship_package
 
 log = logging.getLogger(__name__)
@@ -165,7 +165,7 @@ class ClusterIndex:
         Where these lists hold fewer than ``k`` vectors, more are compared. Queries
         without a valid vector have no hits.
         """
-        return search_in_groups(queries, k, width, lambda ids, vectors: self._hits(ids, vectors, k, width, probes))
+        return search_in_groups(queries, k, width, lambda group: self._hits(*group_arrays(group, width), k, width, probes))
 
     def _hits(self, query_ids: np.ndarray, queries: np.ndarray, k: int, width: int, probes: int) -> tuple[DataFrame, Broadcast]:
         spark = self.rows.sparkSession

@@ -61,7 +61,8 @@ def top_k_rows(qi: np.ndarray, ids: np.ndarray, dist: np.ndarray, k: int):
     return qi[keep], ids[keep], dist[keep]
 
 
-def _direct_candidates(queries: np.ndarray, at: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
+def _direct_candidates(queries: np.ndarray, at: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
+                       visible: np.ndarray | None = None):
     """Top k of ``rows`` for the queries at positions ``at``, by the sum of squared differences; NaN comes last."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for start in range(0, len(at) if len(ids) else 0, _QUERY_BLOCK):
@@ -70,23 +71,27 @@ def _direct_candidates(queries: np.ndarray, at: np.ndarray, rows: np.ndarray, id
         with np.errstate(invalid="ignore", over="ignore"):
             for j in range(rows.shape[1]):
                 dist += (queries[some, j][:, None] - rows[None, :, j]) ** 2
-        found.append(top_k_rows(np.repeat(some, len(ids)), np.tile(ids, len(some)), dist.ravel(), k))
+        seen = slice(None) if visible is None else visible[some].ravel()
+        found.append(top_k_rows(np.repeat(some, len(ids))[seen], np.tile(ids, len(some))[seen], dist.ravel()[seen], k))
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 
-def block_candidates(queries: np.ndarray, qnorm: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
+def block_candidates(queries: np.ndarray, qnorm: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
+                     visible: np.ndarray | None = None):
     """Exact top-k candidates of one block of store rows for every query.
 
     Returns (query index, id, exact distance) for all rows that can belong to
-    a query's top k within this block, ties included. Vectors that hold NaN or
+    a query's top k within this block, ties included. ``visible`` may say for
+    each query which rows it can find. Vectors that hold NaN or
     infinity would spoil the matrix product; they are scored one by one.
     """
     plain_q, plain_x = np.isfinite(qnorm), np.isfinite(rows).all(axis=1)
     if not (plain_q.all() and plain_x.all()):
-        parts = [_direct_candidates(queries, np.flatnonzero(plain_q), rows[~plain_x], ids[~plain_x], k),
-                 _direct_candidates(queries, np.flatnonzero(~plain_q), rows, ids, k)]
+        seen = (lambda q, x: None) if visible is None else (lambda q, x: visible[q][:, x])
+        parts = [_direct_candidates(queries, np.flatnonzero(plain_q), rows[~plain_x], ids[~plain_x], k, seen(slice(None), ~plain_x)),
+                 _direct_candidates(queries, np.flatnonzero(~plain_q), rows, ids, k, visible)]
         if plain_q.any() and plain_x.any():
-            at, found, dist = block_candidates(queries[plain_q], qnorm[plain_q], rows[plain_x], ids[plain_x], k)
+            at, found, dist = block_candidates(queries[plain_q], qnorm[plain_q], rows[plain_x], ids[plain_x], k, seen(plain_q, plain_x))
             parts.append((np.flatnonzero(plain_q)[at], found, dist))
         return tuple(np.concatenate(columns) for columns in zip(*parts))
     xnorm = np.einsum("ij,ij->i", rows, rows)
@@ -95,10 +100,12 @@ def block_candidates(queries: np.ndarray, qnorm: np.ndarray, rows: np.ndarray, i
     for q0 in range(0, len(queries), _QUERY_BLOCK):
         qb = queries[q0:q0 + _QUERY_BLOCK]
         approx = qnorm[q0:q0 + _QUERY_BLOCK, None] + xnorm[None, :] - 2.0 * (qb @ rows.T)
+        if visible is not None:
+            approx[~visible[q0:q0 + _QUERY_BLOCK]] = np.inf
         kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
         # Bound on the rounding error of the expanded form, with a wide margin.
         tol = 1e-9 * (qnorm[q0:q0 + _QUERY_BLOCK] + xnorm.max() + 1.0)
-        qi, xi = np.nonzero(approx <= (kth + 2.0 * tol)[:, None])
+        qi, xi = np.nonzero((approx <= (kth + 2.0 * tol)[:, None]) & (approx < np.inf))
         exact = exact_sq_l2(qb[qi], rows[xi])
         out_q.append(qi + q0)
         out_i.append(ids[xi])
@@ -142,7 +149,8 @@ def _group_hits(store: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k:
     return store.mapInArrow(scan, HITS_SCHEMA), shared
 
 
-def _arrow_group(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+def group_arrays(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors (as doubles) of a group of queries."""
     ids = table.column("query_id").to_numpy().astype(np.int64)
     vec = table.column("embedding").combine_chunks()
     values = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -173,26 +181,26 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
     s = (store.where(valid_vector(F.col(vector), width))
          .select(F.col(store_key).alias("chunk_id"), F.col(vector).alias("embedding")))
     q = queries.select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding"))
-    return search_in_groups(q, k, width, lambda ids, vectors: _group_hits(s, ids, vectors, k, width), group_rows)
+    return search_in_groups(q, k, width, lambda group: _group_hits(s, *group_arrays(group, width), k, width), group_rows)
 
 
 def search_in_groups(queries: DataFrame, k: int, width: int,
-                     hits_of: Callable[[np.ndarray, np.ndarray], tuple[DataFrame, Broadcast]],
+                     hits_of: Callable[[pa.Table], tuple[DataFrame, Broadcast]],
                      group_rows: int = QUERY_GROUP_ROWS) -> tuple[DataFrame, int]:
     """The ``k`` best hits per query and the number of queries, searched in groups of bounded size.
 
-    ``hits_of`` takes the ids and vectors of a group; it returns hits that hold each
-    query's best ``k``, and the broadcast they read.
+    ``hits_of`` takes the rows of a group (``group_arrays`` gives their ids and
+    vectors) and returns hits that hold each query's best ``k``, and the broadcast they read.
     """
     spark = queries.sparkSession
     group_rows = max(1, min(group_rows, QUERY_GROUP_BYTES // (8 * width)))
-    q = queries.where(valid_vector(F.col("embedding"), width)).select("query_id", "embedding")
+    q = queries.where(valid_vector(F.col("embedding"), width))
     # One bounded collect answers both questions: are there queries, and do they fit one group?
     first = q.limit(group_rows + 1).toArrow()
     if first.num_rows == 0:
         return spark.createDataFrame([], "query_id long, rank int, chunk_id long, distance double"), 0
     if first.num_rows <= group_rows:
-        hits, _ = hits_of(*_arrow_group(first, width))
+        hits, _ = hits_of(first)
         return _final_ranks(hits, k), first.num_rows
     # Groups run one after the other. Each writes its hits and frees its broadcast, so neither
     # the driver's memory nor the plan grows with the number of queries.
@@ -201,8 +209,8 @@ def search_in_groups(queries: DataFrame, k: int, width: int,
     numbered.write.parquet(f"{root}/queries")
     stored = spark.read.parquet(f"{root}/queries")
     for group, start in enumerate(range(0, n_queries, group_rows)):
-        some = stored.where(F.col("_q").between(start, start + group_rows - 1)).select("query_id", "embedding")
-        hits, shared = hits_of(*_arrow_group(some.toArrow(), width))
+        some = stored.where(F.col("_q").between(start, start + group_rows - 1)).drop("_q")
+        hits, shared = hits_of(some.toArrow())
         _final_ranks(hits, k).write.parquet(f"{root}/hits/part={group}")
         shared.destroy()
     return spark.read.parquet(f"{root}/hits").select("query_id", "rank", "chunk_id", "distance"), n_queries

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ragloom.plans import classify, corpus, graph, refresh, search, store
+from ragloom.plans import classify, corpus, graph, history, refresh, search, store
 from ragloom.plans import sql
 from ragloom.streaming import jobs as streaming
 from tests.conftest import duck, duck_rows, folder, spark_rows
@@ -35,6 +35,7 @@ JOBS = {
     "scan_embedding_store": store.scan_embedding_store,
     "knn_search": search.knn_search,
     "knn_join": search.knn_join,
+    "search_as_of": history.search_as_of,
     "semantic_search": search.semantic_search,
     "fetch_neighbors": search.fetch_neighbors,
     "concat_context": search.concat_context,
