@@ -106,14 +106,14 @@ def first_copies(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, doc == np.minimum.reduceat(doc, np.flatnonzero(new))[np.cumsum(new) - 1]
 
 
-# A piece of text: its document, a mark that tells apart texts stored under one id, where it starts,
+# A piece of text: its document, a hash of its text, which tells apart texts stored under one id, where it starts,
 # its number of strings, and hashes of its anchor and content. Anchors only need to differ within a group.
-PIECE = np.dtype([("doc", "<i8"), ("mark", "u1"), ("start", "<u4"), ("count", "u1"), ("anchor", "<u4"), ("content", "<u8")])
+PIECE = np.dtype([("doc", "<i8"), ("mark", "<i8"), ("start", "<u4"), ("count", "u1"), ("anchor", "<u4"), ("content", "<u8")])
 PACKED = "part int, first long, " + ", ".join(f"{name} binary" for name in PIECE.names)
 
 
 def _mark(text: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(text) & 0xFF
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
 def _packed(part: int, pieces: np.ndarray) -> pa.RecordBatch:
@@ -128,7 +128,7 @@ def _packed(part: int, pieces: np.ndarray) -> pa.RecordBatch:
 
 
 def _unpacked(row: dict) -> np.ndarray:
-    pieces = np.empty(len(row["mark"]), PIECE)
+    pieces = np.empty(len(row["count"]), PIECE)
     pieces["doc"] = np.frombuffer(row["doc"], "<u4" if len(row["doc"]) == 4 * len(pieces) else "<i8")
     pieces["doc"] += row["first"]
     for name in PIECE.names[1:]:
@@ -264,7 +264,7 @@ def _by_document(width: int):
                              [np.ascontiguousarray(compare[name]).tobytes() for name in ("start", "count", "anchor")]))
             docs, marks, ranges, crowded, compare = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(marks, pa.int32()), pa.array(ranges, SPANS), pa.array(crowded, SPANS),
+                [pa.array(docs, pa.int64()), pa.array(marks, pa.int64()), pa.array(ranges, SPANS), pa.array(crowded, SPANS),
                  *[pa.array(column, pa.binary()) for column in zip(*compare)]],
                 names=["doc_id", "mark", "covered", "crowded", "start", "count", "anchor"])
 
@@ -295,7 +295,7 @@ def _fetch_pieces(width: int):
                 rows += [(anchor, row["doc_id"], row["mark"], start, text[start:start + count + width - 1])
                          for start, count, anchor in zip(*columns)]
             columns = zip(*rows) if rows else [()] * 5
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              names=["anchor", "doc_id", "mark", "start", "piece"])
 
@@ -329,7 +329,7 @@ def _compare_pieces(width: int):
         _, docs, marks, starts, pieces = zip(*rows)
         piece, offset, count = covered_strings(np.array(docs), list(pieces), width)
         first = np.array(starts)[piece] + offset
-        return pa.RecordBatch.from_arrays([pa.array(np.array(docs)[piece]), pa.array(np.array(marks)[piece].astype(np.int32)),
+        return pa.RecordBatch.from_arrays([pa.array(np.array(docs)[piece]), pa.array(np.array(marks)[piece]),
                                            pa.array(first), pa.array(first + count + width - 1)], names=["doc_id", "mark", "start", "stop"])
 
     def run(batches: Batches) -> Batches:
@@ -377,7 +377,7 @@ def _matched(pieces: DataFrame, parts: int, width: int, shard_bytes: int) -> Dat
     """The packed ``pieces`` matched by anchor and gathered by text."""
     return (pieces.repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(_match_pieces(parts, width, shard_bytes), PACKED)
             .repartitionById(parts, "part").sortWithinPartitions("part")
-            .mapInArrow(_by_document(width), f"doc_id long, mark int, covered {SPANS_TYPE}, crowded {SPANS_TYPE}, "
+            .mapInArrow(_by_document(width), f"doc_id long, mark long, covered {SPANS_TYPE}, crowded {SPANS_TYPE}, "
                                              "start binary, count binary, anchor binary"))
 
 
@@ -402,9 +402,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     wanted = texts.where(F.octet_length("anchor") > 0).select("doc_id", "mark", "start", "count", "anchor")
     compared = (_joined(rows, wanted, 3 * F.octet_length("anchor"), "inner")
-                .mapInArrow(_fetch_pieces(width), "anchor long, doc_id long, mark int, start long, piece binary")
+                .mapInArrow(_fetch_pieces(width), "anchor long, doc_id long, mark long, start long, piece binary")
                 .repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_compare_pieces(width), "doc_id long, mark int, start long, stop long")
+                .mapInArrow(_compare_pieces(width), "doc_id long, mark long, start long, stop long")
                 .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("covered")))
     covered = texts.where(F.size("covered") > 0).select("doc_id", "mark", "covered").unionByName(compared)
     crowded = texts.where(F.size("crowded") > 0).select("doc_id", "mark", "crowded")

@@ -159,6 +159,17 @@ def test_repeated_passages(make_docs, odd_rows, shard_bytes):
     assert got == brute_passages(rows, 50)
 
 
+def test_texts_of_one_id_lose_only_what_is_repeated(make_docs):
+    """Two texts share an id and the low byte of their hashes; what is cut from one stays in the other."""
+    shared = "A passage of a made-up earlier text, long enough to be cut out wherever it is quoted in full. "
+    first = shared + "x" * 40
+    low = xxhash.xxh3_64_intdigest(first.encode()) & 0xFF
+    second = next(text for i in range(5000) if xxhash.xxh3_64_intdigest((text := f"{i} nothing of this text is found anywhere else, " * 3).encode()) & 0xFF == low)
+    rows = [(1, shared), (7, first), (7, second)]
+    found = repeated_passages.remove_repeated_passages(make_docs(rows)).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in found) == sorted([(1, shared.encode()), (7, b"x" * 40), (7, second.encode())])
+
+
 def test_common_passage_with_many_surroundings_fits_suffix_arrays():
     footer = "All rights reserved by the made-up publisher of these pages, who may be asked for copies."
     texts = [f"{hashlib.sha256(str(i).encode()).hexdigest()} {footer}" for i in range(3000)]
