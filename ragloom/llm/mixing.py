@@ -4,6 +4,8 @@ Every document is repeated as often as a Poisson variable says whose mean is
 the repetition rate its source needs: the target size of the source over its
 size now. The variable is the inverse of the Poisson distribution at a number
 hashed from the document and a seed, so a retried task draws the same counts.
+A large rate is drawn as the sum of many Poisson variables of a small one, which has
+the same distribution, so work grows with the number of copies and no faster.
 No source is ever gathered in one place, whatever its size: sizes are counted
 with map-side aggregation and the copies go to random places in one shuffle.
 Everything is DataFrame operations.
@@ -16,15 +18,15 @@ from pyspark.sql import functions as F
 
 from ragloom.llm.frames import whole_row
 
-# Most sources whose rates are sent to every task; more are joined by a shuffle.
+# Most sources whose rates are sent to every task, under 1 KB each; more are joined by a shuffle.
 BROADCAST_SOURCES = 50_000
+# Largest rate drawn at once, and most copies of a document that one task makes.
+RATE_AT_ONCE = 16
+COPIES_AT_ONCE = 1000
 
 
 def poisson_steps(rate: Column) -> Column:
-    """Cumulative Poisson probabilities of 0, 1, 2, ... as an array, far into the upper tail.
-
-    Terms are summed from their logarithms, so a large rate does not underflow.
-    """
+    """Cumulative Poisson probabilities of 0, 1, 2, ... as an array, far into the upper tail, for rates up to ``RATE_AT_ONCE``."""
     last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
     start = F.struct((-rate).alias("log_term"), F.exp(-rate).alias("total"), F.array(F.exp(-rate)).alias("steps"))
 
@@ -44,8 +46,8 @@ def uniform(*cols: Column) -> Column:
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source",
-                 total: int | None = None) -> tuple[DataFrame, int]:
-    """``source``, ``n_docs`` and ``rate`` per source, and the number of sources.
+                 total: int | None = None) -> tuple[DataFrame, int, float]:
+    """``source``, ``n_docs`` and ``rate`` per source, the number of sources and the largest rate.
 
     ``weights`` names the target share of each source, in any unit; sources it
     leaves out get none, and None weighs all sources alike. ``total`` is the
@@ -59,10 +61,18 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, sourc
                                                   "name string, weight double")
         weighted = (sizes.join(given, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
                     .fillna(0.0, ["weight"]))
-    sums = weighted.agg(F.count("*").alias("sources"), F.sum("n_docs").alias("docs"), F.sum("weight").alias("weight")).first()
+    sums = weighted.agg(F.count("*").alias("sources"), F.sum("n_docs").alias("docs"), F.sum("weight").alias("weight"),
+                        F.max(F.col("weight") / F.col("n_docs")).alias("most")).first()
     size = total if total is not None else (sums["docs"] or 0)
     share = F.col("weight") / F.lit(sums["weight"] or 1.0)
-    return weighted.select("source", "n_docs", (share * size / F.col("n_docs")).alias("rate")), sums["sources"]
+    rates = weighted.select("source", "n_docs", (share * size / F.col("n_docs")).alias("rate"))
+    return rates, sums["sources"], (sums["most"] or 0.0) * size / (sums["weight"] or 1.0)
+
+
+def poisson_count(draw: Column, parts: Column, steps: Column) -> Column:
+    """The sum of ``parts`` Poisson variables, each the inverse of ``steps`` at a number hashed from ``draw``."""
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0).cast("long"),
+                       lambda count, part: count + F.size(F.filter(steps, lambda step: step <= uniform(draw, part))))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id",
@@ -75,18 +85,22 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     own. Rows repeated with one id and text get the same count each. An empty
     table gives an empty result.
     """
-    rates, n_sources = source_rates(docs, weights, source_col, total)
-    rates = rates.select(F.col("source").alias("rated"), poisson_steps(F.col("rate")).alias("steps"))
+    rates, n_sources, most = source_rates(docs, weights, source_col, total)
+    parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / RATE_AT_ONCE)).cast("int")
+    rates = rates.select(F.col("source").alias("rated"), parts.alias("parts"), poisson_steps(F.col("rate") / parts).alias("steps"))
     if n_sources <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     skip = [copy_col] if copy_col else []
     rows = docs.select(whole_row(docs, *skip).alias("row"), F.col(f"`{source_col}`").alias("source"),
                        F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("draw"))
     counted = (rows.join(rates, F.col("source").eqNullSafe(F.col("rated")))
-               .withColumn("at", uniform(F.col("draw")))
-               .withColumn("copies", F.size(F.filter("steps", lambda step: step <= F.col("at")))))
-    copies = (counted.where("copies > 0")
-              .select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+               .withColumn("copies", poisson_count(F.col("draw"), F.col("parts"), F.col("steps"))).where("copies > 0"))
+    spans = counted.select("row", "draw", "copies", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"), F.lit(COPIES_AT_ONCE).cast("long"))).alias("first"))
+    if most > COPIES_AT_ONCE / 2:
+        # Some document may have more copies than one task should make, so its spans are dealt out first.
+        spans = spans.where(F.col("copies") <= COPIES_AT_ONCE).union(spans.where(F.col("copies") > COPIES_AT_ONCE).repartition("draw", "first"))
+    last = F.least(F.col("first") + (COPIES_AT_ONCE - 1), F.col("copies"))
+    copies = (spans.select("row", "draw", F.explode(F.sequence("first", last)).alias("copy"))
               .withColumn("place", F.xxhash64(F.lit(seed + 1), "draw", "copy")))
     # One exchange on a hashed place, then the same order within each partition, is a global shuffle.
     shuffled = copies.repartition("place").sortWithinPartitions("place")

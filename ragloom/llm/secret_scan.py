@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
 # An equals sign belongs to a token only as padding at its end, so name=value is two tokens.
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/=_-]))?")
+# The parts of a token between the signs of one base64 alphabet.
+_PARTS = (re.compile("[A-Za-z0-9_-]{20,}"), re.compile("[A-Za-z0-9+/]{20,}"))
 # Encodings from the smallest alphabet up, symbols in order of value.
 ENCODINGS = {
     "decimal": string.digits, "hex": string.digits + "abcdef", "upper hex": string.digits + "ABCDEF",
@@ -164,22 +168,51 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans + [(m.start(), 2, m.end()) for m in HEX_KEY.finditer(text)])
 
 
+def _evidence(token: str, ordinary: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]) -> tuple[int, float] | None:
+    """Length class of a token and the negative logarithm of its p-value, None where it is too short or fits no encoding."""
+    name = encoding_of(token) if len(token) >= LENGTHS[0] else None
+    if name is None:
+        return None
+    level = length_class(len(token))
+    symbols = np.array([[ENCODINGS[name].index(c) for c in token]])
+    departures, shares = ordinary[name, level]
+    place = np.searchsorted(departures, departure(symbols, len(ENCODINGS[name]))[0], side="right")
+    return level, -shares[min(place, len(shares) - 1)]
+
+
+def _cut_evidence(token: str, ordinary: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int, int, float]]:
+    """``(start, end, length class, evidence)`` of the parts of a token that no single encoding has.
+
+    Such a token joins a key to a path or name. It is cut at the signs of one
+    base64 alphabet or at those of the other, whichever finds more. Having
+    two ways to find something costs the logarithm of two in evidence.
+    """
+    ways = []
+    for part in _PARTS:
+        found = [(m.start(), m.end(), _evidence(m[0], ordinary)) for m in part.finditer(token)]
+        ways.append([(start, end, judged[0], max(judged[1] - np.log(2), 0)) for start, end, judged in found if judged])
+    return max(ways, key=lambda way: max((evidence for *_, evidence in way), default=-1))
+
+
 def suspects(text: str, known: list[tuple[int, int, int]], ordinary: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int, int, int]]:
     """``(start, end, length class, evidence)`` of long tokens outside known secrets.
 
     ``evidence`` grows as fewer ordinary texts look at least as random.
     """
     found = []
+    starts = [start for start, _, _ in known]
+    # How far the known secrets up to each one reach.
+    reach = [0, *accumulate((end for _, _, end in known), max)]
     for m in TOKEN.finditer(text):
-        token = m[0].rstrip("=")
-        name = encoding_of(token) if len(token) >= LENGTHS[0] else None
-        if name is None or any(start < m.end() and end > m.start() for start, _, end in known):
+        if reach[bisect_left(starts, m.end())] > m.start():
             continue
-        level = length_class(len(token))
-        symbols = np.array([[ENCODINGS[name].index(c) for c in token]])
-        departures, shares = ordinary[name, level]
-        place = np.searchsorted(departures, departure(symbols, len(ENCODINGS[name]))[0], side="right")
-        found.append((m.start(), m.end(), level, int(-shares[min(place, len(shares) - 1)] / EVIDENCE_STEP)))
+        token = m[0].rstrip("=")
+        if encoding_of(token):
+            judged = _evidence(token, ordinary)
+            parts = [(0, len(m[0]), *judged)] if judged else []
+        else:
+            parts = _cut_evidence(token, ordinary)
+        found += [(m.start() + start, m.start() + end, level, int(evidence / EVIDENCE_STEP)) for start, end, level, evidence in parts]
     return found
 
 

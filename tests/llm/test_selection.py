@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ragloom.llm import mixing, page_language, quality_sampling, rule_cascade, secret_scan
 from ragloom.llm.frames import read_table
@@ -82,6 +86,34 @@ def test_mixture_reaches_target_weights(spark):
     assert sorted(map(tuple, mixed.collect()), key=repr) == sorted(map(tuple, mixing.mix_sources(docs, {"small": 3, "large": 1}).collect()), key=repr)
 
 
+def test_large_rates(spark):
+    """Five documents of a rare source are repeated about 200,000 times each, by many tasks."""
+    rows = [(i, "rare", "rare") for i in range(5)] + [(10 + i, "common", "common") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, {"rare": 1000, "common": 1}, total=1_001_000).select("doc_id", "source", "copy_no")
+    counts = mixed.groupBy("doc_id", "source").agg(F.count("*").alias("n"), F.count_distinct("copy_no").alias("numbers"), F.max("copy_no").alias("last")).collect()
+    rare = [r["n"] for r in counts if r["source"] == "rare"]
+    assert len(rare) == 5 and all(abs(n - 200_000) < 5 * 200_000 ** 0.5 for n in rare) and len(set(rare)) > 1
+    assert all(r["n"] == r["numbers"] == r["last"] for r in counts)
+
+
+def brute_count(rate, at):
+    """Smallest number whose cumulative Poisson probability exceeds ``at``."""
+    term, total, n = math.exp(-rate), math.exp(-rate), 0
+    while total <= at:
+        n += 1
+        term *= rate / n
+        total += term
+    return n
+
+
+def test_counts_invert_the_distribution(spark):
+    rates = spark.createDataFrame([(r,) for r in (0.0, 0.01, 0.7, 3.0, 16.0)], "rate double")
+    rows = (rates.select("rate", mixing.poisson_steps(F.col("rate")).alias("steps")).crossJoin(spark.range(300).withColumnRenamed("id", "draw"))
+            .select("rate", mixing.uniform(F.col("draw"), F.lit(1)).alias("at"), mixing.poisson_count(F.col("draw"), F.lit(1), F.col("steps")).alias("n")))
+    assert all(r["n"] == brute_count(r["rate"], r["at"]) for r in rows.collect())
+
+
 def test_mixture_of_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     mixed = mixing.mix_sources(docs, total=50 * len(odd_rows))
@@ -138,6 +170,28 @@ def test_secrets_written_as_name_and_value(make_docs):
     assert sorted(map(tuple, found)) == [(0, "random:4:47"), (1, "random:22:66"), (2, "random:26:69")]
 
 
+def test_secrets_joined_to_paths_and_names(make_docs):
+    """All credentials here are drawn at random for the test."""
+    rng = random.Random(7)
+    letters = secret_scan.ENCODINGS["alphanumeric"]
+    keys = [made_up_key(rng, letters, 44) for _ in range(2)]
+    texts = [f"see my-folder/{keys[0]} there", f"see a/b/c/the_{keys[1]}", "see my-folder/with_an/ordinary-file-name/in-it there"]
+    rows = [(i, f"{text} {'some ordinary words around the place ' * 20}") for i, text in enumerate(texts)]
+    found = dict(map(tuple, secret_scan.find_secrets(make_docs(rows)).select("doc_id", secret_scan.written("spans")).collect()))
+    assert found == {0: "random:14:58", 1: "random:14:58", 2: ""}
+
+
+def test_time_of_a_long_list_of_hashes():
+    """100,000 made-up checksums, each followed by a long name: two lists that must not be compared pair by pair."""
+    rng = random.Random(1)
+    text = "\n".join(f"{rng.getrandbits(160):040x} ordinary/folder/file/name" for _ in range(100_000))
+    known = secret_scan.known_secrets(text)
+    flat = {(name, level): (np.array([0.0]), np.array([0.0])) for name in secret_scan.ENCODINGS for level in range(len(secret_scan.LENGTHS))}
+    start = time.process_time()
+    assert len(known) == len(secret_scan.suspects(text, known, flat)) == 100_000
+    assert time.process_time() - start < 120
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
