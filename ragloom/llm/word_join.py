@@ -7,13 +7,12 @@ word of every text through a shuffle. Instead a block of documents (one Arrow
 batch, bounded in bytes) is first rewritten as numbers into the list of its own
 distinct words. Then
 
-1. the word lists of all blocks are reduced to the distinct words of the collection,
-2. each of those is encoded once,
-3. the ids go back to the word lists by a join on the word, and
-4. each block takes, position by position, the ids of its word numbers.
+1. the word lists of all blocks are sorted by word, so equal words meet,
+2. each distinct word is encoded once and its ids go back to all its blocks, and
+3. each block takes, position by position, the ids of its word numbers.
 
-The joins move a word once per block that has it, not once per occurrence. All
-words are treated alike, frequent or not, and nothing is broadcast or collected.
+A word is moved once per block that has it, not once per occurrence. All words
+are treated alike, frequent or not, and nothing is broadcast or collected.
 """
 
 from __future__ import annotations
@@ -53,10 +52,18 @@ def _number_words(batches: Batches) -> Batches:
 
 
 def _word_ids(encode: Callable[[list[str]], list[bytes]]) -> Callable[[Batches], Batches]:
+    """Exchanges words for their ids; rows come sorted by word."""
     def run(batches: Batches) -> Batches:
+        last: tuple[str, bytes] | None = None
         for batch in batches:
-            ids = encode(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["word", "word_ids"])
+            coded = batch.column(2).dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            # A word may go on from the batch before.
+            known = [last[1]] if last and words and words[0] == last[0] else []
+            ids = known + encode(words[len(known):])
+            last = (words[-1], ids[-1]) if words else last
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary()).take(coded.indices)],
+                                             names=["listed_in", "number", "word_ids"])
 
     return run
 
@@ -82,10 +89,11 @@ def encode_by_word(docs: DataFrame, words: Column, encode: Callable[[list[str]],
                            StructField("word_list", ArrayType(StringType()))])
     path = scratch_path(spark, "numbered-words")
     (docs.select(*[F.col(f"`{field.name}`").alias(place) for place, field in zip(places, kept)], words.alias("words"))
-     .mapInArrow(_number_words, numbered).write.parquet(path))
+     .mapInArrow(_number_words, numbered).write.option("compression", "zstd").parquet(path))
     blocks = spark.read.schema(numbered).parquet(path)
     listed = blocks.select(F.col("block").alias("listed_in"), F.posexplode("word_list").alias("number", "word"))
-    encoded = listed.select("word").distinct().mapInArrow(_word_ids(encode), "word string, word_ids binary")
+    encoded = (listed.repartition("word").sortWithinPartitions("word")
+               .mapInArrow(_word_ids(encode), "listed_in long, number int, word_ids binary"))
 
     def join_positions(texts: pa.Table, table: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
@@ -98,6 +106,6 @@ def encode_by_word(docs: DataFrame, words: Column, encode: Callable[[list[str]],
 
     outer = StructType([*inner.fields, *[StructField(f"new_{k}", field.dataType) for k, field in enumerate(new)]])
     found = (blocks.select(*places, "block", "numbers").groupBy("block")
-             .cogroup(listed.join(encoded, "word").select("listed_in", "number", "word_ids").groupBy("listed_in"))
+             .cogroup(encoded.groupBy("listed_in"))
              .applyInArrow(join_positions, outer))
     return found.toDF(*[field.name for field in [*kept, *new]])
