@@ -83,9 +83,9 @@ def test_encoder_reads_whole_texts():
 def test_replaced_tables_change_the_next_answer(spark):
     source = scratch()
     for name in ("completions", "ingredient_examples"):
-        shutil.copyfile(os.path.join(folder("sf0.001"), f"{name}.parquet"), source)
+        shutil.copyfile(os.path.join(folder("sf0.001"), f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
     before = sum(r.n for r in classify.accuracy(spark, source).collect())
-    shutil.copyfile(os.path.join(folder("sf0.01"), "completions.parquet"), source)
+    shutil.copyfile(os.path.join(folder("sf0.01"), "completions.parquet"), os.path.join(source, "completions.parquet"))
     after = sum(r.n for r in classify.accuracy(spark, source).collect())
     assert after == read_table(spark, folder("sf0.01"), "completions").select("completion_id").distinct().count() != before
 
