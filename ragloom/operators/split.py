@@ -65,7 +65,7 @@ def stratified_split(rows: DataFrame, label: str, key: str, test_fraction: float
 
     The test part has ``ceil(test_fraction * n)`` rows. Each label gets the
     floor of its share plus one more for the largest remainders (ties by
-    label) until the total is reached; within a label, rows are taken in
+    label, null first) until the total is reached; within a label, rows are taken in
     the order of ``split_hash`` then key. Quotas use exact integer arithmetic.
     """
     spark = rows.sparkSession
@@ -77,7 +77,7 @@ def stratified_split(rows: DataFrame, label: str, key: str, test_fraction: float
         whole, rem = divmod(total * r["count"], n)
         quotas.append([r[label], whole, rem])
     left = total - sum(q[1] for q in quotas)
-    order = sorted(quotas, key=lambda q: (-q[2], q[0]))
+    order = sorted(quotas, key=lambda q: (-q[2], q[0] is not None, q[0] if q[0] is not None else 0))
     for q in order[:left]:
         q[1] += 1
     label_type = rows.schema[label].dataType.simpleString()

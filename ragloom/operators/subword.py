@@ -1,13 +1,11 @@
 """Chunking at full stops with a subword tokenizer loaded from a file.
 
-The cut rule is the one of ``chunking``: from the last cut, each full stop is
-considered in turn, and once the text from the cut through it holds more
-than ``threshold`` tokens it becomes a chunk. With a subword tokenizer the
-count of a span is not the sum of its sentences' counts (merges cross a
-full stop, and a longer run of punctuation can even take fewer tokens), so
-every candidate span is tokenized whole. The count restarts at each cut, so
-each candidate is at most one chunk long and the work per article stays
-linear in its length times the sentences per chunk.
+The cut rule is the one of ``chunking``: a chunk ends at the first full stop by
+which it holds more than ``threshold`` tokens. With a subword tokenizer the
+count of a span is not the sum of its sentences' counts, as words may run across
+a full stop. Each article is tokenized once, and the tokens of its whole words
+bound the count of any span from above. Only full stops whose bound passes the
+threshold are candidates; there the span is counted exactly.
 
 The tokenizer runs inside Arrow-batched Python tasks, loaded once per
 worker process; Spark spreads the articles over the tasks.
@@ -16,7 +14,9 @@ worker process; Spark spreads the articles over the tasks.
 from __future__ import annotations
 
 import os
+import re
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ CHUNKS_TYPE = "array<struct<text: string, tokens: int>>"
 # the environment variable TOKENIZER_DIR names.
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
+_FULL_STOP = re.compile(r"\.")
+# Most tokens that one character of a cut word can give: one per byte.
+_TOKENS_PER_CHAR = 4
+
 _LOADED: dict[str, object] = {}
 _SHIPPED: set[tuple[str, str]] = set()
 
@@ -73,26 +77,42 @@ def load_tokenizer(path: str):
     return _LOADED[path]
 
 
-def cut_text(text: str, count, threshold: int = CHUNK_THRESHOLD) -> tuple[list[int], list[int]]:
-    """End offsets (code points, exclusive) and token counts of the chunks of ``text``.
-
-    ``count`` gives the tokens of a span, special tokens included.
-    """
-    ends: list[int] = []
-    tokens: list[int] = []
-    start = 0
-    stop = text.find(".")
-    while stop >= 0:
-        end = stop + 1
-        n = count(text[start:end])
-        if n > threshold:
-            ends.append(end)
-            tokens.append(n)
-            start = end
-        stop = text.find(".", end)
+def cut_text(text: str, tokenizer, threshold: int = CHUNK_THRESHOLD,
+             special_tokens: int = SPECIAL_TOKENS) -> tuple[list[int], list[int]]:
+    """End offsets (code points, exclusive) and token counts of the chunks of ``text``, special tokens included."""
+    def count(begin: int, end: int) -> int:
+        return len(tokenizer.encode(text[begin:end], add_special_tokens=False).ids) + special_tokens
+
+    whole = tokenizer.encode(text, add_special_tokens=False)
+    offsets = np.array(whole.offsets, np.int64).reshape(-1, 2)
+    firsts = np.flatnonzero(np.diff(np.array(whole.word_ids, np.int64), prepend=-1))
+    tokens_at = np.append(firsts, len(offsets))  # tokens before each word
+    word_starts = np.append(offsets[firsts, 0], len(text))
+    word_ends = offsets[tokens_at[1:] - 1, 1]
+
+    stops = np.array([match.end() for match in _FULL_STOP.finditer(text)], np.int64)
+    complete = np.searchsorted(word_ends, stops, "right")
+    # Most tokens before each stop: those of complete words and what a cut word can give.
+    reach = np.maximum.accumulate(tokens_at[complete] + _TOKENS_PER_CHAR * np.maximum(stops - word_starts[complete], 0))
+
+    ends, tokens, start, at = [], [], 0, 0
+    while at < len(stops):
+        # The first word of a chunk may be cut, or be read differently at the start of a text.
+        word = int(np.searchsorted(word_ends, start, "right"))
+        cut_word = _TOKENS_PER_CHAR * int(word_ends[word] - start) if word < len(word_ends) else 0
+        spare = threshold - special_tokens - cut_word
+        if spare >= 0:
+            at = max(at, int(np.searchsorted(reach, tokens_at[min(word + 1, len(word_ends))] + spare, "right")))
+        sizes = ((i, count(start, int(stops[i]))) for i in range(at, len(stops)))
+        at, size = next(((i, n) for i, n in sizes if n > threshold), (len(stops), 0))
+        if size:
+            start = int(stops[at])
+            ends.append(start)
+            tokens.append(size)
+            at += 1
     if start < len(text):
         ends.append(len(text))
-        tokens.append(count(text[start:]))
+        tokens.append(count(start, len(text)))
     return ends, tokens
 
 
@@ -106,17 +126,13 @@ def subword_spans(text: Column, tokenizer_path: str, threshold: int = CHUNK_THRE
     @pandas_udf(SPANS_TYPE)
     def spans(texts: pd.Series) -> pd.DataFrame:
         tokenizer = load_tokenizer(tokenizer_path)
-
-        def count(span: str) -> int:
-            return len(tokenizer.encode(span, add_special_tokens=False).ids) + special_tokens
-
         ends, toks = [], []
         for value in texts:
             if value is None:
                 ends.append(None)
                 toks.append(None)
             else:
-                e, t = cut_text(value, count, threshold)
+                e, t = cut_text(value, tokenizer, threshold, special_tokens)
                 ends.append(e)
                 toks.append(t)
         return pd.DataFrame({"ends": ends, "tokens": toks})
@@ -132,13 +148,9 @@ def subword_chunks(text: Column, tokenizer_path: str, threshold: int = CHUNK_THR
     @pandas_udf(CHUNKS_TYPE)
     def chunks(texts: pd.Series) -> pd.Series:
         tokenizer = load_tokenizer(tokenizer_path)
-
-        def count(span: str) -> int:
-            return len(tokenizer.encode(span, add_special_tokens=False).ids) + special_tokens
-
         found = []
         for value in texts:
-            ends, tokens = cut_text(value or "", count, threshold)
+            ends, tokens = cut_text(value or "", tokenizer, threshold, special_tokens)
             found.append([{"text": value[a:b], "tokens": n} for a, b, n in zip([0, *ends], ends, tokens)])
         return pd.Series(found, dtype=object)
 

@@ -90,3 +90,11 @@ def test_urls(spark):
     got = [r[0] for r in df.select(article_url(F.lit("en"), F.col("t"))).collect()]
     base = "https://en.pantrypedia.example/wiki/"
     assert got == [base + s for s in ["a%20b", "a/b", "a%2Bb", "a%2Ab~c", "%C3%A9"]]
+
+
+def test_stratified_split_ties_with_a_null_label(spark):
+    """Three labels of equal size and one test row left over: null comes first."""
+    rows = spark.createDataFrame([(i, [None, 1, 2][i % 3]) for i in range(6)], "id long, label int")
+    out = stratified_split(rows, "label", "id", test_fraction=0.1).collect()
+    assert len(out) == 6
+    assert [r["label"] for r in out if r["split"] == "test"] == [None]
