@@ -1,4 +1,4 @@
-"""Searches answered from the articles as they stood when they were asked."""
+"""Searches and the article versions of their time: past answers, and who searched while a version was current."""
 
 from __future__ import annotations
 
@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
 from ragloom.operators.knn import HITS_SCHEMA, attach_columns, block_candidates, group_arrays, search_in_groups, top_k_rows
+from ragloom.operators.intervals import overlapping, spells
 from ragloom.operators.versions import current_periods
-from ragloom.session import ship_package
+from ragloom.plans.search import nearest, query_vectors, with_chunk_columns
+from ragloom.session import checkpoint_root, ship_package
 from ragloom.sources.store import STORE_MODEL, STORE_WIDTH, searchable
 from ragloom.sources.tables import read_table
 
 SEARCH_K = 10
+# Longest pause within one spell of searches.
+SPELL_GAP_DAYS = 7
+_DAY = 24 * 3600 * 1_000_000
 _ROWS_AT_ONCE = 4096
 _FOR_EVER = np.iinfo(np.int64).max
 
@@ -76,3 +81,33 @@ def search_as_of(spark: SparkSession, folder: str, k: int = SEARCH_K) -> DataFra
     hits, n_queries = knn_as_of(read_table(spark, folder, "search_queries"), chunks, k, STORE_WIDTH)
     found = attach_columns(hits, chunks.select("chunk_id", "title", "doc_id", F.col("since").alias("fetched_at")), n_queries * k)
     return found.select("query_id", "rank", "chunk_id", "distance", "title", "doc_id", "fetched_at")
+
+
+def version_demand(spark: SparkSession, folder: str, gap_days: int = SPELL_GAP_DAYS) -> DataFrame:
+    """Article versions and the spells of searches for their subject that they were current in.
+
+    A search's subject is the title of its nearest chunk; searches of one subject
+    with at most ``gap_days`` between them form a spell. A faulty version
+    reached the searches counted here.
+    """
+    checkpoint_root(spark)
+    hits, bound = nearest(query_vectors(spark, folder), spark, folder, 1)
+    asked = read_table(spark, folder, "search_queries").select("query_id", F.unix_micros("asked_at").alias("at"))
+    searches = with_chunk_columns(hits, bound, spark, folder, ["title"]).join(asked, "query_id").select("title", "at").checkpoint()
+    demand = spells(searches, "title", "at", gap_days * _DAY).checkpoint()
+
+    # A version that was never replaced lasts as long as there are searches.
+    last = searches.agg(F.max("at")).first()[0] or 0
+    versions = article_versions(spark, folder).select(
+        "doc_id", "title", F.unix_micros("fetched_at").alias("since"),
+        F.coalesce(F.unix_micros("until") - 1, F.lit(last)).alias("last"))
+    met = overlapping(versions, demand, "title", ("since", "last"), ("start", "end")).select(
+        "left.doc_id", "left.title", F.col("right.start").alias("spell_start"), F.col("right.end").alias("spell_end"),
+        F.greatest("left.since", "right.start").alias("first"), F.least("left.last", "right.end").alias("last"),
+        # A version replaced within the spell lasts up to the moment of its replacement.
+        (F.least(F.col("left.last") + 1, F.col("right.end")) - F.greatest("left.since", "right.start")).alias("shared")).checkpoint()
+    counts = (overlapping(searches, met, "title", ("at", "at"), ("first", "last"))
+              .groupBy("right.doc_id", "right.spell_start").agg(F.count("*").alias("searches")))
+    return met.join(counts, ["doc_id", "spell_start"], "left").select(
+        "doc_id", "title", F.timestamp_micros("spell_start").alias("spell_start"), F.timestamp_micros("spell_end").alias("spell_end"),
+        F.coalesce("searches", F.lit(0)).alias("searches"), (F.col("shared") / 1e6).alias("shared_seconds"))

@@ -36,6 +36,7 @@ JOBS = {
     "knn_search": search.knn_search,
     "knn_join": search.knn_join,
     "search_as_of": history.search_as_of,
+    "version_demand": history.version_demand,
     "semantic_search": search.semantic_search,
     "fetch_neighbors": search.fetch_neighbors,
     "concat_context": search.concat_context,
