@@ -38,7 +38,8 @@ def distinct_keys(rows: DataFrame, keys: list[str], event_time: str, horizon: st
     return rows.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)
 
 
-def _start(frame: DataFrame, sink, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
+def start_query(frame: DataFrame, sink, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
+    """Start a query that hands each batch to ``sink``: until all rows are read (``once``) or for good."""
     writer = frame.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -60,7 +61,7 @@ def start_article_ingest(spark: SparkSession, source: str, sink_path: str, check
                  .agg(F.max(F.struct("fetched_at", "doc_id", "has_text")).alias("latest"),
                       F.count("*").alias("n_fetches"))
                  .select("title", "latest.doc_id", "latest.fetched_at", "n_fetches", "latest.has_text"))
-    return _start(per_title, upsert_sink(sink_path, ["title"]), checkpoint, "update", once)
+    return start_query(per_title, upsert_sink(sink_path, ["title"]), checkpoint, "update", once)
 
 
 def start_hourly_searches(spark: SparkSession, source: str, sink_path: str, checkpoint: str,
@@ -70,7 +71,7 @@ def start_hourly_searches(spark: SparkSession, source: str, sink_path: str, chec
     hourly = (rows.groupBy(F.window("asked_at", "1 hour").alias("w"))
               .agg(F.count("*").alias("n"), F.count("embedding").alias("with_vector"))
               .select(F.col("w.start").alias("hour_start"), "n", "with_vector"))
-    return _start(hourly, upsert_sink(sink_path, ["hour_start"]), checkpoint, "update", once)
+    return start_query(hourly, upsert_sink(sink_path, ["hour_start"]), checkpoint, "update", once)
 
 
 def start_label_scoring(spark: SparkSession, source: str, examples: DataFrame, sink_path: str,
@@ -84,7 +85,7 @@ def start_label_scoring(spark: SparkSession, source: str, examples: DataFrame, s
               .select("run_id", F.coalesce("truth", F.lit("unknown")).alias("truth"),
                       parse_label(F.col("completion"), F.col("max_new_tokens")).alias("prediction"))
               .groupBy("run_id", "truth", "prediction").agg(F.count("*").alias("n")))
-    return _start(scored, upsert_sink(sink_path, ["run_id", "truth", "prediction"]), checkpoint, "update", once)
+    return start_query(scored, upsert_sink(sink_path, ["run_id", "truth", "prediction"]), checkpoint, "update", once)
 
 
 def start_search_hits(spark: SparkSession, source: str, store: DataFrame, sink_path: str, checkpoint: str,
@@ -110,7 +111,7 @@ def start_search_hits(spark: SparkSession, source: str, store: DataFrame, sink_p
         write_batch(named.select("query_id", "rank", "chunk_id", "distance", "title"), batch_id, sink_path)
         batch.unpersist()
 
-    return _start(rows, answer, checkpoint, "append", once)
+    return start_query(rows, answer, checkpoint, "append", once)
 
 
 def _run(spark: SparkSession, folder: str, table: str, empty: str, starter, keys: list[str] | None,

@@ -8,6 +8,7 @@ import pytest
 
 from ragloom.plans import classify, corpus, graph, history, refresh, search, store
 from ragloom.plans import sql
+from ragloom.streaming import alerts
 from ragloom.streaming import jobs as streaming
 from tests.conftest import duck, duck_rows, folder, spark_rows
 
@@ -65,6 +66,7 @@ JOBS = {
     "streaming_article_ingest": streaming.streaming_article_ingest,
     "streaming_hourly_searches": streaming.streaming_hourly_searches,
     "streaming_label_scoring": streaming.streaming_label_scoring,
+    "streaming_article_alerts": alerts.streaming_article_alerts,
     "streaming_search_hits": streaming.streaming_search_hits,
 }
 

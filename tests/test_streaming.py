@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 
 from ragloom.plans.classify import examples as read_examples
 from ragloom.sources.tables import read_table
-from ragloom.streaming import jobs
-from ragloom.streaming.changelog import appended, current, run_available
+from ragloom.streaming import alerts, jobs
+from ragloom.streaming.changelog import appended, create_log, current, run_available
 from tests.conftest import folder
 
 
@@ -73,6 +73,25 @@ def test_search_hits_restart(spark):
     assert got.groupBy("query_id", "rank").count().where("count > 1").count() == 0
 
 
+def test_alerts_across_restarts(spark):
+    """Searches and fetches arrive in turns, a file of each repeated; each alert comes once."""
+    store = read_table(spark, folder("odd"), "chunk_store")
+    root = tempfile.mkdtemp(prefix="ragloom-alerts-")
+    searches, fetches, titles, found = (os.path.join(root, name) for name in ("searches", "fetches", "titles", "alerts"))
+    log_schema, schema = create_log(spark, titles, alerts.TITLES), create_log(spark, found, alerts.ALERTS)
+    arriving = [(source, _split_table(table, 3)[1]) for source, table in ((searches, "search_queries"), (fetches, "article_dumps"))]
+    for step, numbers in enumerate(([2], [0, 2], [1], [])):
+        for source, files in arriving:
+            os.makedirs(source, exist_ok=True)
+            for number in numbers:
+                os.link(files[number], os.path.join(source, f"{step}-{number}.parquet"))
+        run_available(alerts.start_searched_titles(spark, searches, store, titles, os.path.join(root, "c1")))
+        run_available(alerts.start_article_alerts(spark, titles, log_schema, fetches, found, os.path.join(root, "c2")))
+    full = alerts.streaming_article_alerts(spark, folder("odd"))
+    assert full.count()
+    assert _rows(appended(spark, found, schema).select(*full.columns)) == _rows(full)
+
+
 def test_bounded_dedup_state_matches_exact_when_nothing_is_later_than_the_horizon(spark):
     horizon = {"dedup_horizon": "3650 days"}
     cases = [
