@@ -5,65 +5,104 @@ wherever it stands, so each distinct word of a collection needs encoding only
 once. Joining the ids back by position, row by row, would move every
 word of every text through a shuffle. Instead a block of documents (one Arrow
 batch, bounded in bytes) is first rewritten as numbers into the list of its own
-distinct words. Then
+distinct words, and that list is cut into slices by a hash of the word. Then
 
-1. the word lists of all blocks are sorted by word, so equal words meet,
+1. equal slices of all blocks meet, so equal words do,
 2. each distinct word is encoded once and its ids go back to all its blocks, and
 3. each block takes, position by position, the ids of its word numbers.
 
 A word is moved once per block that has it, not once per occurrence. All words
-are treated alike, frequent or not, and nothing is broadcast or collected.
+are treated alike, frequent or not, and nothing is broadcast or collected. Numbers,
+words and ids travel as compressed lists, a few bytes each.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from ragloom.llm.frames import prepare_workers
 from ragloom.session import scratch_path
 
 Batches = Iterator[pa.RecordBatch]
+# What the first row of a block carries for all of it.
+_CONTENT = pa.struct({"numbers": pa.binary(), "slice_of": pa.binary(),
+                      "lists": pa.list_(pa.struct({"slice": pa.int32(), "words": pa.binary()}))})
 
 
-def _number_words(batches: Batches) -> Batches:
-    """Exchanges the column ``words`` for word numbers; the first row of a block carries its word list."""
-    partition = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(batches):
-        words = batch.column("words")
-        coded = words.flatten().dictionary_encode()
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())]).astype(np.int32)
-        lists = np.full(len(batch) + 1, len(coded.dictionary), np.int32)
-        lists[0] = 0
-        names = [name for name in batch.schema.names if name != "words"]
-        yield pa.RecordBatch.from_arrays(
-            [*[batch.column(name) for name in names],
-             pa.array(np.full(len(batch), partition + number)),
-             pa.ListArray.from_arrays(pa.array(ends), coded.indices),
-             pa.ListArray.from_arrays(pa.array(lists), coded.dictionary)],
-            names=[*names, "block", "numbers", "word_list"])
+def _pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers below 2 to the power 32, all lowest bytes first: small numbers leave long runs of zeros."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def _pack_values(values: list[bytes]) -> bytes:
+    sizes = np.fromiter(map(len, values), "<u4", len(values))
+    return zstandard.compress(np.uint32(len(values)).tobytes() + sizes.tobytes() + b"".join(values))
+
+
+def _unpack_values(packed: bytes) -> list[bytes]:
+    data = zstandard.decompress(packed)
+    n = int(np.frombuffer(data, "<u4", 1)[0])
+    ends = (4 + 4 * n + np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64)).tolist()
+    return [data[begin:end] for begin, end in zip([4 + 4 * n, *ends], ends)]
+
+
+def _number_words(slices: int) -> Callable[[Batches], Batches]:
+    """Exchanges the column ``words`` for their count; the first row of a block carries its numbers and word list."""
+    def run(batches: Batches) -> Batches:
+        partition = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(batches):
+            if not len(batch):
+                continue
+            words = batch.column("words")
+            coded = words.flatten().dictionary_encode()
+            listed = coded.dictionary.cast(pa.binary()).to_pylist()
+            slice_of = np.fromiter((zlib.crc32(word) % slices for word in listed), np.int64, len(listed))
+            lists: dict[int, list[bytes]] = {}
+            for part, word in zip(slice_of.tolist(), listed):
+                lists.setdefault(part, []).append(word)
+            first = {"numbers": _pack_numbers(coded.indices.to_numpy()), "slice_of": _pack_numbers(slice_of),
+                     "lists": [{"slice": part, "words": _pack_values(found)} for part, found in lists.items()]}
+            names = [name for name in batch.schema.names if name != "words"]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(name) for name in names], pa.array(np.full(len(batch), partition + number)),
+                 pa.array(np.arange(len(batch), dtype=np.int32)), pc.list_value_length(words).cast(pa.int32()),
+                 pa.array([first] + [None] * (len(batch) - 1), _CONTENT)],
+                names=[*names, "block", "place", "n_words", "content"])
+
+    return run
 
 
 def _word_ids(encode: Callable[[list[str]], list[bytes]]) -> Callable[[Batches], Batches]:
-    """Exchanges words for their ids; rows come sorted by word."""
+    """Exchanges packed words for their packed ids; rows come sorted by slice, and words of one slice are remembered."""
     def run(batches: Batches) -> Batches:
-        last: tuple[str, bytes] | None = None
+        current, known = None, {}
         for batch in batches:
-            coded = batch.column(2).dictionary_encode()
-            words = coded.dictionary.to_pylist()
-            # A word may go on from the batch before.
-            known = [last[1]] if last and words and words[0] == last[0] else []
-            ids = known + encode(words[len(known):])
-            last = (words[-1], ids[-1]) if words else last
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary()).take(coded.indices)],
-                                             names=["listed_in", "number", "word_ids"])
+            ids = []
+            for part, packed in zip(batch.column("slice").to_pylist(), batch.column("words").to_pylist()):
+                if part != current:
+                    current, known = part, {}
+                words = _unpack_values(packed)
+                new = [word for word in words if word not in known]
+                known.update(zip(new, encode([word.decode() for word in new]) if new else []))
+                ids.append(_pack_values([known[word] for word in words]))
+            yield pa.RecordBatch.from_arrays([batch.column("listed_in"), batch.column("slice"), pa.array(ids, pa.binary())],
+                                             names=["listed_in", "slice", "word_ids"])
 
     return run
 
@@ -85,27 +124,33 @@ def encode_by_word(docs: DataFrame, words: Column, encode: Callable[[list[str]],
     # Kept columns go by position, so that none clashes with a column made here.
     places = [f"kept_{k}" for k in range(len(kept))]
     inner = StructType([StructField(place, field.dataType) for place, field in zip(places, kept)])
-    numbered = StructType([*inner.fields, StructField("block", LongType()), StructField("numbers", ArrayType(IntegerType())),
-                           StructField("word_list", ArrayType(StringType()))])
+    numbered = StructType([*inner.fields, StructField("block", LongType()), StructField("place", IntegerType()),
+                           StructField("n_words", IntegerType()), StructField("content", from_arrow_type(_CONTENT))])
+    # Twice as many slices as tasks, so that hashing deals them evenly.
+    slices = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "numbered-words")
     (docs.select(*[F.col(f"`{field.name}`").alias(place) for place, field in zip(places, kept)], words.alias("words"))
-     .mapInArrow(_number_words, numbered).write.option("compression", "zstd").parquet(path))
+     .mapInArrow(_number_words(slices), numbered).write.option("compression", "zstd").parquet(path))
     blocks = spark.read.schema(numbered).parquet(path)
-    listed = blocks.select(F.col("block").alias("listed_in"), F.posexplode("word_list").alias("number", "word"))
-    encoded = (listed.repartition("word").sortWithinPartitions("word")
-               .mapInArrow(_word_ids(encode), "listed_in long, number int, word_ids binary"))
+    listed = blocks.select(F.col("block").alias("listed_in"), F.explode("content.lists").alias("list")).select("listed_in", "list.*")
+    encoded = (listed.repartition("slice").sortWithinPartitions("slice")
+               .mapInArrow(_word_ids(encode), "listed_in long, slice int, word_ids binary"))
 
     def join_positions(texts: pa.Table, table: pa.Table) -> pa.Table:
-        texts = texts.combine_chunks()
-        by_number = table.sort_by("number").column("word_ids").combine_chunks()
-        numbers = pa.chunked_array(texts.column("numbers")).combine_chunks() if len(texts) else pa.array([], pa.list_(pa.int32()))
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(numbers).to_numpy())]).astype(np.int32)
-        ids = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), by_number.take(numbers.flatten())), b"")
+        texts = texts.sort_by("place").combine_chunks()
+        ends = np.concatenate([[0], np.cumsum(texts.column("n_words").to_numpy())]).astype(np.int32)
+        # Ids come in order of slice, and within one in the order of the word list.
+        order = np.argsort(_unpack_numbers(texts.column("slice_of")[0].as_py()), kind="stable")
+        at = np.empty(len(order), np.int64)
+        at[order] = np.arange(len(order))
+        found = pa.array([value for packed in table.sort_by("slice").column("word_ids").to_pylist() for value in _unpack_values(packed)], pa.binary())
+        by_position = found.take(pa.array(at[_unpack_numbers(texts.column("numbers")[0].as_py())]))
+        ids = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), by_position), b"")
         return pa.Table.from_arrays([*[texts.column(place) for place in places], *(finish(ids) if finish else [ids])],
                                     names=[*places, *[f"new_{k}" for k in range(len(new))]])
 
     outer = StructType([*inner.fields, *[StructField(f"new_{k}", field.dataType) for k, field in enumerate(new)]])
-    found = (blocks.select(*places, "block", "numbers").groupBy("block")
+    found = (blocks.select(*places, "block", "place", "n_words", "content.numbers", "content.slice_of").groupBy("block")
              .cogroup(encoded.groupBy("listed_in"))
              .applyInArrow(join_positions, outer))
     return found.toDF(*[field.name for field in [*kept, *new]])
