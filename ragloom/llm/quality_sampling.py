@@ -13,6 +13,7 @@ that of nearly all good documents held out from the target model.
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ from ragloom.llm.frames import prepare_workers
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 BUCKETS = 1 << 16
 # Most labelled documents used: half fits the target model, half sets how many documents to draw.
 LABELLED_DOCUMENTS = 20_000
@@ -98,7 +101,8 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     ``labels`` has ``doc_id`` and ``quality`` (1 for good). Columns of ``docs`` with
     the three names are replaced. Rows that tie with the last one kept stay
     too, so repeated rows share their fate; null and empty texts weigh zero.
-    Without good labels every row is kept; an empty table gives an empty result.
+    Without good labels, or with so few that one half has none, every row is kept and a
+    warning logged; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -106,13 +110,16 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     order = F.xxhash64(F.lit(seed), "doc_id")
     good = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().orderBy(order, "doc_id")
             .limit(LABELLED_DOCUMENTS).select(F.col("doc_id").alias("good_id"), (F.pmod(order, F.lit(2)) == 0).alias("fits")).checkpoint())
-    ratios = log_ratios(docs, good.where("fits").select("good_id"), id_col, text_col)
+    halves = [good.where("fits"), good.where("NOT fits")]
+    if any(half.isEmpty() for half in halves):
+        log.warning("too few documents are labelled good to tell others apart: all are kept")
+    ratios = log_ratios(docs, halves[0].select("good_id"), id_col, text_col)
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), F.col(f"`{id_col}`"), F.col(f"`{text_col}`")), 11) + 0.5) / float(2 ** 53)
     weighed = (with_log_weights(docs, ratios, text_col)
                .withColumn("sample_key", F.col("log_weight") / TEMPERATURE - F.log(-F.log(drawn))))
 
     keys = weighed.select(F.col(f"`{id_col}`").alias("id"), "log_weight", "sample_key").checkpoint()
-    held_out = keys.join(F.broadcast(good.where("NOT fits")), F.col("id") == F.col("good_id"), "left_semi")
+    held_out = keys.join(F.broadcast(halves[1]), F.col("id") == F.col("good_id"), "left_semi")
     least = held_out.agg(F.percentile("log_weight", F.lit(1 - recall))).first()[0]
     k = keys.where(F.col("log_weight") >= least).count() if least is not None else 0
     if not k:

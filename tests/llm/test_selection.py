@@ -71,6 +71,15 @@ def test_sampling_of_odd_rows(spark, make_docs, odd_rows):
     assert quality_sampling.resample(make_docs([]), labels).count() == 0
 
 
+def test_sampling_with_a_single_good_label_says_that_it_keeps_all(spark, make_docs, caplog):
+    docs = make_docs([(i, f"{'good' if i % 2 else 'bad'} text {i}") for i in range(40)])
+    for label in (1, 3, 5):
+        caplog.clear()
+        found = quality_sampling.resample(docs, spark.createDataFrame([(label, 1)], "doc_id long, quality int"))
+        assert found.where("kept").count() == 40
+        assert "too few" in caplog.text
+
+
 def test_mixture_reaches_target_weights(spark):
     rows = [(i, f"text {i}", "large" if i % 10 else "small") for i in range(20_000)] + [(i, None, None) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
