@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
+from ragloom.operators.cells import ODD_LIST, assign_lists, finite_vector
 from ragloom.operators.knn import HITS_SCHEMA, block_candidates, group_arrays, knn, search_in_groups, top_k_rows
 from ragloom.session import ship_package
 
@@ -40,17 +41,10 @@ TRIAL_QUERIES = 200
 TARGET_RECALL = 0.97
 # Lists named one by one in the filter on the saved rows; more are read without a filter.
 FILTERED_LISTS = 1000
-# The list of vectors without a nearest centre.
-ODD_LIST = -1
 
 _ROWS_AT_ONCE = 4096
 
 
-def finite_vector(vector):
-    """True when no element is NaN or infinite."""
-    return F.forall(vector, lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-
-
 def fit_centres(vectors: DataFrame, centres: int, seed: int = 11, key: str = "chunk_id") -> np.ndarray:
     """At most ``centres`` cluster centres of ``embedding``, from a sample chosen by a hash of ``key``.
 
@@ -67,32 +61,6 @@ def fit_centres(vectors: DataFrame, centres: int, seed: int = 11, key: str = "ch
     return np.unique(np.array(found), axis=0)
 
 
-def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Position of each row's nearest centre; ``ODD_LIST`` for rows with NaN or infinity."""
-    plain = np.isfinite(rows).all(axis=1)
-    found = np.full(len(rows), ODD_LIST, np.int32)
-    if plain.any() and len(centres):
-        found[plain] = np.argmin((centres ** 2).sum(axis=1) - 2 * rows[plain] @ centres.T, axis=1)
-    return found
-
-
-def assign_lists(vectors: DataFrame, centres: np.ndarray, width: int, key: str = "chunk_id") -> DataFrame:
-    """``chunk_id``, ``embedding`` and ``list``, the position of the nearest centre."""
-    spark = vectors.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(centres)
-
-    def assign(batches):
-        for batch in batches:
-            rows = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
-            lists = [nearest_centre(rows[start:start + _ROWS_AT_ONCE], shared.value) for start in range(0, len(rows), _ROWS_AT_ONCE)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(lists or [np.empty(0, np.int32)]))],
-                                             names=["chunk_id", "embedding", "list"])
-
-    rows = vectors.select(F.col(key).cast("long").alias("chunk_id"), F.col("embedding").cast("array<float>").alias("embedding"))
-    return rows.mapInArrow(assign, "chunk_id long, embedding array<float>, list int")
-
-
 def save_index(vectors: DataFrame, path: str, width: int, centres: int | None = None) -> None:
     """Write an index of ``chunk_id`` and ``embedding`` (valid vectors, each id once) to ``path``.
 
@@ -103,7 +71,7 @@ def save_index(vectors: DataFrame, path: str, width: int, centres: int | None =
     if centres is None:
         centres = min(MOST_CENTRES, max(1, round(vectors.count() ** 0.5)))
     fitted = fit_centres(vectors, centres)
-    (assign_lists(vectors, fitted, width).repartitionByRange("list", "chunk_id").sortWithinPartitions("list", "chunk_id")
+    (assign_lists(vectors.withColumn("embedding", F.col("embedding").cast("array<float>")), fitted, width).repartitionByRange("list", "chunk_id").sortWithinPartitions("list", "chunk_id")
      .write.mode("overwrite").parquet(f"{path}/rows"))
     sizes = {row["list"]: row["count"] for row in spark.read.parquet(f"{path}/rows").groupBy("list").count().collect()}
     table = [(i, fitted[i].tolist() if i >= 0 else None, sizes.get(i, 0)) for i in range(ODD_LIST, len(fitted))]

@@ -1,14 +1,18 @@
 """Exact k-nearest-neighbour search by squared Euclidean distance.
 
-The store is the large side and is never shuffled. Queries are cut into
-groups of at most ``group_rows`` vectors; each group is broadcast, and every
-store partition scans its rows once per group with NumPy inside
-``mapInArrow``, keeping a running top-k per query. Only those k rows per
-query and partition are shuffled, by query id, to pick the final k.
-
-Distances are exact: a matrix product proposes candidates, every row within
-a proven rounding bound of the k-th proposal is rescored as the sum of
-squared differences in double, added position by position, and ties go to
+Queries are cut into groups of at most ``group_rows`` vectors. Each group is
+broadcast, and every store partition scans its rows once per group with NumPy
+inside ``mapInArrow``, keeping a running top-k per query. Only those rows are
+shuffled, by query id, to pick the final k.
+
+One group is compared with the store as it lies. For more groups the store is
+first written in cells of vectors that lie close together, and each query gets a
+limit that its k-th neighbour cannot exceed. A query skips every block of rows
+that lies wholly beyond its limit, so it is compared with a part of the store.
+
+Distances are exact: a matrix product in single precision proposes candidates.
+Every row that its rounding error may have kept from the limit is scored as the
+sum of squared differences in double, added position by position, and ties go to
 the smaller id. Copies of a store row (the same id) are counted once.
 """
 
@@ -23,14 +27,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
+from ragloom.operators.cells import arrange, distinct_sample, vectors_of
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path, ship_package
 
 # Query vectors broadcast at once, in rows and in bytes of doubles.
-QUERY_GROUP_ROWS = 20_000
+QUERY_GROUP_ROWS = 50_000
 QUERY_GROUP_BYTES = 32 << 20
+# Store rows that give every query its first limit.
+LIMIT_ROWS = 8192
 _QUERY_BLOCK = 1024
-_ROW_BLOCK = 4096
+_ROW_BLOCK = 2048
+_SHELL_ROWS = 256
+# Candidates scored at once, and the largest squared length that single precision can compare.
+_PAIRS_AT_ONCE = 1 << 16
+_LARGEST = 1e30
+
+# Whether queries can find rows, for arrays of their positions.
+Visible = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+# Hits of a group of queries, and the broadcast that they read.
+HitsOf = Callable[[pa.Table], tuple[DataFrame, Broadcast]]
 
 HITS_SCHEMA = "query_id long, chunk_id long, distance double"
 
@@ -62,7 +79,7 @@ def top_k_rows(qi: np.ndarray, ids: np.ndarray, dist: np.ndarray, k: int):
 
 
 def _direct_candidates(queries: np.ndarray, at: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
-                       visible: np.ndarray | None = None):
+                       visible: Visible | None = None):
     """Top k of ``rows`` for the queries at positions ``at``, by the sum of squared differences; NaN comes last."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for start in range(0, len(at) if len(ids) else 0, _QUERY_BLOCK):
@@ -71,90 +88,197 @@ def _direct_candidates(queries: np.ndarray, at: np.ndarray, rows: np.ndarray, id
         with np.errstate(invalid="ignore", over="ignore"):
             for j in range(rows.shape[1]):
                 dist += (queries[some, j][:, None] - rows[None, :, j]) ** 2
-        seen = slice(None) if visible is None else visible[some].ravel()
+        seen = slice(None) if visible is None else visible(some[:, None], np.arange(len(ids))).ravel()
         found.append(top_k_rows(np.repeat(some, len(ids))[seen], np.tile(ids, len(some))[seen], dist.ravel()[seen], k))
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 
 def block_candidates(queries: np.ndarray, qnorm: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
-                     visible: np.ndarray | None = None):
+                     visible: Visible | None = None, limit: np.ndarray | None = None):
     """Exact top-k candidates of one block of store rows for every query.
 
     Returns (query index, id, exact distance) for all rows that can belong to
-    a query's top k within this block, ties included. ``visible`` may say for
-    each query which rows it can find. Vectors that hold NaN or
-    infinity would spoil the matrix product; they are scored one by one.
+    a query's top k within this block, ties included. Rows farther than a
+    query's ``limit`` may be left out. ``visible`` tells for positions of
+    queries and rows whether the query can find the row. Vectors that hold NaN,
+    infinity or huge numbers would spoil the matrix product; they are scored one by one.
+    """
+    limit = np.full(len(queries), np.inf) if limit is None else limit
+    with np.errstate(invalid="ignore", over="ignore"):
+        plain_q, plain_x = qnorm < _LARGEST, np.einsum("ij,ij->i", rows, rows) < _LARGEST
+    if plain_q.all() and plain_x.all():
+        return _near_candidates(queries, qnorm, np.arange(len(queries)), rows, ids, k, visible, limit)
+    odd, even = np.flatnonzero(~plain_x), np.flatnonzero(plain_x)
+
+    def seen(part: np.ndarray) -> Visible | None:
+        return None if visible is None else lambda q, x: visible(q, part[x])
+
+    parts = [_direct_candidates(queries, np.flatnonzero(plain_q), rows[odd], ids[odd], k, seen(odd)),
+             _direct_candidates(queries, np.flatnonzero(~plain_q), rows, ids, k, visible),
+             _near_candidates(queries, qnorm, np.flatnonzero(plain_q), rows[even], ids[even], k, seen(even), limit)]
+    return tuple(np.concatenate(columns) for columns in zip(*parts))
+
+
+def _near_candidates(queries: np.ndarray, qnorm: np.ndarray, at: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
+                     visible: Visible | None, limit: np.ndarray):
+    """``block_candidates`` for the queries at positions ``at``, where all numbers are plain."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if not len(at) or not len(ids):
+        return found[0]
+    # Seen from the middle of the block, numbers are small and so are rounding errors.
+    middle = rows.mean(axis=0)
+    moved = rows - middle
+    xnorm = np.einsum("ij,ij->i", moved, moved)
+    outward = np.argsort(-xnorm)
+    moved, xnorm, ids, rows = moved[outward], xnorm[outward], ids[outward], rows[outward]
+    # A row is no nearer to a query than the middle is, less the row's distance from it. Rows are cut
+    # into shells, the outermost first, and queries are sorted by how far in they have to look.
+    scale = qnorm[at] + middle @ middle
+    away = np.sqrt(np.maximum(scale - 2.0 * (queries @ middle)[at] - 1e-9 * scale, 0.0))
+    reach = away * (1 - 1e-9) - np.sqrt(limit[at]) * (1 + 1e-9)
+    radius = np.sqrt(xnorm) * (1 + 1e-9)
+    within = np.flatnonzero(reach <= radius[0])
+    within = within[np.argsort(reach[within])]
+    at, reach = at[within], reach[within]
+    # More than the rounding error of a product of this width, as a share of both squared lengths.
+    slack = 4 * (rows.shape[1] + 8) * 2.0 ** -24
+    table = np.column_stack([moved, xnorm * (1 - slack)]).astype(np.float32)
+    for start in range(0, len(at), _QUERY_BLOCK):
+        some = at[start:start + _QUERY_BLOCK]
+        asked = queries[some] - middle
+        norm = np.einsum("ij,ij->i", asked, asked)
+        asked = np.column_stack([-2.0 * asked, np.ones(len(some))]).astype(np.float32)
+        bound = limit[some]
+        free = np.flatnonzero(np.isinf(bound))
+        if len(free):
+            first = asked[free] @ table.T
+            if visible is not None:
+                first[~visible(some[free, None], outward)] = np.inf
+            kk = min(k, len(ids))
+            kth = np.partition(first, kk - 1, axis=1)[:, kk - 1].astype(np.float64)
+            bound[free] = np.maximum(kth + norm[free], 0.0) + 2 * slack * (norm[free] + xnorm[0]) + 1e-30
+        most = (bound * (1 + slack) - norm * (1 - slack) + 1e-30).astype(np.float32)
+        for shell in range(0, len(ids), _SHELL_ROWS):
+            n = int(np.searchsorted(reach[start:start + _QUERY_BLOCK], radius[shell], "right"))
+            if not n:
+                break
+            # The squared distance less the query's squared length.
+            score = asked[:n] @ table[shell:shell + _SHELL_ROWS].T
+            met = np.flatnonzero(score.min(axis=1) <= most[:n])
+            qi, xi = np.nonzero(score[met] <= most[met, None])
+            qi, xi = met[qi], xi + shell
+            if visible is not None:
+                seen = visible(some[qi], outward[xi])
+                qi, xi = qi[seen], xi[seen]
+            for pair in range(0, len(qi), _PAIRS_AT_ONCE):
+                q, x = some[qi[pair:pair + _PAIRS_AT_ONCE]], xi[pair:pair + _PAIRS_AT_ONCE]
+                exact = exact_sq_l2(queries[q], rows[x])
+                near = exact <= limit[q]
+                found.append((q[near], ids[x[near]], exact[near]))
+                if near.sum() > _PAIRS_AT_ONCE // 2:
+                    # Of many equally near rows only the first k can count.
+                    found[-1] = top_k_rows(*found[-1], k)
+    return tuple(np.concatenate(columns) for columns in zip(*found))
+
+
+class Nearest:
+    """The ``k`` nearest rows met so far of each query, as blocks of store rows are added.
+
+    ``limit`` may give a distance per query that its k-th neighbour does not exceed.
     """
-    plain_q, plain_x = np.isfinite(qnorm), np.isfinite(rows).all(axis=1)
-    if not (plain_q.all() and plain_x.all()):
-        seen = (lambda q, x: None) if visible is None else (lambda q, x: visible[q][:, x])
-        parts = [_direct_candidates(queries, np.flatnonzero(plain_q), rows[~plain_x], ids[~plain_x], k, seen(slice(None), ~plain_x)),
-                 _direct_candidates(queries, np.flatnonzero(~plain_q), rows, ids, k, visible)]
-        if plain_q.any() and plain_x.any():
-            at, found, dist = block_candidates(queries[plain_q], qnorm[plain_q], rows[plain_x], ids[plain_x], k, seen(plain_q, plain_x))
-            parts.append((np.flatnonzero(plain_q)[at], found, dist))
-        return tuple(np.concatenate(columns) for columns in zip(*parts))
-    xnorm = np.einsum("ij,ij->i", rows, rows)
-    kk = min(k, len(ids))
-    out_q, out_i, out_d = [], [], []
-    for q0 in range(0, len(queries), _QUERY_BLOCK):
-        qb = queries[q0:q0 + _QUERY_BLOCK]
-        approx = qnorm[q0:q0 + _QUERY_BLOCK, None] + xnorm[None, :] - 2.0 * (qb @ rows.T)
-        if visible is not None:
-            approx[~visible[q0:q0 + _QUERY_BLOCK]] = np.inf
-        kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-        # Bound on the rounding error of the expanded form, with a wide margin.
-        tol = 1e-9 * (qnorm[q0:q0 + _QUERY_BLOCK] + xnorm.max() + 1.0)
-        qi, xi = np.nonzero((approx <= (kth + 2.0 * tol)[:, None]) & (approx < np.inf))
-        exact = exact_sq_l2(qb[qi], rows[xi])
-        out_q.append(qi + q0)
-        out_i.append(ids[xi])
-        out_d.append(exact)
-    return np.concatenate(out_q), np.concatenate(out_i), np.concatenate(out_d)
-
-
-def _scan_partition(batches, query_ids: np.ndarray, queries: np.ndarray, k: int, width: int):
-    qnorm = np.einsum("ij,ij->i", queries, queries)
-    best_q = np.empty(0, dtype=np.int64)
-    best_i = np.empty(0, dtype=np.int64)
-    best_d = np.empty(0, dtype=np.float64)
+
+    def __init__(self, queries: np.ndarray, k: int, limit: np.ndarray | None = None):
+        self.queries, self.k = queries, k
+        with np.errstate(invalid="ignore", over="ignore"):
+            self.norms = np.einsum("ij,ij->i", queries, queries)
+        self.limit = np.full(len(queries), np.inf) if limit is None else limit.copy()
+        self.best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self.waiting = 0
+
+    def add(self, rows: np.ndarray, ids: np.ndarray, visible: Visible | None = None) -> None:
+        """Compare a block of rows, in which each id occurs once, with the queries."""
+        found = block_candidates(self.queries, self.norms, rows, ids, self.k, visible, self.limit)
+        self.best.append(found)
+        self.waiting += len(found[0])
+        if 4 * self.waiting >= self.k * len(self.queries):
+            self.rows()
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query positions, ids and distances of the nearest rows."""
+        best = top_k_rows(*[np.concatenate(columns) for columns in zip(*self.best)], self.k)
+        self.best, self.waiting = [best], 0
+        self.limit = np.fmin(self.limit, kth_distance(best, len(self.queries), self.k))
+        return best
+
+
+def kth_distance(best: tuple[np.ndarray, np.ndarray, np.ndarray], n_queries: int, k: int) -> np.ndarray:
+    """The distance of each query's k-th row in ``best``; infinite where there is none or it is NaN."""
+    counts = np.bincount(best[0], minlength=n_queries)
+    full, ends = counts == k, np.cumsum(counts)
+    found = np.full(n_queries, np.inf)
+    found[full] = np.fmin(best[2][ends[full] - 1], np.inf)
+    return found
+
+
+def _scan_partition(batches, query_ids: np.ndarray, queries: np.ndarray, k: int, width: int, limit: np.ndarray | None = None):
+    nearest = Nearest(queries, k, limit)
     for batch in batches:
         if batch.num_rows == 0:
             continue
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        flat = batch.column(1).flatten().to_numpy(zero_copy_only=False)
-        rows = flat.astype(np.float64).reshape(-1, width)
-        _, first = np.unique(ids, return_index=True)
-        ids, rows = ids[first], rows[first]
-        for r0 in range(0, len(ids), _ROW_BLOCK):
-            cq, ci, cd = block_candidates(queries, qnorm, rows[r0:r0 + _ROW_BLOCK], ids[r0:r0 + _ROW_BLOCK], k)
-            best_q, best_i, best_d = top_k_rows(
-                np.concatenate([best_q, cq]), np.concatenate([best_i, ci]), np.concatenate([best_d, cd]), k)
+        rows = vectors_of(batch.column(1), width)
+        cells = batch.column(2).to_numpy()
+        first = np.sort(np.unique(ids, return_index=True)[1])
+        ids, rows, cells = ids[first], rows[first], cells[first]
+        # A block never reaches over the end of a cell.
+        ends = [*(np.flatnonzero(cells[1:] != cells[:-1]) + 1), len(ids)]
+        for start, end in zip([0, *ends], ends):
+            for r0 in range(start, end, _ROW_BLOCK):
+                part = slice(r0, min(r0 + _ROW_BLOCK, end))
+                nearest.add(rows[part], ids[part])
+    best_q, best_i, best_d = nearest.rows()
     yield pa.RecordBatch.from_arrays(
         [pa.array(query_ids[best_q], pa.int64()), pa.array(best_i, pa.int64()), pa.array(best_d, pa.float64())],
         names=["query_id", "chunk_id", "distance"])
 
 
-def _group_hits(store: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int,
-                width: int) -> tuple[DataFrame, Broadcast]:
+def _group_hits(store: DataFrame, group: pa.Table, k: int, width: int) -> tuple[DataFrame, Broadcast]:
     """Hits of one group of queries per store partition, and the broadcast they read."""
     spark = store.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast((query_ids, queries))
+    limit = group.column("limit").to_numpy() if "limit" in group.column_names else None
+    shared = spark.sparkContext.broadcast((*group_arrays(group, width), limit))
 
     def scan(batches):
-        ids, vecs = shared.value
-        yield from _scan_partition(batches, ids, vecs, k, width)
+        ids, vecs, limit = shared.value
+        yield from _scan_partition(batches, ids, vecs, k, width, limit)
 
     return store.mapInArrow(scan, HITS_SCHEMA), shared
 
 
+def _with_limits(queries: DataFrame, sample: pa.Table, k: int, width: int) -> DataFrame:
+    """Queries with ``limit``, the distance of their k-th neighbour in ``sample`` (store rows, each id once)."""
+    spark = queries.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast((sample.column("chunk_id").to_numpy(), vectors_of(sample.column("embedding").combine_chunks(), width)))
+
+    def measure(batches):
+        ids, rows = shared.value
+        for batch in batches:
+            nearest = Nearest(vectors_of(batch.column("embedding"), width), k)
+            for start in range(0, len(ids), _ROW_BLOCK):
+                nearest.add(rows[start:start + _ROW_BLOCK], ids[start:start + _ROW_BLOCK])
+            limit = kth_distance(nearest.rows(), batch.num_rows, k)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(limit)], names=[*batch.schema.names, "limit"])
+
+    # Each task compares with the whole sample, so a few tasks with many queries are better than many with few.
+    return queries.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(measure, queries.withColumn("limit", F.lit(0.0)).schema)
+
+
 def group_arrays(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors (as doubles) of a group of queries."""
     ids = table.column("query_id").to_numpy().astype(np.int64)
-    vec = table.column("embedding").combine_chunks()
-    values = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return ids, values.reshape(-1, width)
+    return ids, vectors_of(table.column("embedding").combine_chunks(), width)
 
 
 def knn(queries: DataFrame, store: DataFrame, k: int, width: int,
@@ -174,23 +298,35 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
                    group_rows: int = QUERY_GROUP_ROWS) -> tuple[DataFrame, int]:
     """``knn`` and the number of queries searched, which bounds the result at ``k`` rows each.
 
-    The store is scanned once per group of ``group_rows`` queries, so it
-    should be cheap to read again: a table, or a computed store that was
-    checkpointed or written first.
+    The store is read once where one group holds all queries, and up to three times
+    to arrange it for more, so it should be cheap to read again: a table, or a
+    computed store that was checkpointed or written first.
     """
     s = (store.where(valid_vector(F.col(vector), width))
          .select(F.col(store_key).alias("chunk_id"), F.col(vector).alias("embedding")))
     q = queries.select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding"))
-    return search_in_groups(q, k, width, lambda group: _group_hits(s, *group_arrays(group, width), k, width), group_rows)
+
+    def prepare(many: DataFrame) -> tuple[DataFrame, HitsOf]:
+        arranged = arrange(s, scratch_path(s.sparkSession, "cells"), width)
+        if arranged is None:
+            return many, hits_as_read
+        limited = _with_limits(many, distinct_sample(arranged, LIMIT_ROWS), k, width)
+        return limited, lambda group: _group_hits(arranged, group, k, width)
+
+    def hits_as_read(group: pa.Table) -> tuple[DataFrame, Broadcast]:
+        return _group_hits(s.withColumn("cell", F.lit(0)), group, k, width)
+
+    return search_in_groups(q, k, width, hits_as_read, group_rows, prepare)
 
 
 def search_in_groups(queries: DataFrame, k: int, width: int,
-                     hits_of: Callable[[pa.Table], tuple[DataFrame, Broadcast]],
-                     group_rows: int = QUERY_GROUP_ROWS) -> tuple[DataFrame, int]:
+                     hits_of: HitsOf, group_rows: int = QUERY_GROUP_ROWS,
+                     prepare: Callable[[DataFrame], tuple[DataFrame, HitsOf]] | None = None) -> tuple[DataFrame, int]:
     """The ``k`` best hits per query and the number of queries, searched in groups of bounded size.
 
     ``hits_of`` takes the rows of a group (``group_arrays`` gives their ids and
     vectors) and returns hits that hold each query's best ``k``, and the broadcast they read.
+    ``prepare`` may replace the queries and ``hits_of`` when there is more than one group.
     """
     spark = queries.sparkSession
     group_rows = max(1, min(group_rows, QUERY_GROUP_BYTES // (8 * width)))
@@ -205,6 +341,8 @@ def search_in_groups(queries: DataFrame, k: int, width: int,
     # Groups run one after the other. Each writes its hits and frees its broadcast, so neither
     # the driver's memory nor the plan grows with the number of queries.
     numbered, n_queries = dense_ordinal(q, ["query_id"], "_q")
+    if prepare is not None:
+        numbered, hits_of = prepare(numbered)
     root = scratch_path(spark, "knn")
     numbered.write.parquet(f"{root}/queries")
     stored = spark.read.parquet(f"{root}/queries")

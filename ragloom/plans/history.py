@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
-from ragloom.operators.knn import HITS_SCHEMA, attach_columns, block_candidates, group_arrays, search_in_groups, top_k_rows
+from ragloom.operators.cells import vectors_of
+from ragloom.operators.knn import HITS_SCHEMA, Nearest, attach_columns, group_arrays, search_in_groups
 from ragloom.operators.intervals import overlapping, spells
 from ragloom.operators.versions import current_periods
 from ragloom.plans.search import nearest, query_vectors, with_chunk_columns
@@ -21,7 +22,7 @@ SEARCH_K = 10
 # Longest pause within one spell of searches.
 SPELL_GAP_DAYS = 7
 _DAY = 24 * 3600 * 1_000_000
-_ROWS_AT_ONCE = 4096
+_ROWS_AT_ONCE = 1024
 _FOR_EVER = np.iinfo(np.int64).max
 
 
@@ -48,18 +49,16 @@ def knn_as_of(queries: DataFrame, store: DataFrame, k: int, width: int) -> tuple
 
         def scan(batches):
             ids, vectors, moments = shared.value
-            norms = np.einsum("ij,ij->i", vectors, vectors)
-            best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+            nearest = Nearest(vectors, k)
             for batch in batches:
                 chunks, since, until = (batch.column(name).to_numpy() for name in ("chunk_id", "since", "until"))
-                stored = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+                stored = vectors_of(batch.column("embedding"), width)
                 for start in range(0, len(chunks), _ROWS_AT_ONCE):
-                    part = slice(start, start + _ROWS_AT_ONCE)
                     # Copies of a row would take the place of others among the candidates.
-                    first = np.unique(chunks[part], return_index=True)[1] + start
-                    visible = (since[first] <= moments[:, None]) & (moments[:, None] < until[first])
-                    found = block_candidates(vectors, norms, stored[first], chunks[first], k, visible)
-                    best = top_k_rows(*[np.concatenate(columns) for columns in zip(best, found)], k)
+                    first = np.unique(chunks[start:start + _ROWS_AT_ONCE], return_index=True)[1] + start
+                    nearest.add(stored[first], chunks[first],
+                                lambda q, x: (since[first[x]] <= moments[q]) & (moments[q] < until[first[x]]))
+            best = nearest.rows()
             yield pa.RecordBatch.from_arrays([pa.array(ids[best[0]]), pa.array(best[1]), pa.array(best[2])], names=["query_id", "chunk_id", "distance"])
 
         return rows.mapInArrow(scan, HITS_SCHEMA), shared

@@ -108,11 +108,14 @@ def ship_package(spark: SparkSession) -> None:
 
     Clusters normally install the package on every node; this covers
     sessions where only the driver has it, by sending a zip of the package
-    with ``addPyFile``.
+    with ``addPyFile``. Spark runs one task per core, so matrix products in
+    Python workers use one thread each; more would only wait for one another.
     """
     import zipfile
 
     sc = spark.sparkContext
+    sc.environment.setdefault("OPENBLAS_NUM_THREADS", "1")
+    sc.environment.setdefault("MKL_NUM_THREADS", "1")
     app = sc.applicationId
     if app in _SHIPPED:
         return

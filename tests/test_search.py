@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from ragloom.operators.knn import knn
+from ragloom.operators import cells
+from ragloom.operators.knn import block_candidates, knn
 from ragloom.plans.search import contexts
 
 Q_SCHEMA = "query_id long, embedding array<float>"
@@ -52,6 +53,26 @@ def test_random_store_matches_numpy(spark, group_rows):
     assert got == sorted(_brute(q, x, ids, 6))
 
 
+@pytest.mark.parametrize("element", ["float", "double"])
+def test_arranged_store_is_compared_in_part_and_loses_no_neighbour(spark, monkeypatch, element):
+    rng = np.random.default_rng(3)
+    # Far from the origin, where single precision alone could not tell neighbours apart.
+    middles = 5000 + 20 * rng.standard_normal((12, 8))
+    x = (middles[np.arange(1200) % 12] + rng.standard_normal((1200, 8))).astype(np.float32 if element == "float" else np.float64)
+    q = (middles[np.arange(40) % 12] + rng.standard_normal((40, 8))).astype(x.dtype)
+    monkeypatch.setattr(cells, "CELL_ROWS", 50)
+    store = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], f"chunk_id long, embedding array<{element}>")
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q)], f"query_id long, embedding array<{element}>")
+    got = sorted((h.query_id, h.rank, h.chunk_id) for h in knn(queries, store, 5, 8, group_rows=25).collect())
+    assert got == sorted(_brute(q, x, np.arange(1200), 5))
+
+    # With limits, blocks of other groups are passed over: no pair of them is even a candidate.
+    x, q = x.astype(np.float64), q.astype(np.float64)
+    near, norms = np.flatnonzero(np.arange(40) % 12 == 0), np.einsum("ij,ij->i", q, q)
+    found = block_candidates(q, norms, x[::12], np.arange(0, 1200, 12), 5, limit=np.full(40, 40.0))
+    assert set(found[0]) <= set(near) and len(found[0])
+
+
 def test_store_smaller_than_k(spark):
     store = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0, 2.0])], S_SCHEMA)
     queries = spark.createDataFrame([(1, [0.0, 0.0])], Q_SCHEMA)
