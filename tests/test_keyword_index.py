@@ -67,6 +67,19 @@ def test_saved_index_answers_later_searches(spark, monkeypatch):
     assert index.search(spark.createDataFrame([(4, "...")], "query_id long, text string"), 5).count() == 0
 
 
+def test_many_searches_take_one_pass_and_little_memory(spark, monkeypatch):
+    monkeypatch.setattr(keyword_index, "SCORED_SEARCHES", 7)
+    passes, answer = [], KeywordIndex._search_group
+    monkeypatch.setattr(KeywordIndex, "_search_group", lambda self, searches, k: passes.append(1) or answer(self, searches, k))
+    docs = [(i, f"common word{i % 11} name{i % 5} " + "filler " * (i % 7)) for i in range(80)]
+    searches = [(i, f"word{i % 13} name{i % 3} common") for i in range(600)]
+    path = scratch_path(spark, "test-word-index")
+    save_index(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), path)
+    got = KeywordIndex(spark, path).search(spark.createDataFrame(searches, "query_id long, text string"), 4)
+    assert_hits(sorted(map(tuple, got.collect())), brute_search(searches, docs, 4))
+    assert len(passes) == 1
+
+
 def test_words_below_the_floor_do_not_open_blocks(spark):
     """Eight documents match a rare word; blocks without it are not scored for a word that all have."""
     docs = [(i, "common " + ("special token" if i < 8 else "other") + f" {i}") for i in range(4000)]
