@@ -20,13 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
-from ragloom.operators.cells import ODD_LIST, assign_lists, finite_vector
+from ragloom.operators.cells import ODD_LIST, assign_lists, centres_of, finite_vector, vectors_of
 from ragloom.operators.knn import HITS_SCHEMA, block_candidates, group_arrays, knn, search_in_groups, top_k_rows
 from ragloom.session import ship_package
 
@@ -52,13 +50,12 @@ def fit_centres(vectors: DataFrame, centres: int, seed: int = 11, key: str = "ch
     vectors give the same centres again and the cost does not grow with the table.
     """
     sample = (vectors.where(finite_vector(F.col("embedding")))
-              .orderBy(F.xxhash64(F.lit(seed), F.col(key)), key).limit(centres * SAMPLE_PER_CENTRE)
-              .select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features")).checkpoint())
-    if sample.isEmpty():
+              .orderBy(F.xxhash64(F.lit(seed), F.col(key)), key).limit(centres * SAMPLE_PER_CENTRE).select("embedding").toArrow())
+    if not sample.num_rows:
         return np.zeros((0, 0))
-    model = KMeans(k=centres, seed=seed, maxIter=15).fit(sample) if centres > 1 else None
-    found = model.clusterCenters() if model else [np.mean([row["features"].toArray() for row in sample.collect()], axis=0)]
-    return np.unique(np.array(found), axis=0)
+    # The sample is sent once; fitting on the executors would send tables of all pairs of centres in every step.
+    column = sample.column("embedding").combine_chunks()
+    return centres_of(vectors_of(column, len(column[0])), centres, steps=10, seed=seed)
 
 
 def save_index(vectors: DataFrame, path: str, width: int, centres: int | None = None) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from ragloom.operators.cluster_index import ClusterIndex, save_index
+from ragloom.operators.cluster_index import ClusterIndex, fit_centres, save_index
 from ragloom.plans import approximate, search
 from ragloom.session import scratch_path
 from tests.conftest import folder
@@ -79,3 +79,18 @@ def test_logged_searches(spark, tables):
     assert sum(r["distance"] <= limits[r["query_id"]] for r in got) >= 0.9 * len(want)
     titles = {(r["query_id"], r["chunk_id"]): (r["distance"], r["title"]) for r in want}
     assert all(titles.get((r["query_id"], r["chunk_id"]), (r["distance"], r["title"])) == (r["distance"], r["title"]) for r in got)
+
+
+def test_centres_are_fitted_on_a_sample_that_is_sent_once(spark):
+    rng = np.random.default_rng(2)
+    middles = np.array([[0.0, 0.0], [50.0, 0.0], [0.0, 50.0]])
+    rows = [(i, (middles[i % 3] + rng.standard_normal(2)).tolist()) for i in range(300)]
+    vectors = spark.createDataFrame(rows, "chunk_id long, embedding array<float>")
+    context = spark.sparkContext
+    context.setJobGroup("fit-centres", "centres of a sample")
+    centres = fit_centres(vectors, 12)
+    jobs = context.statusTracker().getJobIdsForGroup("fit-centres")
+    context.setJobGroup("other tests", "")
+    assert 0 < len(jobs) <= 3
+    # Every group has a centre of its own.
+    assert all(np.linalg.norm(centres - middle, axis=1).min() < 3 for middle in middles)
