@@ -1,4 +1,4 @@
-"""Vectors dealt to the nearest of some centres, and a store written in such cells."""
+"""Vectors dealt to the nearest of some centres, and a store sorted by such cells."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ragloom.session import ship_package
+from ragloom.session import checkpoint_root, ship_package
 
 # Rows of a cell, cells at most, and rows per cell that the centres are fitted on.
 CELL_ROWS = 1024
@@ -20,7 +20,10 @@ _ROWS_AT_ONCE = 4096
 
 
 def vectors_of(column: pa.Array, width: int) -> np.ndarray:
-    """The vectors of a column as rows of doubles."""
+    """The vectors of a column, arrays or packed numbers, as rows of doubles."""
+    if pa.types.is_binary(column.type):
+        packed = b"".join(column.to_pylist())
+        return np.frombuffer(packed, f"f{len(packed) // (width * len(column)) if len(column) else 8}").astype(np.float64).reshape(-1, width)
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
@@ -49,8 +52,11 @@ def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return found
 
 
-def assign_lists(vectors: DataFrame, centres: np.ndarray, width: int, key: str = "chunk_id") -> DataFrame:
-    """``chunk_id``, ``embedding`` and ``list``, the position of the nearest centre."""
+def assign_lists(vectors: DataFrame, centres: np.ndarray, width: int, key: str = "chunk_id", packed: bool = False) -> DataFrame:
+    """``chunk_id``, ``embedding`` and ``list``, the position of the nearest centre.
+
+    ``packed`` vectors are one binary value each, which is moved and sorted faster than an array.
+    """
     spark = vectors.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(centres)
@@ -59,11 +65,14 @@ def assign_lists(vectors: DataFrame, centres: np.ndarray, width: int, key: str =
         for batch in batches:
             rows = vectors_of(batch.column(1), width)
             lists = [nearest_centre(rows[start:start + _ROWS_AT_ONCE], shared.value) for start in range(0, len(rows), _ROWS_AT_ONCE)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(lists or [np.empty(0, np.int32)]))],
+            stored = pa.array([row.tobytes() for row in rows.astype(number)], pa.binary()) if packed else batch.column(1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), stored, pa.array(np.concatenate(lists or [np.empty(0, np.int32)]))],
                                              names=["chunk_id", "embedding", "list"])
 
     rows = vectors.select(F.col(key).cast("long").alias("chunk_id"), "embedding")
-    return rows.mapInArrow(assign, f"chunk_id long, embedding {rows.schema['embedding'].dataType.simpleString()}, list int")
+    kind = rows.schema["embedding"].dataType.simpleString()
+    number = np.float32 if kind == "array<float>" else np.float64
+    return rows.mapInArrow(assign, f"chunk_id long, embedding {'binary' if packed else kind}, list int")
 
 
 def _share(store: DataFrame, rows: int, n_rows: int) -> DataFrame:
@@ -71,27 +80,30 @@ def _share(store: DataFrame, rows: int, n_rows: int) -> DataFrame:
     return store.where(F.pmod(F.xxhash64("chunk_id"), F.lit(max(1, n_rows // max(rows, 1)))) == 0)
 
 
-def distinct_sample(store: DataFrame, rows: int) -> pa.Table:
-    """At most ``rows`` rows of a store that holds each ``chunk_id`` once."""
-    return _share(store.select("chunk_id", "embedding"), rows, store.count()).limit(rows).toArrow()
-
-
-def arrange(store: DataFrame, path: str, width: int) -> DataFrame | None:
-    """Write ``chunk_id`` and ``embedding`` to ``path``, copies once, sorted by ``cell``, and read it back.
+def arrange(store: DataFrame, width: int) -> tuple[DataFrame | None, np.ndarray]:
+    """``chunk_id`` and ``embedding`` (packed) sorted by ``cell``, as a checkpoint; also some of the vectors, each id once.
 
     Rows of a cell have the same nearest centre, so they lie close together.
-    The centres only decide how the rows are sorted; every row is kept. A store
-    too small for two cells is not written.
+    The centres only decide how the rows are sorted; every row is kept, copies
+    next to one another. A store too small for two cells is not arranged.
     """
     n_rows = store.count()
     cells = min(MOST_CELLS, n_rows // CELL_ROWS)
     if cells < 2:
-        return None
-    sample = (_share(store.where(finite_vector(F.col("embedding"))), cells * SAMPLE_PER_CELL, n_rows)
-              .select("embedding").limit(cells * SAMPLE_PER_CELL).toArrow())
-    centres = centres_of(vectors_of(sample.column("embedding").combine_chunks(), width), cells)
-    # Enough files for every core: a few large ones would be read by as few tasks.
-    files = 4 * store.sparkSession.sparkContext.defaultParallelism
-    (assign_lists(store.dropDuplicates(["chunk_id"]), centres, width).withColumnRenamed("list", "cell")
-     .repartitionByRange(files, "cell", "chunk_id").sortWithinPartitions("cell", "chunk_id").write.parquet(path))
-    return store.sparkSession.read.parquet(path)
+        return None, np.empty((0, width))
+    sample = (_share(store, cells * SAMPLE_PER_CELL, n_rows).where(finite_vector(F.col("embedding")))
+              .select("chunk_id", "embedding").limit(cells * SAMPLE_PER_CELL).toArrow())
+    vectors = vectors_of(sample.column("embedding").combine_chunks(), width)
+    vectors = vectors[np.unique(sample.column("chunk_id").to_numpy(), return_index=True)[1]]
+    centres = centres_of(vectors, cells)
+    # Several tasks for every core: those with many near rows take longer. A checkpoint keeps them apart, where files would be read together.
+    parts = 4 * store.sparkSession.sparkContext.defaultParallelism
+    # A cell goes to one task, except where it holds more than a task's share of the rows.
+    near = [nearest_centre(vectors[start:start + _ROWS_AT_ONCE], centres) for start in range(0, len(vectors), _ROWS_AT_ONCE)]
+    pieces = 1 + np.bincount(np.concatenate(near), minlength=len(centres)) * parts // len(vectors) if len(vectors) else np.ones(0, int)
+    piece = F.when(F.col("cell") == ODD_LIST, F.pmod(F.xxhash64("chunk_id"), F.lit(parts))).otherwise(F.lit(0))
+    for cell in np.flatnonzero(pieces > 1).tolist():
+        piece = F.when(F.col("cell") == cell, F.pmod(F.xxhash64("chunk_id"), F.lit(int(pieces[cell])))).otherwise(piece)
+    checkpoint_root(store.sparkSession)
+    arranged = assign_lists(store, centres, width, packed=True).withColumnRenamed("list", "cell")
+    return arranged.repartition(parts, "cell", piece).sortWithinPartitions("cell", "chunk_id").checkpoint(), vectors

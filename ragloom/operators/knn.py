@@ -6,7 +6,7 @@ inside ``mapInArrow``, keeping a running top-k per query. Only those rows are
 shuffled, by query id, to pick the final k.
 
 One group is compared with the store as it lies. For more groups the store is
-first written in cells of vectors that lie close together, and each query gets a
+first sorted by cells of vectors that lie close together, and each query gets a
 limit that its k-th neighbour cannot exceed. A query skips every block of rows
 that lies wholly beyond its limit, so it is compared with a part of the store.
 
@@ -27,18 +27,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
-from ragloom.operators.cells import arrange, distinct_sample, vectors_of
+from ragloom.operators.cells import arrange, vectors_of
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path, ship_package
 
 # Query vectors broadcast at once, in rows and in bytes of doubles.
 QUERY_GROUP_ROWS = 50_000
 QUERY_GROUP_BYTES = 32 << 20
-# Store rows that give every query its first limit.
-LIMIT_ROWS = 8192
 _QUERY_BLOCK = 1024
 _ROW_BLOCK = 2048
 _SHELL_ROWS = 256
+_LIMITS_AT_ONCE = 64
 # Candidates scored at once, and the largest squared length that single precision can compare.
 _PAIRS_AT_ONCE = 1 << 16
 _LARGEST = 1e30
@@ -134,7 +133,7 @@ def _near_candidates(queries: np.ndarray, qnorm: np.ndarray, at: np.ndarray, row
     # A row is no nearer to a query than the middle is, less the row's distance from it. Rows are cut
     # into shells, the outermost first, and queries are sorted by how far in they have to look.
     scale = qnorm[at] + middle @ middle
-    away = np.sqrt(np.maximum(scale - 2.0 * (queries @ middle)[at] - 1e-9 * scale, 0.0))
+    away = np.sqrt(np.maximum(scale - 2.0 * (queries[at] @ middle) - 1e-9 * scale, 0.0))
     reach = away * (1 - 1e-9) - np.sqrt(limit[at]) * (1 + 1e-9)
     radius = np.sqrt(xnorm) * (1 + 1e-9)
     within = np.flatnonzero(reach <= radius[0])
@@ -256,23 +255,41 @@ def _group_hits(store: DataFrame, group: pa.Table, k: int, width: int) -> tuple[
     return store.mapInArrow(scan, HITS_SCHEMA), shared
 
 
-def _with_limits(queries: DataFrame, sample: pa.Table, k: int, width: int) -> DataFrame:
-    """Queries with ``limit``, the distance of their k-th neighbour in ``sample`` (store rows, each id once)."""
+def sample_limits(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """For each query a distance that its k-th nearest row of ``sample`` does not exceed; infinite where there is none."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        sample = sample[np.einsum("ij,ij->i", sample, sample) < _LARGEST]
+        plain = np.flatnonzero(np.einsum("ij,ij->i", queries, queries) < _LARGEST)
+    limit = np.full(len(queries), np.inf)
+    if len(sample) < k:
+        return limit
+    middle = sample.mean(axis=0)
+    moved = sample - middle
+    lengths = np.einsum("ij,ij->i", moved, moved)
+    table = np.column_stack([moved, lengths]).astype(np.float32).T
+    slack = 4 * (sample.shape[1] + 8) * 2.0 ** -24
+    for start in range(0, len(plain), _LIMITS_AT_ONCE):
+        some = plain[start:start + _LIMITS_AT_ONCE]
+        asked = queries[some] - middle
+        norm = np.einsum("ij,ij->i", asked, asked)
+        score = np.column_stack([-2.0 * asked, np.ones(len(some))]).astype(np.float32) @ table
+        score.partition(k - 1, axis=1)
+        limit[some] = np.maximum(score[:, k - 1] + norm, 0.0) + slack * (norm + lengths.max()) + 1e-30
+    return limit
+
+
+def _with_limits(queries: DataFrame, sample: np.ndarray, k: int, width: int) -> DataFrame:
+    """Queries with ``limit``, a distance that their k-th neighbour does not exceed, from some store rows (each id once)."""
     spark = queries.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast((sample.column("chunk_id").to_numpy(), vectors_of(sample.column("embedding").combine_chunks(), width)))
+    shared = spark.sparkContext.broadcast(sample)
 
     def measure(batches):
-        ids, rows = shared.value
         for batch in batches:
-            nearest = Nearest(vectors_of(batch.column("embedding"), width), k)
-            for start in range(0, len(ids), _ROW_BLOCK):
-                nearest.add(rows[start:start + _ROW_BLOCK], ids[start:start + _ROW_BLOCK])
-            limit = kth_distance(nearest.rows(), batch.num_rows, k)
+            limit = sample_limits(vectors_of(batch.column("embedding"), width), shared.value, k)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(limit)], names=[*batch.schema.names, "limit"])
 
-    # Each task compares with the whole sample, so a few tasks with many queries are better than many with few.
-    return queries.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(measure, queries.withColumn("limit", F.lit(0.0)).schema)
+    return queries.mapInArrow(measure, queries.withColumn("limit", F.lit(0.0)).schema)
 
 
 def group_arrays(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -307,11 +324,10 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
     q = queries.select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding"))
 
     def prepare(many: DataFrame) -> tuple[DataFrame, HitsOf]:
-        arranged = arrange(s, scratch_path(s.sparkSession, "cells"), width)
+        arranged, sample = arrange(s, width)
         if arranged is None:
             return many, hits_as_read
-        limited = _with_limits(many, distinct_sample(arranged, LIMIT_ROWS), k, width)
-        return limited, lambda group: _group_hits(arranged, group, k, width)
+        return _with_limits(many, sample, k, width), lambda group: _group_hits(arranged, group, k, width)
 
     def hits_as_read(group: pa.Table) -> tuple[DataFrame, Broadcast]:
         return _group_hits(s.withColumn("cell", F.lit(0)), group, k, width)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ragloom.operators import cells
-from ragloom.operators.knn import block_candidates, knn
+from ragloom.operators.knn import block_candidates, knn, sample_limits
 from ragloom.plans.search import contexts
 
 Q_SCHEMA = "query_id long, embedding array<float>"
@@ -73,6 +74,32 @@ def test_arranged_store_is_compared_in_part_and_loses_no_neighbour(spark, monkey
     assert set(found[0]) <= set(near) and len(found[0])
 
 
+def test_large_cell_is_dealt_to_several_tasks_and_keeps_every_row(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([np.ones((600, 4)), rng.standard_normal((600, 4)), np.full((40, 4), np.nan)])
+    monkeypatch.setattr(cells, "CELL_ROWS", 50)
+    store = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "chunk_id long, embedding array<double>")
+    arranged, sample = cells.arrange(store, 4)
+    rows = arranged.select("chunk_id", "embedding", "cell", F.spark_partition_id().alias("task")).toArrow()
+    order = np.argsort(rows.column("chunk_id").to_numpy())
+    np.testing.assert_array_equal(cells.vectors_of(rows.column("embedding").combine_chunks(), 4)[order], x)
+    task = rows.column("task").to_numpy()[order]
+    assert len(set(task[:600])) > 3 and len(set(task[1200:])) > 3
+    assert len(sample) and np.isfinite(sample).all()
+
+
+def test_sample_limit_is_never_below_the_kth_distance():
+    rng = np.random.default_rng(6)
+    x, q = 3000 + rng.standard_normal((500, 8)), 3000 + rng.standard_normal((150, 8))
+    q[3, 2], q[4, 0], x[7, 1] = np.nan, np.inf, np.inf
+    limit = sample_limits(q, x, 5)
+    with np.errstate(invalid="ignore"):
+        kth = np.sort(((q[:, None] - x[None]) ** 2).sum(axis=2), axis=1)[:, 4]
+    plain = np.isfinite(q).all(axis=1)
+    assert (limit[plain] >= kth[plain]).all() and (limit[plain] <= kth[plain] + 0.1).all()
+    assert np.isinf(limit[~plain]).all() and np.isinf(sample_limits(q, x[:5], 6)).all()
+
+
 def test_store_smaller_than_k(spark):
     store = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0, 2.0])], S_SCHEMA)
     queries = spark.createDataFrame([(1, [0.0, 0.0])], Q_SCHEMA)
