@@ -16,7 +16,8 @@ SAMPLE_PER_CELL = 32
 # The list of vectors without a nearest centre.
 ODD_LIST = -1
 
-_ROWS_AT_ONCE = 4096
+# Few enough that their distances to all centres stay in the processor's cache.
+_ROWS_AT_ONCE = 512
 
 
 def vectors_of(column: pa.Array, width: int) -> np.ndarray:
@@ -80,22 +81,31 @@ def _share(store: DataFrame, rows: int, n_rows: int) -> DataFrame:
     return store.where(F.pmod(F.xxhash64("chunk_id"), F.lit(max(1, n_rows // max(rows, 1)))) == 0)
 
 
-def arrange(store: DataFrame, width: int) -> tuple[DataFrame | None, np.ndarray]:
-    """``chunk_id`` and ``embedding`` (packed) sorted by ``cell``, as a checkpoint; also some of the vectors, each id once.
-
-    Rows of a cell have the same nearest centre, so they lie close together.
-    The centres only decide how the rows are sorted; every row is kept, copies
-    next to one another. A store too small for two cells is not arranged.
-    """
+def fit_cells(store: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Some of the vectors, each id once, and the centres of cells fitted on them; None for a store too small for two cells."""
     n_rows = store.count()
     cells = min(MOST_CELLS, n_rows // CELL_ROWS)
     if cells < 2:
-        return None, np.empty((0, width))
+        return None
     sample = (_share(store, cells * SAMPLE_PER_CELL, n_rows).where(finite_vector(F.col("embedding")))
               .select("chunk_id", "embedding").limit(cells * SAMPLE_PER_CELL).toArrow())
     vectors = vectors_of(sample.column("embedding").combine_chunks(), width)
     vectors = vectors[np.unique(sample.column("chunk_id").to_numpy(), return_index=True)[1]]
-    centres = centres_of(vectors, cells)
+    return vectors, centres_of(vectors, cells)
+
+
+def arrange(store: DataFrame, width: int, fitted: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[DataFrame | None, np.ndarray]:
+    """``chunk_id`` and ``embedding`` (packed) sorted by ``cell``, as a checkpoint; also some of the vectors, each id once.
+
+    Rows of a cell have the same nearest centre, so they lie close together.
+    The centres only decide how the rows are sorted; every row is kept, copies
+    next to one another. A store too small for two cells is not arranged.
+    ``fitted`` may give what ``fit_cells`` found; ``cell`` is a position in its centres.
+    """
+    fitted = fitted or fit_cells(store, width)
+    if fitted is None:
+        return None, np.empty((0, width))
+    vectors, centres = fitted
     # Several tasks for every core: those with many near rows take longer. A checkpoint keeps them apart, where files would be read together.
     parts = 4 * store.sparkSession.sparkContext.defaultParallelism
     # A cell goes to one task, except where it holds more than a task's share of the rows.

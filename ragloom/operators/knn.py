@@ -7,8 +7,9 @@ shuffled, by query id, to pick the final k.
 
 One group is compared with the store as it lies. For more groups the store is
 first sorted by cells of vectors that lie close together, and each query gets a
-limit that its k-th neighbour cannot exceed. A query skips every block of rows
-that lies wholly beyond its limit, so it is compared with a part of the store.
+limit that its k-th neighbour cannot exceed: the k-th distance in its nearest cells. The queries of a group are sorted by
+cells too. For a cell of queries and a block of store rows, one number per query and
+one per row tell which pairs lie beyond the limit; only the others are compared.
 
 Distances are exact: a matrix product in single precision proposes candidates.
 Every row that its rounding error may have kept from the limit is scored as the
@@ -18,7 +19,8 @@ the smaller id. Copies of a store row (the same id) are counted once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import valid_vector
-from ragloom.operators.cells import arrange, vectors_of
+from ragloom.operators.cells import ODD_LIST, arrange, centres_of, fit_cells, nearest_centre, vectors_of
 from ragloom.operators.ordinals import dense_ordinal
 from ragloom.session import BROADCAST_ROW_LIMIT, scratch_path, ship_package
 
@@ -38,6 +40,12 @@ _QUERY_BLOCK = 1024
 _ROW_BLOCK = 2048
 _SHELL_ROWS = 256
 _LIMITS_AT_ONCE = 64
+# Queries of a cell on average, and queries per cell that the centres are fitted on.
+_CELL_QUERIES = 1024
+_CELL_SAMPLE = 64
+# Nearest cells of store rows that give a query its limit, and store rows that give one where these hold too few.
+_FIRST_CELLS = 2
+_LIMIT_ROWS = 4096
 # Candidates scored at once, and the largest squared length that single precision can compare.
 _PAIRS_AT_ONCE = 1 << 16
 _LARGEST = 1e30
@@ -51,6 +59,39 @@ HitsOf = Callable[[pa.Table], tuple[DataFrame, Broadcast]]
 HITS_SCHEMA = "query_id long, chunk_id long, distance double"
 
 
+class QueryCells(NamedTuple):
+    """Queries that lie close together: those from ``starts`` to ``ends`` around ``centres``.
+
+    ``moved`` has each query less its centre, and a one, in single precision; ``away`` is its distance from there.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    centres: np.ndarray
+    away: np.ndarray
+    moved: np.ndarray
+
+
+def query_cells(queries: np.ndarray) -> tuple[np.ndarray, QueryCells]:
+    """An order of the queries and the cells they form in it; queries that cannot be compared by products come last, in none."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        plain = np.einsum("ij,ij->i", queries, queries) < _LARGEST
+    at = np.flatnonzero(plain)
+    cells = max(1, len(at) // _CELL_QUERIES)
+    centres = centres_of(queries[at[::max(1, len(at) // (cells * _CELL_SAMPLE))]], cells)
+    near = np.concatenate([nearest_centre(queries[at[start:start + _QUERY_BLOCK]], centres) for start in range(0, len(at), _QUERY_BLOCK)] or [at])
+    moved = queries[at] - centres[near]
+    away = np.sqrt(np.einsum("ij,ij->i", moved, moved))
+    order = np.lexsort((away, near))
+    near, away = near[order], away[order]
+    # Large cells are cut into queries about equally far from the centre.
+    first = np.searchsorted(near, near)
+    starts = np.flatnonzero((np.arange(len(near)) - first) % _QUERY_BLOCK == 0)
+    ends = np.append(starts[1:], len(near)).astype(np.int64)[:len(starts)]
+    return np.concatenate([at[order], np.flatnonzero(~plain)]), QueryCells(starts, ends, centres[near[starts]], away,
+        np.column_stack([moved[order], np.ones(len(order))]).astype(np.float32))
+
+
 def exact_sq_l2(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Row-wise sum of squared differences in double, added left to right."""
     total = np.zeros(q.shape[0], dtype=np.float64)
@@ -93,28 +134,34 @@ def _direct_candidates(queries: np.ndarray, at: np.ndarray, rows: np.ndarray, id
 
 
 def block_candidates(queries: np.ndarray, qnorm: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
-                     visible: Visible | None = None, limit: np.ndarray | None = None):
+                     visible: Visible | None = None, limit: np.ndarray | None = None, cells: QueryCells | None = None):
     """Exact top-k candidates of one block of store rows for every query.
 
     Returns (query index, id, exact distance) for all rows that can belong to
     a query's top k within this block, ties included. Rows farther than a
     query's ``limit`` may be left out. ``visible`` tells for positions of
-    queries and rows whether the query can find the row. Vectors that hold NaN,
+    queries and rows whether the query can find the row. Queries sorted by ``cells``
+    need finite limits and see all rows; more pairs beyond the limits are passed over. Vectors that hold NaN,
     infinity or huge numbers would spoil the matrix product; they are scored one by one.
     """
     limit = np.full(len(queries), np.inf) if limit is None else limit
     with np.errstate(invalid="ignore", over="ignore"):
         plain_q, plain_x = qnorm < _LARGEST, np.einsum("ij,ij->i", rows, rows) < _LARGEST
-    if plain_q.all() and plain_x.all():
-        return _near_candidates(queries, qnorm, np.arange(len(queries)), rows, ids, k, visible, limit)
-    odd, even = np.flatnonzero(~plain_x), np.flatnonzero(plain_x)
 
     def seen(part: np.ndarray) -> Visible | None:
         return None if visible is None else lambda q, x: visible(q, part[x])
 
+    def near_candidates(at: np.ndarray, part: np.ndarray):
+        if cells is not None:
+            return _cell_candidates(queries, qnorm, cells, rows[part], ids[part], k, limit)
+        return _near_candidates(queries, qnorm, at, rows[part], ids[part], k, seen(part), limit)
+
+    if plain_q.all() and plain_x.all():
+        return near_candidates(np.arange(len(queries)), np.arange(len(ids)))
+    odd, even = np.flatnonzero(~plain_x), np.flatnonzero(plain_x)
     parts = [_direct_candidates(queries, np.flatnonzero(plain_q), rows[odd], ids[odd], k, seen(odd)),
              _direct_candidates(queries, np.flatnonzero(~plain_q), rows, ids, k, visible),
-             _near_candidates(queries, qnorm, np.flatnonzero(plain_q), rows[even], ids[even], k, seen(even), limit)]
+             near_candidates(np.flatnonzero(plain_q), even)]
     return tuple(np.concatenate(columns) for columns in zip(*parts))
 
 
@@ -171,23 +218,82 @@ def _near_candidates(queries: np.ndarray, qnorm: np.ndarray, at: np.ndarray, row
                 qi, xi = qi[seen], xi[seen]
             for pair in range(0, len(qi), _PAIRS_AT_ONCE):
                 q, x = some[qi[pair:pair + _PAIRS_AT_ONCE]], xi[pair:pair + _PAIRS_AT_ONCE]
-                exact = exact_sq_l2(queries[q], rows[x])
-                near = exact <= limit[q]
-                found.append((q[near], ids[x[near]], exact[near]))
-                if near.sum() > _PAIRS_AT_ONCE // 2:
-                    # Of many equally near rows only the first k can count.
-                    found[-1] = top_k_rows(*found[-1], k)
+                found.append(_scored(queries, rows, ids, q, x, k, limit))
+    return tuple(np.concatenate(columns) for columns in zip(*found))
+
+
+def _cell_candidates(queries: np.ndarray, qnorm: np.ndarray, cells: QueryCells, rows: np.ndarray, ids: np.ndarray, k: int, limit: np.ndarray):
+    """``_near_candidates`` for queries sorted by cells, all with a finite limit.
+
+    With d from the middle of the rows to the query, c from there to the centre of its cell, a from
+    that to the query and e from the middle to the row, the squared distance is dd - 2ae + (ee - 2ce).
+    The product ae is at most |a||e|. Around typical lengths A and E that is |a|E + A(|e| - E) and no
+    more than the product of the largest deviations besides: numbers of the query alone and of the row alone.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if not len(ids):
+        return found[0]
+    middle = rows.mean(axis=0)
+    moved = rows - middle
+    xnorm = np.einsum("ij,ij->i", moved, moved)
+    length = np.sqrt(xnorm)
+    typical, off = (length.max() + length.min()) / 2, (length.max() - length.min()) / 2
+    inner = slice(0, cells.ends[-1])
+    scale = qnorm[inner] + middle @ middle
+    beyond = scale - 2.0 * (queries[inner] @ middle) - 1e-9 * scale - limit[inner]
+    reach = beyond - 2.0 * typical * cells.away
+    centres = cells.centres - middle
+    own = xnorm - 2.0 * (centres @ moved.T)
+    # Within a cell, queries are sorted by how far they are from the centre.
+    least, most = cells.away[cells.starts], cells.away[cells.ends - 1]
+    outward = (least + most)[:, None] * (length - typical) - own
+    outward += ((most - least) * off + 1e-9 * (np.einsum("ij,ij->i", centres, centres) + most ** 2 + xnorm.max()))[:, None]
+    farthest = outward.max(axis=1)
+    # More than the rounding error of a product of this width, as a share of the numbers in it.
+    slack = 4 * (rows.shape[1] + 8) * 2.0 ** -24 * (most ** 2 + xnorm.max() + np.abs(own).max(axis=1)) + 1e-30
+    table = np.column_stack([-2.0 * moved, xnorm]).astype(np.float32)
+    for cell in np.flatnonzero(np.minimum.reduceat(reach, cells.starts) <= farthest):
+        start, end = cells.starts[cell], cells.ends[cell]
+        some = np.flatnonzero(reach[start:end] <= farthest[cell]) + start
+        some = some[np.argsort(reach[some])]
+        near = np.flatnonzero(outward[cell] >= reach[some[0]])
+        near = near[np.argsort(-outward[cell, near])]
+        asked, part = cells.moved[some], table[near]
+        part[:, -1] = own[cell, near]
+        bound = (slack[cell] - beyond[some]).astype(np.float32)
+        # Rows are cut into shells; each is compared with the queries that reach its first row.
+        counts = np.searchsorted(reach[some], outward[cell, near[::_SHELL_ROWS]], "right")
+        for shell, n in zip(range(0, len(near), _SHELL_ROWS), counts):
+            score = asked[:n] @ part[shell:shell + _SHELL_ROWS].T
+            met = np.flatnonzero(score.min(axis=1) <= bound[:n])
+            if not len(met):
+                continue
+            qi, xi = np.nonzero(score[met] <= bound[met, None])
+            qi, xi = some[met[qi]], near[xi + shell]
+            for pair in range(0, len(qi), _PAIRS_AT_ONCE):
+                found.append(_scored(queries, rows, ids, qi[pair:pair + _PAIRS_AT_ONCE], xi[pair:pair + _PAIRS_AT_ONCE], k, limit))
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 
+def _scored(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, q: np.ndarray, x: np.ndarray, k: int, limit: np.ndarray):
+    """Exact distances of pairs, given by their positions, that lie within the limits."""
+    exact = exact_sq_l2(queries[q], rows[x])
+    near = exact <= limit[q]
+    found = q[near], ids[x[near]], exact[near]
+    # Of many equally near rows only the first k can count.
+    return top_k_rows(*found, k) if near.sum() > _PAIRS_AT_ONCE // 2 else found
+
+
 class Nearest:
     """The ``k`` nearest rows met so far of each query, as blocks of store rows are added.
 
-    ``limit`` may give a distance per query that its k-th neighbour does not exceed.
+    ``limit`` may give a distance per query that its k-th neighbour does not exceed,
+    and ``cells`` the cells that the queries are sorted by.
     """
 
-    def __init__(self, queries: np.ndarray, k: int, limit: np.ndarray | None = None):
+    def __init__(self, queries: np.ndarray, k: int, limit: np.ndarray | None = None, cells: QueryCells | None = None):
         self.queries, self.k = queries, k
+        self.cells = cells
         with np.errstate(invalid="ignore", over="ignore"):
             self.norms = np.einsum("ij,ij->i", queries, queries)
         self.limit = np.full(len(queries), np.inf) if limit is None else limit.copy()
@@ -196,7 +302,7 @@ class Nearest:
 
     def add(self, rows: np.ndarray, ids: np.ndarray, visible: Visible | None = None) -> None:
         """Compare a block of rows, in which each id occurs once, with the queries."""
-        found = block_candidates(self.queries, self.norms, rows, ids, self.k, visible, self.limit)
+        found = block_candidates(self.queries, self.norms, rows, ids, self.k, visible, self.limit, self.cells)
         self.best.append(found)
         self.waiting += len(found[0])
         if 4 * self.waiting >= self.k * len(self.queries):
@@ -219,22 +325,28 @@ def kth_distance(best: tuple[np.ndarray, np.ndarray, np.ndarray], n_queries: int
     return found
 
 
-def _scan_partition(batches, query_ids: np.ndarray, queries: np.ndarray, k: int, width: int, limit: np.ndarray | None = None):
-    nearest = Nearest(queries, k, limit)
+def _blocks(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The rows of a batch, each id once, in blocks that never reach over the end of a cell: cell, ids and vectors."""
+    if batch.num_rows == 0:
+        return
+    ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    rows = vectors_of(batch.column(1), width)
+    cells = batch.column(2).to_numpy()
+    first = np.sort(np.unique(ids, return_index=True)[1])
+    ids, rows, cells = ids[first], rows[first], cells[first]
+    ends = [*(np.flatnonzero(cells[1:] != cells[:-1]) + 1), len(ids)]
+    for start, end in zip([0, *ends], ends):
+        for r0 in range(start, end, _ROW_BLOCK):
+            part = slice(r0, min(r0 + _ROW_BLOCK, end))
+            yield int(cells[r0]), ids[part], rows[part]
+
+
+def _scan_partition(batches, query_ids: np.ndarray, queries: np.ndarray, k: int, width: int, limit: np.ndarray | None = None,
+                    query_cells: QueryCells | None = None):
+    nearest = Nearest(queries, k, limit, query_cells)
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        rows = vectors_of(batch.column(1), width)
-        cells = batch.column(2).to_numpy()
-        first = np.sort(np.unique(ids, return_index=True)[1])
-        ids, rows, cells = ids[first], rows[first], cells[first]
-        # A block never reaches over the end of a cell.
-        ends = [*(np.flatnonzero(cells[1:] != cells[:-1]) + 1), len(ids)]
-        for start, end in zip([0, *ends], ends):
-            for r0 in range(start, end, _ROW_BLOCK):
-                part = slice(r0, min(r0 + _ROW_BLOCK, end))
-                nearest.add(rows[part], ids[part])
+        for _, ids, rows in _blocks(batch, width):
+            nearest.add(rows, ids)
     best_q, best_i, best_d = nearest.rows()
     yield pa.RecordBatch.from_arrays(
         [pa.array(query_ids[best_q], pa.int64()), pa.array(best_i, pa.int64()), pa.array(best_d, pa.float64())],
@@ -245,16 +357,65 @@ def _group_hits(store: DataFrame, group: pa.Table, k: int, width: int) -> tuple[
     """Hits of one group of queries per store partition, and the broadcast they read."""
     spark = store.sparkSession
     ship_package(spark)
-    limit = group.column("limit").to_numpy() if "limit" in group.column_names else None
-    shared = spark.sparkContext.broadcast((*group_arrays(group, width), limit))
+    ids, vectors = group_arrays(group, width)
+    limit, cells = None, None
+    if "limit" in group.column_names:
+        order, cells = query_cells(vectors)
+        ids, vectors, limit = ids[order], vectors[order], group.column("limit").to_numpy()[order]
+        if not len(cells.starts) or np.isinf(limit[:cells.ends[-1]]).any():
+            cells = None
+    shared = spark.sparkContext.broadcast((ids, vectors, limit, cells))
 
     def scan(batches):
-        ids, vecs, limit = shared.value
-        yield from _scan_partition(batches, ids, vecs, k, width, limit)
+        ids, vectors, limit, cells = shared.value
+        yield from _scan_partition(batches, ids, vectors, k, width, limit, cells)
 
     return store.mapInArrow(scan, HITS_SCHEMA), shared
 
 
+def _closest_cells(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each query the positions of its ``_FIRST_CELLS`` nearest centres; ``ODD_LIST`` where there is none."""
+    found = np.full((len(queries), _FIRST_CELLS), ODD_LIST)
+    plain = np.flatnonzero(np.isfinite(queries).all(axis=1)) if len(centres) >= _FIRST_CELLS else np.empty(0, np.int64)
+    middle = centres.mean(axis=0) if len(plain) else 0.0
+    table = (centres - middle).astype(np.float32)
+    for start in range(0, len(plain), _QUERY_BLOCK):
+        some = plain[start:start + _QUERY_BLOCK]
+        with np.errstate(invalid="ignore", over="ignore"):
+            score = np.einsum("ij,ij->i", table, table) - 2 * (queries[some] - middle).astype(np.float32) @ table.T
+        for place in range(_FIRST_CELLS):
+            found[some, place] = score.argmin(axis=1)
+            score[np.arange(len(some)), found[some, place]] = np.inf
+    return found
+
+
+def tightened(arranged: DataFrame, group: pa.Table, centres: np.ndarray, k: int, width: int) -> pa.Table:
+    """The group with ``limit`` lowered to the k-th distance that each query finds in its nearest cells."""
+    vectors = group_arrays(group, width)[1]
+    cells = _closest_cells(vectors, centres).ravel()
+    order = np.argsort(cells, kind="stable")
+    shared = arranged.sparkSession.sparkContext.broadcast((vectors, order // _FIRST_CELLS, np.searchsorted(cells[order], np.arange(len(centres) + 1))))
+
+    def scan(batches):
+        queries, asking, starts = shared.value
+        norms = np.einsum("ij,ij->i", queries, queries)
+        best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        for batch in batches:
+            found = [best]
+            for cell, ids, rows in _blocks(batch, width):
+                who = asking[starts[cell]:starts[cell + 1]] if cell != ODD_LIST else asking[:0]
+                near, chunks, distance = block_candidates(queries[who], norms[who], rows, ids, k)
+                found.append((who[near], chunks, distance))
+            best = top_k_rows(*[np.concatenate(columns) for columns in zip(*found)], k)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in best], names=["query_id", "chunk_id", "distance"])
+
+    kth = _final_ranks(arranged.mapInArrow(scan, HITS_SCHEMA), k).where(F.col("rank") == k).select("query_id", "distance").toArrow()
+    shared.destroy()
+    limit, at = group.column("limit").to_numpy().copy(), kth.column("query_id").to_numpy()
+    limit[at] = np.fmin(limit[at], kth.column("distance").to_numpy())
+    return group.set_column(group.column_names.index("limit"), "limit", pa.array(limit))
+
+
 def sample_limits(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
     """For each query a distance that its k-th nearest row of ``sample`` does not exceed; infinite where there is none."""
     with np.errstate(invalid="ignore", over="ignore"):
@@ -324,10 +485,13 @@ def knn_with_count(queries: DataFrame, store: DataFrame, k: int, width: int,
     q = queries.select(F.col(query_key).alias("query_id"), F.col(vector).alias("embedding"))
 
     def prepare(many: DataFrame) -> tuple[DataFrame, HitsOf]:
-        arranged, sample = arrange(s, width)
-        if arranged is None:
+        fitted = fit_cells(s, width)
+        if fitted is None:
             return many, hits_as_read
-        return _with_limits(many, sample, k, width), lambda group: _group_hits(arranged, group, k, width)
+        arranged, sample = arrange(s, width, fitted)
+        few = sample[::max(1, len(sample) // max(_LIMIT_ROWS, 4 * k))]
+        return (_with_limits(many, few, k, width),
+                lambda group: _group_hits(arranged, tightened(arranged, group, fitted[1], k, width), k, width))
 
     def hits_as_read(group: pa.Table) -> tuple[DataFrame, Broadcast]:
         return _group_hits(s.withColumn("cell", F.lit(0)), group, k, width)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ragloom.operators import cells
-from ragloom.operators.knn import block_candidates, knn, sample_limits
+from ragloom.operators.knn import block_candidates, knn, query_cells, sample_limits, tightened
 from ragloom.plans.search import contexts
 
 Q_SCHEMA = "query_id long, embedding array<float>"
@@ -100,6 +101,40 @@ def test_sample_limit_is_never_below_the_kth_distance():
     assert np.isinf(limit[~plain]).all() and np.isinf(sample_limits(q, x[:5], 6)).all()
 
 
+def test_queries_in_cells_find_the_same_rows():
+    rng = np.random.default_rng(8)
+    middles = 5000 + 20 * rng.standard_normal((6, 8))
+    x, q = (middles[np.arange(n) % 6] + rng.standard_normal((n, 8)) for n in (900, 3000))
+    x[5, 1], x[6, 2], q[7, 3], q[8, 0] = np.nan, np.inf, np.nan, 1e20
+    order, cells = query_cells(q)
+    q = q[order]
+    assert sorted(order) == list(range(3000)) and cells.ends[-1] == 2998 and len(cells.starts) > 2
+    with np.errstate(invalid="ignore", over="ignore"):
+        norms, exact = np.einsum("ij,ij->i", q, q), ((q[:, None] - x[None]) ** 2).sum(axis=2)
+    limit = np.sort(exact, axis=1)[:, 4] * (1 + 1e-12)
+    limit[2998:] = np.inf
+    found = block_candidates(q, norms, x, np.arange(900), 5, limit=limit, cells=cells)
+    pairs = set(zip(*found[:2]))
+    assert {(a, b) for a, b in zip(*np.nonzero(exact[:2998] <= limit[:2998, None]))} <= pairs
+    assert {a for a, _ in pairs} == set(range(3000))
+
+
+def test_nearest_cells_lower_the_limits_to_the_kth_distance(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    middles = 30 * rng.standard_normal((12, 8))
+    x, q = (middles[np.arange(n) % 12] + rng.standard_normal((n, 8)) for n in (1200, 60))
+    monkeypatch.setattr(cells, "CELL_ROWS", 100)
+    store = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "chunk_id long, embedding array<double>")
+    fitted = cells.fit_cells(store, 8)
+    arranged, sample = cells.arrange(store, 8, fitted)
+    before = sample_limits(q, sample[::4], 5)
+    group = pa.table({"query_id": np.arange(60), "embedding": pa.array(q.tolist()), "limit": before})
+    limit = tightened(arranged, group, fitted[1], 5, 8).column("limit").to_numpy()
+    kth = np.sort(((q[:, None] - x[None]) ** 2).sum(axis=2), axis=1)[:, 4]
+    assert (limit >= kth * (1 - 1e-12)).all() and (limit <= before).all()
+    assert np.median(limit / kth) < 1.2 < np.median(before / kth)
+
+
 def test_store_smaller_than_k(spark):
     store = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0, 2.0])], S_SCHEMA)
     queries = spark.createDataFrame([(1, [0.0, 0.0])], Q_SCHEMA)
