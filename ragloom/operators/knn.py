@@ -39,6 +39,8 @@ QUERY_GROUP_BYTES = 32 << 20
 _QUERY_BLOCK = 1024
 _ROW_BLOCK = 2048
 _SHELL_ROWS = 256
+# Queries whose products with a shell of rows are made at once.
+_TILE_QUERIES = 512
 _LIMITS_AT_ONCE = 64
 # Queries of a cell on average, and queries per cell that the centres are fitted on.
 _CELL_QUERIES = 1024
@@ -49,6 +51,7 @@ _LIMIT_ROWS = 4096
 # Candidates scored at once, and the largest squared length that single precision can compare.
 _PAIRS_AT_ONCE = 1 << 16
 _LARGEST = 1e30
+_NO_BOUND = 1e37
 
 # Whether queries can find rows, for arrays of their positions.
 Visible = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -62,7 +65,7 @@ HITS_SCHEMA = "query_id long, chunk_id long, distance double"
 class QueryCells(NamedTuple):
     """Queries that lie close together: those from ``starts`` to ``ends`` around ``centres``.
 
-    ``moved`` has each query less its centre, and a one, in single precision; ``away`` is its distance from there.
+    ``moved`` has each query less its centre, a one and room for a bound, in single precision; ``away`` is its distance from there.
     """
 
     starts: np.ndarray
@@ -89,7 +92,7 @@ def query_cells(queries: np.ndarray) -> tuple[np.ndarray, QueryCells]:
     starts = np.flatnonzero((np.arange(len(near)) - first) % _QUERY_BLOCK == 0)
     ends = np.append(starts[1:], len(near)).astype(np.int64)[:len(starts)]
     return np.concatenate([at[order], np.flatnonzero(~plain)]), QueryCells(starts, ends, centres[near[starts]], away,
-        np.column_stack([moved[order], np.ones(len(order))]).astype(np.float32))
+        np.column_stack([moved[order], np.ones(len(order)), np.zeros(len(order))]).astype(np.float32))
 
 
 def exact_sq_l2(q: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -165,6 +168,21 @@ def block_candidates(queries: np.ndarray, qnorm: np.ndarray, rows: np.ndarray, i
     return tuple(np.concatenate(columns) for columns in zip(*parts))
 
 
+def _within_bounds(asked: np.ndarray, across: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of queries and rows whose product is not above zero; the last number of a query is its bound, negated.
+
+    Products are written to ``scores`` again and again, which is small enough to stay in the processor's cache.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for first in range(0, len(asked), _TILE_QUERIES):
+        tile = asked[first:first + _TILE_QUERIES]
+        score = np.matmul(tile, across, out=scores[:len(tile) * across.shape[1]].reshape(len(tile), -1))
+        if score.min() <= 0:
+            qi, xi = np.divmod(np.flatnonzero(score <= 0), across.shape[1])
+            found.append((qi + first, xi))
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
 def _near_candidates(queries: np.ndarray, qnorm: np.ndarray, at: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
                      visible: Visible | None, limit: np.ndarray):
     """``block_candidates`` for the queries at positions ``at``, where all numbers are plain."""
@@ -188,7 +206,9 @@ def _near_candidates(queries: np.ndarray, qnorm: np.ndarray, at: np.ndarray, row
     at, reach = at[within], reach[within]
     # More than the rounding error of a product of this width, as a share of both squared lengths.
     slack = 4 * (rows.shape[1] + 8) * 2.0 ** -24
-    table = np.column_stack([moved, xnorm * (1 - slack)]).astype(np.float32)
+    bounded = np.column_stack([moved, xnorm * (1 - slack), np.ones(len(ids))]).astype(np.float32)
+    table = bounded[:, :-1]
+    scores = np.empty(_TILE_QUERIES * _SHELL_ROWS, np.float32)
     for start in range(0, len(at), _QUERY_BLOCK):
         some = at[start:start + _QUERY_BLOCK]
         asked = queries[some] - middle
@@ -203,16 +223,15 @@ def _near_candidates(queries: np.ndarray, qnorm: np.ndarray, at: np.ndarray, row
             kk = min(k, len(ids))
             kth = np.partition(first, kk - 1, axis=1)[:, kk - 1].astype(np.float64)
             bound[free] = np.maximum(kth + norm[free], 0.0) + 2 * slack * (norm[free] + xnorm[0]) + 1e-30
-        most = (bound * (1 + slack) - norm * (1 - slack) + 1e-30).astype(np.float32)
+        # The most that the squared distance less the query's squared length can be.
+        most = np.minimum(bound * (1 + slack) - norm * (1 - slack) + 1e-30, _NO_BOUND)
+        asked = np.column_stack([asked, -most]).astype(np.float32)
         for shell in range(0, len(ids), _SHELL_ROWS):
             n = int(np.searchsorted(reach[start:start + _QUERY_BLOCK], radius[shell], "right"))
             if not n:
                 break
-            # The squared distance less the query's squared length.
-            score = asked[:n] @ table[shell:shell + _SHELL_ROWS].T
-            met = np.flatnonzero(score.min(axis=1) <= most[:n])
-            qi, xi = np.nonzero(score[met] <= most[met, None])
-            qi, xi = met[qi], xi + shell
+            qi, xi = _within_bounds(asked[:n], bounded[shell:shell + _SHELL_ROWS].T, scores)
+            xi += shell
             if visible is not None:
                 seen = visible(some[qi], outward[xi])
                 qi, xi = qi[seen], xi[seen]
@@ -251,7 +270,17 @@ def _cell_candidates(queries: np.ndarray, qnorm: np.ndarray, cells: QueryCells,
     farthest = outward.max(axis=1)
     # More than the rounding error of a product of this width, as a share of the numbers in it.
     slack = 4 * (rows.shape[1] + 8) * 2.0 ** -24 * (most ** 2 + xnorm.max() + np.abs(own).max(axis=1)) + 1e-30
-    table = np.column_stack([-2.0 * moved, xnorm]).astype(np.float32)
+    table = np.column_stack([-2.0 * moved, xnorm, np.ones(len(ids))]).astype(np.float32)
+    scores = np.empty(_TILE_QUERIES * _SHELL_ROWS, np.float32)
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    n_waiting = 0
+
+    def score_waiting() -> None:
+        qi, xi = (np.concatenate(side) for side in zip(*waiting))
+        waiting.clear()
+        for pair in range(0, len(qi), _PAIRS_AT_ONCE):
+            found.append(_scored(queries, rows, ids, qi[pair:pair + _PAIRS_AT_ONCE], xi[pair:pair + _PAIRS_AT_ONCE], k, limit))
+
     for cell in np.flatnonzero(np.minimum.reduceat(reach, cells.starts) <= farthest):
         start, end = cells.starts[cell], cells.ends[cell]
         some = np.flatnonzero(reach[start:end] <= farthest[cell]) + start
@@ -259,19 +288,20 @@ def _cell_candidates(queries: np.ndarray, qnorm: np.ndarray, cells: QueryCells,
         near = np.flatnonzero(outward[cell] >= reach[some[0]])
         near = near[np.argsort(-outward[cell, near])]
         asked, part = cells.moved[some], table[near]
-        part[:, -1] = own[cell, near]
-        bound = (slack[cell] - beyond[some]).astype(np.float32)
+        part[:, -2] = own[cell, near]
+        # With the bound as one more number of the query, pairs within it are those whose product is not above zero.
+        asked[:, -1] = beyond[some] - slack[cell]
         # Rows are cut into shells; each is compared with the queries that reach its first row.
         counts = np.searchsorted(reach[some], outward[cell, near[::_SHELL_ROWS]], "right")
         for shell, n in zip(range(0, len(near), _SHELL_ROWS), counts):
-            score = asked[:n] @ part[shell:shell + _SHELL_ROWS].T
-            met = np.flatnonzero(score.min(axis=1) <= bound[:n])
-            if not len(met):
-                continue
-            qi, xi = np.nonzero(score[met] <= bound[met, None])
-            qi, xi = some[met[qi]], near[xi + shell]
-            for pair in range(0, len(qi), _PAIRS_AT_ONCE):
-                found.append(_scored(queries, rows, ids, qi[pair:pair + _PAIRS_AT_ONCE], xi[pair:pair + _PAIRS_AT_ONCE], k, limit))
+            qi, xi = _within_bounds(asked[:n], part[shell:shell + _SHELL_ROWS].T, scores)
+            waiting.append((some[qi], near[shell + xi]))
+            n_waiting += len(qi)
+            if n_waiting >= _PAIRS_AT_ONCE:
+                score_waiting()
+                n_waiting = 0
+    if waiting:
+        score_waiting()
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ragloom.operators import cells
+from ragloom.operators import cells, knn as search
 from ragloom.operators.knn import block_candidates, knn, query_cells, sample_limits, tightened
 from ragloom.plans.search import contexts
 
@@ -119,6 +119,21 @@ def test_queries_in_cells_find_the_same_rows():
     assert {a for a, _ in pairs} == set(range(3000))
 
 
+def test_candidates_of_a_block_are_scored_together(monkeypatch):
+    rng = np.random.default_rng(10)
+    x, q = rng.standard_normal((2000, 8)), rng.standard_normal((3000, 8))
+    order, cells = query_cells(q)
+    q = q[order]
+    exact = ((q[:, None] - x[None]) ** 2).sum(axis=2)
+    limit = np.sort(exact, axis=1)[:, 4] * (1 + 1e-12)
+    scored, calls = search._scored, []
+    monkeypatch.setattr(search, "_scored", lambda *args: calls.append(len(args[3])) or scored(*args))
+    found = block_candidates(q, np.einsum("ij,ij->i", q, q), x, np.arange(2000), 5, limit=limit, cells=cells)
+    assert sorted(zip(*found[:2])) == sorted(zip(*np.nonzero(exact <= limit[:, None])))
+    # Pairs of all cells of queries and shells of rows wait for one another: 15,000 of them need no second call.
+    assert len(calls) == 1 and calls[0] >= 15_000
+
+
 def test_nearest_cells_lower_the_limits_to_the_kth_distance(spark, monkeypatch):
     rng = np.random.default_rng(9)
     middles = 30 * rng.standard_normal((12, 8))
